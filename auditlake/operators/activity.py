@@ -164,6 +164,7 @@ def activity_sequence(records: DataFrame, bucket_seconds: int = 3600) -> DataFra
     )
     w = Window.partitionBy("user_name", "_b").orderBy(*order)
     rows = rows.withColumn("_local", F.row_number().over(w)).withColumn("_prev", F.lag("op_time").over(w))
+    # Derived from the windowed rows, so it shares their (user, bucket) shuffle.
     buckets = rows.groupBy("user_name", "_b").agg(F.count(F.lit(1)).alias("_n"), F.max("op_time").alias("_last"))
     wb = Window.partitionBy("user_name").orderBy("_b")
     buckets = buckets.select(

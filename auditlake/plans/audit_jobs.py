@@ -186,3 +186,88 @@ def derive_day_keys(spark, tables_dir):
 
 def source_text_logs(spark, tables_dir):
     return topic_log.text_lines(_messages(spark, tables_dir))
+
+
+# ---- reference SQL (DuckDB, input tables registered as views) --------------------
+
+OFFSET_GAP_CHECK_SQL = """
+WITH o AS (SELECT topic, partition, "offset", count(*) AS n FROM audit_messages GROUP BY 1, 2, 3)
+SELECT topic, partition, min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS messages,
+       CAST(sum(n) - count(*) AS BIGINT) AS repeated_rows,
+       max("offset") - min("offset") + 1 - count(*) AS missing
+FROM o GROUP BY 1, 2
+"""
+
+INGEST_PROGRESS_SQL = """
+SELECT 'audit-ingest' AS consumer, topic, partition, max("offset") + 1 AS next_offset
+FROM audit_messages GROUP BY 2, 3
+"""
+
+INGEST_RESUME_FROM_POSITIONS_SQL = """
+WITH s AS (SELECT topic, partition_num, max(offsets) AS start FROM stream_positions
+           WHERE consumer = 'audit-ingest' GROUP BY 1, 2)
+SELECT DISTINCT m.topic, m.partition, m."offset", m.ingest_time
+FROM audit_messages m JOIN s ON m.topic = s.topic AND m.partition = s.partition_num AND m."offset" >= s.start
+"""
+
+DERIVE_DAY_KEYS_SQL = """
+SELECT DISTINCT CAST(ingest_time AS DATE) AS day, strftime(CAST(ingest_time AS DATE), '%Y%m%d') AS day_key,
+       strftime(CAST(ingest_time AS DATE) + 1, '%Y%m%d') AS next_day_key,
+       strftime(CAST(ingest_time AS DATE) - 1, '%Y%m%d') AS prev_day_key
+FROM audit_messages
+"""
+
+SOURCE_TEXT_LOGS_SQL = """
+SELECT DISTINCT topic, partition, "offset", replace(topic, 'audit.', '') AS kind, coalesce(value, '') AS line
+FROM audit_messages WHERE topic IN ('audit.hdfs', 'audit.hive', 'audit.yarn')
+"""
+
+# HDFS records restated from the line layout: key=value pieces split on tabs, the
+# first piece reduced to the text after its last space.
+_HDFS_CTE = r"""
+WITH m AS (SELECT DISTINCT topic, partition, "offset", ingest_time, value FROM audit_messages WHERE topic = 'audit.hdfs'),
+l AS (SELECT *, regexp_replace(value, '\s+$', '') AS line FROM m WHERE value IS NOT NULL),
+b AS (SELECT *, regexp_replace(line, '^[^\t]* ', '') AS body,
+             CASE WHEN regexp_full_match(substr(line, 1, 19), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                  THEN try_strptime(substr(line, 1, 19), '%Y-%m-%d %H:%M:%S') END AS op_time FROM l),
+k AS (SELECT *, regexp_extract(body, '(^|\t)ugi=([^\t]*)', 2) AS ugi, regexp_extract(body, '(^|\t)cmd=([^\t]*)', 2) AS cmd,
+             regexp_extract(body, '(^|\t)allowed=([^\t]*)', 2) AS allowed_text FROM b),
+hdfs AS (
+  SELECT topic, partition, "offset", CAST(ingest_time AS DATE) AS day,
+         CASE WHEN contains(split_part(ugi, ' ', 1), '@') THEN
+              CASE WHEN contains(split_part(ugi, ' ', 1), '/') THEN split_part(split_part(ugi, ' ', 1), '/', 1)
+                   ELSE split_part(split_part(ugi, ' ', 1), '@', 1) END
+              ELSE split_part(ugi, ' ', 1) END AS user_name,
+         CAST(op_time AS TIMESTAMP) AS op_time,
+         CASE allowed_text WHEN 'true' THEN true WHEN 'false' THEN false END AS allowed, cmd,
+         regexp_replace(regexp_extract(body, '(^|\t)ip=([^\t]*)', 2), '^/', '') AS ip,
+         regexp_extract(body, '(^|\t)src=([^\t]*)', 2) AS src,
+         regexp_extract(body, '(^|\t)dst=([^\t]*)', 2) AS dst,
+         regexp_extract(body, '(^|\t)perm=([^\t]*)', 2) AS perm,
+         regexp_extract(body, '(^|\t)proto=([^\t]*)', 2) AS proto
+  FROM k WHERE op_time IS NOT NULL AND ugi <> '' AND cmd <> ''
+)
+"""
+
+HDFS_DAILY_COUNTS_SQL = _HDFS_CTE + """
+SELECT user_name, day AS report_day, cmd, ip, src, count(*) AS op_count FROM hdfs GROUP BY ALL
+"""
+
+HDFS_DENIED_ACCESS_SQL = _HDFS_CTE + """
+SELECT CAST(op_time AS DATE) AS day, user_name, cmd, src, count(*) AS attempts, min(op_time) AS first_time,
+       max(op_time) AS last_time
+FROM hdfs WHERE allowed = false GROUP BY 1, 2, 3, 4
+"""
+
+HDFS_HOT_DIRECTORIES_SQL = _HDFS_CTE + """
+, d AS (SELECT *, CASE WHEN length(src) - length(replace(src, '/', '')) >= 4
+                       THEN array_to_string(string_split(src, '/')[1:4], '/') ELSE src END AS directory
+        FROM hdfs WHERE starts_with(src, '/'))
+SELECT directory, count(*) AS records, count(DISTINCT user_name) AS users,
+       count(*) FILTER (WHERE allowed = false) AS denied
+FROM d GROUP BY directory
+"""
+
+HDFS_DATA_CHANGES_SQL = _HDFS_CTE + """
+SELECT topic, partition, "offset", op_time, user_name, cmd, src, dst, allowed FROM hdfs WHERE cmd IN ('delete', 'rename')
+"""

@@ -47,9 +47,18 @@ def skipped_path(root: str, kind: str) -> str:
     return f"{root.rstrip('/')}/skipped/{kind}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (any Hadoop-supported scheme)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a stored table with its declared schema, columns in declared order."""
+    names = [f.name for f in schema.fields]
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*names)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
             return spark.createDataFrame([], schema)
@@ -88,13 +97,17 @@ def _write(df: DataFrame, path: str, mode: str) -> None:
 
 
 def append_new(df: DataFrame, path: str, schema) -> int:
-    """Append the rows of ``df`` whose message position is not stored yet; return how many were new.
+    """Append the rows of ``df`` whose message position is not stored yet; return how many were new (-1: all, uncounted).
 
     Only the stored keys inside each touched (day, partition)'s offset range
     are read back (partition pruning on day, row-group skipping on offset),
     so the check costs about the size of the batch, not of the table.
     """
     spark = df.sparkSession
+    if not path_exists(spark, path):
+        # Nothing stored yet: every position in the batch is new.
+        _write(df.select(*[f.name for f in schema.fields]).distinct(), path, "append")
+        return -1
     df = df.distinct().persist()
     try:
         bounds = df.groupBy("day", "topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
