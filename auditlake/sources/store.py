@@ -88,7 +88,7 @@ def scan_days(spark: SparkSession, root: str, kind: str, days) -> DataFrame:
 
 def _write(df: DataFrame, path: str, mode: str) -> None:
     (
-        df.sortWithinPartitions("day", "partition", "offset")
+        df.sortWithinPartitions("day", *[c for c in ("topic", "partition", "offset") if c in df.columns])
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
@@ -96,7 +96,7 @@ def _write(df: DataFrame, path: str, mode: str) -> None:
     )
 
 
-def append_new(df: DataFrame, path: str, schema) -> int:
+def append_new(df: DataFrame, path: str, schema, key=MESSAGE_KEY) -> int:
     """Append the rows of ``df`` whose message position is not stored yet; return how many were new (-1: all, uncounted).
 
     Only the stored keys inside each touched (day, partition)'s offset range
@@ -110,23 +110,21 @@ def append_new(df: DataFrame, path: str, schema) -> int:
         return -1
     df = df.distinct().persist()
     try:
-        bounds = df.groupBy("day", "topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+        *group, pos = key
+        bounds = df.groupBy("day", *group).agg(F.min(pos).alias("lo"), F.max(pos).alias("hi"))
         # One row per touched (day, topic, partition): bounded by the topic's partition count.
         ranges = bounds.collect()
         if not ranges:
             return 0
-        stored = _read(spark, path, schema).select("day", *MESSAGE_KEY)
+        stored = _read(spark, path, schema).select("day", *key)
         if len(ranges) <= MAX_RANGE_PREDICATES:
             # A micro-batch touches few ranges: an OR of range predicates reaches
             # the Parquet reader and skips row groups by their offset statistics.
             cond = None
             for r in ranges:
-                c = (
-                    (F.col("day") == F.lit(r.day))
-                    & (F.col("topic") == r.topic)
-                    & (F.col("partition") == r.partition)
-                    & F.col("offset").between(r.lo, r.hi)
-                )
+                c = (F.col("day") == F.lit(r["day"])) & F.col(pos).between(r["lo"], r["hi"])
+                for g in group:
+                    c = c & (F.col(g) == F.lit(r[g]))
                 cond = c if cond is None else cond | c
             stored = stored.where(cond)
         else:
@@ -134,11 +132,11 @@ def append_new(df: DataFrame, path: str, schema) -> int:
             days = sorted({r.day for r in ranges})
             stored = (
                 stored.where(F.col("day").isin(days))
-                .join(bounds, ["day", "topic", "partition"])
-                .where(F.col("offset").between(F.col("lo"), F.col("hi")))
-                .select("day", *MESSAGE_KEY)
+                .join(bounds, ["day", *group])
+                .where(F.col(pos).between(F.col("lo"), F.col("hi")))
+                .select("day", *key)
             )
-        fresh = df.join(stored, ["day", *MESSAGE_KEY], "left_anti")
+        fresh = df.join(stored, ["day", *key], "left_anti")
         fresh = fresh.persist()
         n = fresh.count()
         if n:

@@ -1,17 +1,25 @@
 """Streaming page popularity: running all-time totals and the current top ten.
 
-Totals live in Spark's state store (complete-mode aggregation), so they are
-restored from the checkpoint after a restart. Each trigger writes the
-complete totals as a snapshot and appends the top ten of the whole state
-(seed page included). Copies of a message are dropped by a deduplication
-keyed on its position, bounded by a watermark on arrival time.
+Two chained queries, so that every message counts exactly once however the
+source delivers it:
+
+1. ``start_page_landing`` parses each micro-batch and appends events and
+   rejects whose position ``(partition, offset)`` is not stored yet (the
+   store's range-checked anti-join): copies and replayed batches add nothing,
+   and no arrival-time watermark can drop an old message that arrives late.
+2. ``start_page_totals`` reads the stored events as a file stream (each file
+   once, tracked in its checkpoint) and keeps per-page totals in Spark's state
+   store with a complete-mode aggregation, restored from the checkpoint after
+   a restart. Each trigger writes the complete totals (seed page included) as
+   a snapshot and the top ten of the whole state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
 from auditlake.operators.pages import (
     DEFAULT_WEIGHTS,
@@ -22,78 +30,95 @@ from auditlake.operators.pages import (
     score_expr,
     top_pages,
 )
+from auditlake.schemas import PAGE_EVENTS, D, L, S, I, TS
+from auditlake.sources.store import append_new
 
-DEFAULT_DEDUP_HORIZON = "6 hours"
+STORED_EVENTS = StructType([*PAGE_EVENTS.fields, StructField("ingest_time", TS), StructField("day", D)])
+STORED_REJECTS = StructType(
+    [StructField("partition", I), StructField("offset", L), StructField("raw_line", S), StructField("reason", S), StructField("day", D)]
+)
+STORED_TEXT = StructType(
+    [StructField("partition", I), StructField("offset", L), StructField("ingest_time", TS), StructField("value", S), StructField("day", D)]
+)
+
+
+def _start(writer, available_now: bool, trigger: str) -> StreamingQuery:
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)).start()
 
 
-def dedup_messages(df: DataFrame, horizon: str = DEFAULT_DEDUP_HORIZON) -> DataFrame:
-    """Drop copies of a message position within ``horizon`` of arrival time.
+def start_page_text(messages: DataFrame, path: str, checkpoint: str, available_now: bool = False,
+                    trigger: str = "10 seconds") -> StreamingQuery:
+    """Land the page topic as text rows ``partition, offset, ingest_time, value``, one per message position.
 
-    The watermark needs a zoned timestamp, so arrival time is viewed as one
-    for this purpose only; copies share their arrival time exactly.
+    Nothing is parsed or trimmed; a null value is stored as ''. Rows are filed
+    by arrival day.
     """
-    return (
-        df.withColumn("_arrival", F.col("ingest_time").cast("timestamp"))
-        .withWatermark("_arrival", horizon)
-        .dropDuplicatesWithinWatermark(PAGE_KEY)
-        .drop("_arrival")
-    )
 
+    def body(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(
+            *PAGE_KEY, "ingest_time", F.coalesce(F.col("value").cast("string"), F.lit("")).alias("value"),
+            F.to_date("ingest_time").alias("day"),
+        )
+        append_new(rows, path, STORED_TEXT, key=PAGE_KEY)
 
-def page_text_stream(messages: DataFrame) -> DataFrame:
-    """The page topic as ``partition, offset, ingest_time, value`` text, nothing parsed or trimmed."""
-    return messages.select(*PAGE_KEY, "ingest_time", F.coalesce(F.col("value").cast("string"), F.lit("")).alias("value"))
+    return _start(messages.writeStream.foreachBatch(body).option("checkpointLocation", checkpoint), available_now, trigger)
 
 
-def start_page_text(messages: DataFrame, path: str, checkpoint: str, available_now: bool = False,
-                    trigger: str = "10 seconds", dedup_horizon: str = DEFAULT_DEDUP_HORIZON) -> StreamingQuery:
-    """Land the page topic as text rows, one per message position."""
-    stream = dedup_messages(page_text_stream(messages), dedup_horizon)
-    writer = stream.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)).start()
+def start_page_landing(messages: DataFrame, out: str, checkpoint: str, available_now: bool = False,
+                       trigger: str = "10 seconds") -> StreamingQuery:
+    """Parse page messages and store new events (``out/events``) and rejects (``out/rejects``)."""
 
+    def body(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_page_messages(batch).withColumn("day", F.to_date("ingest_time")).persist()
+        try:
+            events = parsed.where(F.col("reason").isNull())
+            append_new(events.select(*[f.name for f in STORED_EVENTS.fields]), f"{out}/events", STORED_EVENTS, key=PAGE_KEY)
+            rejects = parsed.where(F.col("reason").isNotNull())
+            append_new(rejects.select(*[f.name for f in STORED_REJECTS.fields]), f"{out}/rejects", STORED_REJECTS, key=PAGE_KEY)
+        finally:
+            parsed.unpersist()
 
-def start_page_popularity(
-    messages: DataFrame,
-    out: str,
-    checkpoint: str,
-    top_n: int = 10,
-    weights=DEFAULT_WEIGHTS,
-    seed_page: str = SEED_PAGE,
-    available_now: bool = False,
-    trigger: str = "10 seconds",
-    dedup_horizon: str = DEFAULT_DEDUP_HORIZON,
-) -> list[StreamingQuery]:
-    """Start the totals query and the quarantine query for unparseable messages.
-
-    Output folders under ``out``: ``totals/batch_id=N`` (complete totals after
-    trigger N), ``top/batch_id=N`` (its top ``top_n``) and ``rejects``.
-    """
-    parsed = parse_page_messages(messages)
-    events = dedup_messages(parsed.where(F.col("reason").isNull()), dedup_horizon)
+    return _start(messages.writeStream.foreachBatch(body).option("checkpointLocation", checkpoint), available_now, trigger)
+
+
+def start_page_totals(spark: SparkSession, out: str, checkpoint: str, top_n: int = 10, weights=DEFAULT_WEIGHTS,
+                      seed_page: str = SEED_PAGE, available_now: bool = False, trigger: str = "10 seconds") -> StreamingQuery:
+    """Keep per-page totals over the stored events; write ``out/totals`` and ``out/top`` snapshots per trigger."""
+    events = spark.readStream.schema(STORED_EVENTS).parquet(f"{out}/events")
     totals = events.groupBy("page_id").agg(F.sum(score_expr(weights)).alias("_score"))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         snapshot = add_seed(batch.select("page_id", F.col("_score").cast("double").alias("score")), seed_page)
         snapshot = snapshot.withColumn("batch_id", F.lit(batch_id)).persist()
-        (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{out}/totals"))
-        top = top_pages(snapshot, top_n).withColumn("batch_id", F.lit(batch_id))
-        top.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out}/top")
-        snapshot.unpersist()
+        try:
+            (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(f"{out}/totals"))
+            top = top_pages(snapshot, top_n).withColumn("batch_id", F.lit(batch_id))
+            top.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out}/top")
+        finally:
+            snapshot.unpersist()
+
+    writer = totals.writeStream.outputMode("complete").foreachBatch(emit).option("checkpointLocation", checkpoint)
+    return _start(writer, available_now, trigger)
+
+
+def run_page_popularity(spark: SparkSession, messages: DataFrame, out: str, checkpoint: str, **kwargs) -> None:
+    """Process everything available once: land the events, then bring the totals up to date."""
+    from auditlake.streaming.ingest import await_all
+
+    await_all([start_page_landing(messages, out, f"{checkpoint}/landing", available_now=True)])
+    await_all([start_page_totals(spark, out, f"{checkpoint}/totals", available_now=True, **kwargs)])
 
-    w = totals.writeStream.outputMode("complete").foreachBatch(emit).option("checkpointLocation", f"{checkpoint}/totals")
-    q1 = (w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger)).start()
 
-    rejects = dedup_messages(parsed.where(F.col("reason").isNotNull()), dedup_horizon).select(
-        *PAGE_KEY, "raw_line", "reason"
-    )
-    w2 = rejects.writeStream.format("parquet").option("path", f"{out}/rejects").option("checkpointLocation", f"{checkpoint}/rejects")
-    q2 = (w2.trigger(availableNow=True) if available_now else w2.trigger(processingTime=trigger)).start()
-    return [q1, q2]
+def start_page_popularity(spark: SparkSession, messages: DataFrame, out: str, checkpoint: str, **kwargs) -> list[StreamingQuery]:
+    """Start both queries to run continuously."""
+    return [
+        start_page_landing(messages, out, f"{checkpoint}/landing"),
+        start_page_totals(spark, out, f"{checkpoint}/totals", **kwargs),
+    ]
 
 
-def latest_snapshot(spark, path: str) -> DataFrame:
+def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The rows of the newest ``batch_id`` partition of a snapshot folder."""
     df = spark.read.parquet(path)
     latest = df.agg(F.max("batch_id")).scalar()
