@@ -1,6 +1,6 @@
 """Column-level building blocks shared by the jobs (all built-in Spark expressions)."""
 
-from auditlake.functions.columns import (  # noqa: F401
+from auditlake.functions.columns import (
     day_key,
     kv_value,
     normalize_principal,
@@ -9,3 +9,5 @@ from auditlake.functions.columns import (  # noqa: F401
     rtrim_ws,
     seconds_between,
 )
+
+__all__ = ["day_key", "kv_value", "normalize_principal", "parse_ntz", "parse_yyyymmdd", "rtrim_ws", "seconds_between"]

@@ -8,15 +8,29 @@ guard and never raises on bad input.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+WHITESPACE = " \t\n\r\x0b\x0c"
+
+
 def rtrim_ws(col: Column) -> Column:
-    """Drop trailing white space (spaces, tabs, CR, LF); ``trim`` keeps tabs."""
-    return F.regexp_replace(col, r"\s+$", "")
+    """Drop trailing white space (spaces, tabs, CR, LF, VT, FF); plain ``rtrim`` keeps tabs."""
+    return F.rtrim(col, F.lit(WHITESPACE))
+
+
+def after(col: Column, marker: str) -> Column:
+    """Everything after the first ``marker`` ('' when absent); a literal search, no regex."""
+    pos = F.instr(col, marker)
+    return F.when(pos > 0, F.substr(col, pos + F.lit(len(marker)))).otherwise(F.lit(""))
+
+
+def cut_at(col: Column, *stops: str) -> Column:
+    """``col`` up to the first occurrence of any of ``stops`` (literal strings)."""
+    for stop in stops:
+        col = F.substring_index(col, stop, 1)
+    return col
 
 
 def parse_ntz(col: Column, fmt: str) -> Column:
@@ -56,12 +70,13 @@ def normalize_principal(principal: Column) -> Column:
     )
 
 
-def kv_value(line: Column, key: str, stop: str = r"[^\t]*", start: str = r"(?:^|\t)") -> Column:
-    """The value of ``key=`` in a tab-separated line, '' when the key is absent.
+def kv_value(tabbed: Column, key: str) -> Column:
+    """The value of a ``<TAB>key=`` piece up to the next tab, '' when the key is absent.
 
-    ``start`` is what may precede the key and ``stop`` the pattern of the value.
+    ``tabbed`` must have a tab before every piece (the first one included).
+    Literal string search only: no regular expression runs per row.
     """
-    return F.regexp_extract(line, f"{start}{re.escape(key)}=({stop})", 1)
+    return cut_at(after(tabbed, f"\t{key}="), "\t")
 
 
 def seconds_between(start: Column, end: Column) -> Column:

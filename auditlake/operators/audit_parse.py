@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.functions.columns import kv_value, normalize_principal, parse_ntz, rtrim_ws
+from auditlake.functions.columns import after, cut_at, kv_value, normalize_principal, parse_ntz, rtrim_ws
 from auditlake.schemas import MESSAGE_KEY, RECORD_SCHEMAS
 
 # Topic of each audit log kind.
@@ -47,143 +47,193 @@ def _first_word(col: Column) -> Column:
     return F.substring_index(col, " ", 1)
 
 
-def hdfs_columns(value: Column) -> dict[str, Column]:
-    """Fields of an HDFS audit line.
+# Parsing runs in three projections. Stage 1 computes the trimmed line and a
+# key-value body once per row as real columns; stage 2 extracts raw fields
+# from those columns; stage 3 derives user names and outcomes. Spark keeps a
+# non-trivial column that is used more than once as its own projection rather
+# than copying its expression into every consumer, so no text work is repeated.
 
-    The line, without trailing white space, is split on tabs; each ``k=v``
-    piece gives key ``k`` the value ``v`` (everything after the first '=', so
-    ``src=/t/dt=1/f`` keeps its whole path). In the first piece the pair is the
-    text after its last space.
-    """
-    line = rtrim_ws(value)
-    body = F.regexp_replace(line, r"^[^\t]* ", "")
-    ugi = kv_value(body, "ugi")
-    allowed = kv_value(body, "allowed")
-    op_time = parse_ntz(F.substring(line, 1, 19), "yyyy-MM-dd HH:mm:ss")
-    cmd = kv_value(body, "cmd")
-    outcome, reason = _outcome(op_time, (ugi == "") | (cmd == ""))
-    return {
-        "user_name": normalize_principal(_first_word(ugi)),
-        "op_time": op_time,
-        "allowed": F.when(allowed == "true", F.lit(True)).when(allowed == "false", F.lit(False)),
-        "cmd": cmd,
-        "ip": F.regexp_replace(kv_value(body, "ip"), "^/", ""),
-        "src": kv_value(body, "src"),
-        "dst": kv_value(body, "dst"),
-        "perm": kv_value(body, "perm"),
-        "proto": kv_value(body, "proto"),
-        "ugi": ugi,
-        "outcome": outcome,
-        "reason": reason,
-    }
+def _line() -> Column:
+    return F.col("_line")
+
+
+def _body() -> Column:
+    return F.col("_body")
 
 
-def hive_columns(value: Column) -> dict[str, Column]:
-    """Fields of a Hive metastore audit line.
+def _tabbed_pairs(line: Column) -> Column:
+    """The line with the first tab piece reduced to the text after its last space, a tab before every piece."""
+    first = F.substring_index(line, "\t", 1)
+    rest = F.substr(line, F.length(first) + 1)
+    return F.concat(F.lit("\t"), F.substring_index(first, " ", -1), rest)
 
-    ``cmd`` runs from ``cmd=`` to a tab, `` db=`` or an object such as
-    `` Table(``; ``db``/``table_name`` come from ``db=``/``tbl=`` or, for object
-    commands, from ``dbName:``/``tableName:``; ``pattern`` from ``pat=``.
+
+def _yarn_body(line: Column) -> Column:
+    """The key-value body after the third ``|~|``, with a tab before every value boundary.
+
+    Values end at a tab, at ``CONTAINERID=`` or at spaces followed by
+    ``RESULT=``; those boundaries become tabs, so each value is then read by a
+    literal search up to the next tab.
     """
+    body = F.coalesce(F.get(F.split(line, r"\|~\|", 4), 3), F.lit(""))
+    body = F.replace(F.regexp_replace(body, " +RESULT=", "\tRESULT="), F.lit("CONTAINERID="), F.lit("\tCONTAINERID="))
+    return F.concat(F.lit("\t"), body)
+
+
+def stage1(kind: str, value: Column) -> dict[str, Column]:
+    """Trimmed line and key-value body of one kind's line."""
     line = rtrim_ws(value)
-    ugi = kv_value(line, "ugi", start=r"(?:^|[\t ])")
-    cmd = F.regexp_extract(line, r"(?:^|\t)cmd=(.*?)(?=\t| db=| Table\(|$)", 1)
-    op_time = parse_ntz(F.substring(line, 1, 19), "yyyy-MM-dd HH:mm:ss")
-    outcome, reason = _outcome(op_time, (ugi == "") | (cmd == ""))
+    if kind == "hdfs":
+        body = _tabbed_pairs(line)
+    elif kind == "hive":
+        body = F.concat(F.lit("\t"), line)
+    elif kind == "yarn":
+        body = _yarn_body(line)
+    else:
+        raise ValueError(f"unknown audit kind {kind!r}")
+    return {"_line": line, "_body": body}
 
-    def by_key_or_attr(key: str, attr: str) -> Column:
-        return F.when(
-            F.instr(line, f"{key}=") > 0, F.regexp_extract(line, f"{key}=([^ \\t]*)", 1)
-        ).otherwise(F.regexp_extract(line, f"{attr}:([^,)]*)", 1))
 
-    return {
-        "user_name": normalize_principal(_first_word(ugi)),
-        "op_time": op_time,
-        "log_level": F.split_part(line, F.lit(" "), F.lit(3)),
-        "ip": F.regexp_replace(kv_value(line, "ip"), "^/", ""),
-        "cmd": cmd,
-        "db": by_key_or_attr("db", "dbName"),
-        "pattern": F.regexp_extract(line, r"pat=([^ \t]*)", 1),
-        "table_name": by_key_or_attr("tbl", "tableName"),
-        "ugi": ugi,
-        "outcome": outcome,
-        "reason": reason,
-    }
+def _hive_key_or_attr(key: str, attr: str) -> Column:
+    return F.when(F.instr(_line(), f"{key}=") > 0, cut_at(after(_line(), f"{key}="), " ", "\t")).otherwise(
+        cut_at(after(_line(), f"{attr}:"), ",", ")")
+    )
+
 
+YARN_KEYS = ["USER", "IP", "OPERATION", "TARGET", "RESULT", "DESCRIPTION", "PERMISSIONS", "APPID", "CONTAINERID"]
+YARN_FIELD_OF_KEY = {
+    "USER": "user_name", "IP": "ip", "OPERATION": "operation", "TARGET": "target", "RESULT": "result",
+    "DESCRIPTION": "description", "PERMISSIONS": "permissions", "APPID": "app_id", "CONTAINERID": "container_id",
+}
 
-_YARN_VALUE_END = r"(?=\t|CONTAINERID=| +RESULT=|$)"
 
+def _yarn_value(key: str) -> Column:
+    # A key normally starts a tab piece; one that follows spaces is rare and found by regex.
+    return (
+        F.when(F.instr(_body(), f"\t{key}=") > 0, kv_value(_body(), key))
+        .when(F.instr(_body(), f"{key}=") > 0, F.regexp_extract(_body(), f" +{key}=([^\t]*)", 1))
+        .otherwise(F.lit(""))
+    )
 
-def _yarn_value(line: Column, key: str) -> Column:
-    start = "" if key == "CONTAINERID" else r"(?:\|~\||\t| +)"
-    return F.regexp_extract(line, f"{start}{key}=(.*?){_YARN_VALUE_END}", 1)
 
+def stage2(kind: str, value: Column, yarn_skip_field_counts=DEFAULT_YARN_SKIP_FIELD_COUNTS) -> dict[str, Column]:
+    """Raw fields of one kind from the stage-1 columns ``_line`` and ``_body``.
 
-def yarn_columns(value: Column, skip_field_counts=DEFAULT_YARN_SKIP_FIELD_COUNTS) -> dict[str, Column]:
-    """Fields of a YARN resource-manager audit line.
+    HDFS: each ``k=v`` tab piece gives key ``k`` the value ``v`` (everything
+    after the first '=', so ``src=/t/dt=1/f`` keeps its whole path); in the
+    first piece the pair is the text after its last space.
 
-    Header pieces are separated by ``|~|``; each ``KEY=`` value runs to the next
-    tab, ``CONTAINERID=``, spaces followed by ``RESULT=``, or the end of the
-    line, keeping inner spaces. Lines with exactly ``skip_field_counts`` tab
-    fields (after trailing tabs are removed) are skipped; pass ``()`` to keep all.
+    Hive: ``cmd`` runs from ``cmd=`` to a tab, `` db=`` or `` Table(``;
+    ``db``/``table_name`` come from ``db=``/``tbl=`` or, for object commands,
+    ``dbName:``/``tableName:``; ``pattern`` from ``pat=``.
+
+    YARN: header pieces are separated by ``|~|``; each ``KEY=`` value runs to the
+    next tab, ``CONTAINERID=``, spaces followed by ``RESULT=`` or the end, inner
+    spaces kept. Lines with exactly ``yarn_skip_field_counts`` tab fields (after
+    trailing tabs are removed) are skipped; pass ``()`` to keep every line.
     """
-    line = rtrim_ws(value)
-    no_trailing_tabs = F.regexp_replace(value, r"\t+$", "")
+    if kind == "hdfs":
+        allowed = kv_value(_body(), "allowed")
+        return {
+            "ugi": kv_value(_body(), "ugi"),
+            "op_time": parse_ntz(F.substring(_line(), 1, 19), "yyyy-MM-dd HH:mm:ss"),
+            "allowed": F.when(allowed == "true", F.lit(True)).when(allowed == "false", F.lit(False)),
+            "cmd": kv_value(_body(), "cmd"),
+            "ip": F.regexp_replace(kv_value(_body(), "ip"), "^/", ""),
+            "src": kv_value(_body(), "src"),
+            "dst": kv_value(_body(), "dst"),
+            "perm": kv_value(_body(), "perm"),
+            "proto": kv_value(_body(), "proto"),
+            "_skipped": F.lit(False),
+        }
+    if kind == "hive":
+        return {
+            "ugi": cut_at(after(_line(), "ugi="), "\t"),
+            "op_time": parse_ntz(F.substring(_line(), 1, 19), "yyyy-MM-dd HH:mm:ss"),
+            "log_level": F.split_part(_line(), F.lit(" "), F.lit(3)),
+            "ip": F.regexp_replace(kv_value(_body(), "ip"), "^/", ""),
+            "cmd": cut_at(after(_body(), "\tcmd="), "\t", " db=", " Table("),
+            "db": _hive_key_or_attr("db", "dbName"),
+            "pattern": cut_at(after(_line(), "pat="), " ", "\t"),
+            "table_name": _hive_key_or_attr("tbl", "tableName"),
+            "_skipped": F.lit(False),
+        }
+    no_trailing_tabs = F.rtrim(value, F.lit("\t"))
     fields = F.length(no_trailing_tabs) - F.length(F.replace(no_trailing_tabs, F.lit("\t"), F.lit(""))) + 1
-    skipped = fields.isin(*skip_field_counts) if skip_field_counts else F.lit(False)
-    op_time = parse_ntz(F.substring_index(line, "|~|", 1), "yy/MM/dd HH:mm:ss")
-    user = _yarn_value(line, "USER")
-    operation = _yarn_value(line, "OPERATION")
-    outcome, reason = _outcome(op_time, (user == "") | (operation == ""), F.coalesce(skipped, F.lit(False)))
+    skipped = fields.isin(*yarn_skip_field_counts) if yarn_skip_field_counts else F.lit(False)
+    out = {YARN_FIELD_OF_KEY[k]: _yarn_value(k) for k in YARN_KEYS}
+    out["op_time"] = parse_ntz(F.substring_index(_line(), "|~|", 1), "yy/MM/dd HH:mm:ss")
+    out["log_level"] = F.split_part(_line(), F.lit("|~|"), F.lit(2))
+    out["_skipped"] = F.coalesce(skipped, F.lit(False))
+    return out
+
+
+def stage3(kind: str) -> dict[str, Column]:
+    """User name and outcome from the stage-2 columns."""
+    if kind == "yarn":
+        user = F.col("user_name")
+        missing = (user == "") | (F.col("operation") == "")
+    else:
+        user = normalize_principal(_first_word(F.col("ugi")))
+        missing = (F.col("ugi") == "") | (F.col("cmd") == "")
+    outcome, reason = _outcome(F.col("op_time"), missing, F.col("_skipped"))
+    null_value = F.col("value").isNull()
     return {
         "user_name": user,
-        "log_level": F.split_part(line, F.lit("|~|"), F.lit(2)),
-        "op_time": op_time,
-        "operation": operation,
-        "ip": _yarn_value(line, "IP"),
-        "target": _yarn_value(line, "TARGET"),
-        "result": _yarn_value(line, "RESULT"),
-        "description": _yarn_value(line, "DESCRIPTION"),
-        "permissions": _yarn_value(line, "PERMISSIONS"),
-        "app_id": _yarn_value(line, "APPID"),
-        "container_id": _yarn_value(line, "CONTAINERID"),
-        "outcome": outcome,
-        "reason": reason,
+        "outcome": F.when(null_value, F.lit(REJECTED)).otherwise(outcome),
+        "reason": F.when(null_value, F.lit(BAD_TIME)).otherwise(reason),
     }
 
 
-def parse_audit(messages: DataFrame, kind: str, yarn_skip_field_counts=DEFAULT_YARN_SKIP_FIELD_COUNTS) -> DataFrame:
+def kind_columns(kind: str) -> list[str]:
+    """Parsed columns of a kind, in stored order, plus ``ugi`` for HDFS and Hive."""
+    cols = [c for c in record_columns(kind) if c not in MESSAGE_KEY and c != "day"]
+    return cols + (["ugi"] if kind in ("hdfs", "hive") else [])
+
+
+def keep_outcomes(parsed: DataFrame, outcomes) -> DataFrame:
+    """Rows of a parsed frame with one of ``outcomes``, filtered after the parse.
+
+    Catalyst would otherwise push the outcome filter below the parsing
+    projections, copying the whole parse expression into the filter and
+    evaluating it twice per row. A partition-id column (non-deterministic, so
+    filters are not pushed through the projection that makes it) keeps the
+    filter above the parse; it measured 2.5-3x faster.
+    """
+    if outcomes is None:
+        return parsed
+    return (
+        parsed.withColumn("_pid", F.spark_partition_id())
+        .where(F.col("outcome").isin(*outcomes) & (F.col("_pid") >= 0))
+        .drop("_pid")
+    )
+
+
+def parse_audit(
+    messages: DataFrame, kind: str, yarn_skip_field_counts=DEFAULT_YARN_SKIP_FIELD_COUNTS, outcomes=None
+) -> DataFrame:
     """Parse the messages of one kind's topic.
 
-    Returns the message position, ``day`` (date of arrival), the kind's record
-    fields, ``ugi`` (HDFS and Hive), ``raw_line`` and ``outcome``/``reason``.
-    Only this kind's topic is kept; the filter reaches the Parquet scan.
+    Returns the message position, ``ingest_time``, ``day`` (date of arrival),
+    the kind's record fields, ``ugi`` (HDFS and Hive), ``raw_line`` and
+    ``outcome``/``reason``; with ``outcomes``, only rows with those outcomes.
+    Only this kind's topic is read; the topic filter reaches the Parquet scan.
     """
     msgs = messages.where(F.col("topic") == KIND_TOPICS[kind])
-    value = F.col("value")
-    if kind == "hdfs":
-        cols = hdfs_columns(value)
-    elif kind == "hive":
-        cols = hive_columns(value)
-    elif kind == "yarn":
-        cols = yarn_columns(value, yarn_skip_field_counts)
-    else:
-        raise ValueError(f"unknown audit kind {kind!r}")
-    # A null message is a rejected empty line whatever the rules above say.
-    cols["outcome"] = F.when(value.isNull(), F.lit(REJECTED)).otherwise(cols["outcome"])
-    cols["reason"] = F.when(value.isNull(), F.lit(BAD_TIME)).otherwise(cols["reason"])
-    return msgs.select(
+    keep = [*MESSAGE_KEY, "ingest_time", "value"]
+    s1 = msgs.select(*keep, *[c.alias(n) for n, c in stage1(kind, F.col("value")).items()])
+    s2 = s1.select(*keep, *[c.alias(n) for n, c in stage2(kind, F.col("value"), yarn_skip_field_counts).items()])
+    s3 = s2.withColumns(stage3(kind))
+    parsed = s3.select(
         *MESSAGE_KEY,
         "ingest_time",
         F.to_date("ingest_time").alias("day"),
-        *[c.alias(n) for n, c in cols.items()],
-        F.coalesce(value, F.lit("")).alias("raw_line"),
+        *kind_columns(kind),
+        "outcome",
+        "reason",
+        F.coalesce(F.col("value"), F.lit("")).alias("raw_line"),
     )
-
-
-def distinct_messages(df: DataFrame, key=MESSAGE_KEY) -> DataFrame:
-    """One row per message position, for frames whose copies are identical rows."""
-    return df.distinct()
+    return keep_outcomes(parsed, outcomes)
 
 
 def record_columns(kind: str) -> list[str]:
@@ -205,7 +255,7 @@ def audit_records(
     combine, cheaper than ``dropDuplicates``'s sort-based ``first()``. Callers
     select their columns first, so only those cross the shuffle.
     """
-    parsed = parse_audit(messages, kind, yarn_skip_field_counts).where(F.col("outcome") == STORED)
+    parsed = parse_audit(messages, kind, yarn_skip_field_counts, outcomes=(STORED,))
     out = parsed.select(*record_columns(kind), *extra)
     return out.distinct() if distinct else out
 
@@ -213,8 +263,7 @@ def audit_records(
 def audit_rejects(messages: DataFrame, kinds=("hdfs", "hive", "yarn"), distinct: bool = True) -> DataFrame:
     """Quarantine rows ``topic, partition, offset, kind, raw_line, reason, day`` of the given kinds."""
     parts = [
-        parse_audit(messages, kind)
-        .where(F.col("outcome") == REJECTED)
+        parse_audit(messages, kind, outcomes=(REJECTED,))
         .select(*MESSAGE_KEY, F.lit(kind).alias("kind"), "raw_line", "reason", "day")
         for kind in kinds
     ]
@@ -228,38 +277,58 @@ COMMON_COLUMNS = ["user_name", "op_time", "ip"]
 
 
 def parse_any_kind(
-    messages: DataFrame, columns=COMMON_COLUMNS, yarn_skip_field_counts=DEFAULT_YARN_SKIP_FIELD_COUNTS
+    messages: DataFrame, columns=COMMON_COLUMNS, yarn_skip_field_counts=DEFAULT_YARN_SKIP_FIELD_COUNTS, outcomes=None
 ) -> DataFrame:
     """Parse all three audit topics in one pass over the messages.
 
-    Each output column is a ``CASE`` over the message's kind, so a row runs only
-    its own kind's expressions and the table is scanned once, not once per kind.
-    A column a kind lacks (``log_level`` for HDFS, say) is null for its rows.
+    Each stage's columns are a ``CASE`` over the message's kind, so a row runs
+    only its own kind's expressions and the table is scanned once, not once
+    per kind. A column a kind lacks (``log_level`` for HDFS, say) is null.
     """
     kind = kind_of_topic(F.col("topic"))
     value = F.col("value")
-    per_kind = {
-        "hdfs": hdfs_columns(value),
-        "hive": hive_columns(value),
-        "yarn": yarn_columns(value, yarn_skip_field_counts),
-    }
-    out = {}
-    for name in [*columns, "outcome", "reason"]:
-        expr = None
-        for k, cols in per_kind.items():
-            branch = cols.get(name, F.lit(None))
-            expr = F.when(kind == k, branch) if expr is None else expr.when(kind == k, branch)
-        out[name] = expr
-    out["outcome"] = F.when(value.isNull(), F.lit(REJECTED)).otherwise(out["outcome"])
-    out["reason"] = F.when(value.isNull(), F.lit(BAD_TIME)).otherwise(out["reason"])
-    return messages.where(F.col("topic").isin(*TOPIC_KINDS)).select(
+    kinds = list(KIND_TOPICS)
+
+    def by_kind(per_kind: dict[str, dict[str, Column]], names) -> list[Column]:
+        cols = []
+        for name in names:
+            expr = None
+            for k in kinds:
+                branch = per_kind[k].get(name, F.lit(None))
+                expr = F.when(F.col("kind") == k, branch) if expr is None else expr.when(F.col("kind") == k, branch)
+            cols.append(expr.alias(name))
+        return cols
+
+    keep = [*MESSAGE_KEY, "ingest_time", "value", "kind"]
+    base = messages.where(F.col("topic").isin(*TOPIC_KINDS)).withColumn("kind", kind)
+    s1 = base.select(*keep, *by_kind({k: stage1(k, value) for k in kinds}, ["_line", "_body"]))
+    # Raw fields: yarn's user_name is its USER value; HDFS and Hive derive it from ugi below.
+    raw = list(dict.fromkeys(["ugi", "cmd", "operation", "user_name", "_skipped", "op_time", *columns]))
+    s2 = s1.select(*keep, *by_kind({k: stage2(k, value, yarn_skip_field_counts) for k in kinds}, raw))
+    is_yarn = F.col("kind") == "yarn"
+    user = F.when(is_yarn, F.col("user_name")).otherwise(normalize_principal(_first_word(F.col("ugi"))))
+    missing = F.when(is_yarn, (F.col("user_name") == "") | (F.col("operation") == "")).otherwise(
+        (F.col("ugi") == "") | (F.col("cmd") == "")
+    )
+    outcome, reason = _outcome(F.col("op_time"), missing, F.col("_skipped"))
+    null_value = value.isNull()
+    s3 = s2.withColumns(
+        {
+            "outcome": F.when(null_value, F.lit(REJECTED)).otherwise(outcome),
+            "reason": F.when(null_value, F.lit(BAD_TIME)).otherwise(reason),
+        }
+    ).withColumn("user_name", user)
+    parsed = s3.select(
         *MESSAGE_KEY,
         "ingest_time",
-        kind.alias("kind"),
+        "kind",
         F.to_date("ingest_time").alias("day"),
-        *[c.alias(n) for n, c in out.items()],
+        *columns,
+        "outcome",
+        "reason",
         F.coalesce(value, F.lit("")).alias("raw_line"),
     )
+    return keep_outcomes(parsed, outcomes)
 
 
 def all_audit_records(messages: DataFrame, columns=COMMON_COLUMNS, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -268,5 +337,5 @@ def all_audit_records(messages: DataFrame, columns=COMMON_COLUMNS, extra: tuple[
     One scan parses every kind; copies of a message collapse to one row.
     ``extra`` may add ``ingest_time`` or ``raw_line``.
     """
-    parsed = parse_any_kind(messages, columns).where(F.col("outcome") == STORED)
+    parsed = parse_any_kind(messages, columns, outcomes=(STORED,))
     return parsed.select(*MESSAGE_KEY, "kind", "day", *columns, *extra).distinct()

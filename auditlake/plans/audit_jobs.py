@@ -123,9 +123,7 @@ def user_activity_sequence(spark, tables_dir):
 
 def distinct_users_per_day_approx(spark, tables_dir):
     from auditlake.operators.audit_parse import STORED, parse_any_kind
-    from pyspark.sql import functions as F
-
-    parsed = parse_any_kind(_messages(spark, tables_dir), ["user_name", "op_time"]).where(F.col("outcome") == STORED)
+    parsed = parse_any_kind(_messages(spark, tables_dir), ["user_name", "op_time"], outcomes=(STORED,))
     return activity.distinct_users_per_day_approx(parsed)
 
 
