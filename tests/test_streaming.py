@@ -71,3 +71,42 @@ def test_page_popularity_stream_survives_restart(spark, odd_dir):
     want = popularity(page_events(msgs))
     assert spark_rows(latest_snapshot(spark, f"{ws}/out/totals")) == spark_rows(want)
     assert spark_rows(latest_snapshot(spark, f"{ws}/out/top").select("rank", "page_id", "score")) == spark_rows(top_pages(want))
+
+
+def test_store_aggregates_equal_batch_across_restarts(spark, odd_dir):
+    from auditlake.operators import activity, reports
+    from auditlake.operators.audit_parse import all_audit_records
+    from auditlake.streaming import aggregates
+
+    msgs = read_table(spark, odd_dir, "audit_messages")
+    ws = new_workspace(spark, "test-aggregates")
+    landing = f"{ws}/landing"
+    # Late and early arrivals are split over two runs; each run restarts every query from its checkpoint.
+    for part in (msgs.where(F.col("offset") % 2 == 1), msgs.where(F.col("offset") % 2 == 0)):
+        land(part, landing)
+        stream = spark.readStream.schema(SCHEMA).option("recursiveFileLookup", "true").parquet(landing)
+        await_all(start_audit_ingest(stream, f"{ws}/store", f"{ws}/ck", available_now=True))
+        await_all([
+            aggregates.start_hourly_activity(spark, f"{ws}/store", f"{ws}/hourly", f"{ws}/ck/hourly", available_now=True),
+            aggregates.start_user_daily_upsert(spark, f"{ws}/store", f"{ws}/daily", f"{ws}/ck/daily", available_now=True),
+            aggregates.start_yarn_event_day_merge(spark, f"{ws}/store", f"{ws}/yarn", f"{ws}/ck/yarn", available_now=True),
+        ])
+    recs = all_audit_records(msgs)
+    hourly = spark.read.parquet(f"{ws}/hourly/hourly").select("kind", "hour", "records", "users")
+    assert spark_rows(hourly) == spark_rows(activity.hourly_activity(recs))
+    daily = spark.read.parquet(f"{ws}/daily").select("user_name", "day", "hdfs_records", "hive_records", "yarn_records")
+    assert spark_rows(daily) == spark_rows(activity.user_daily_activity(recs))
+    yarn = spark.read.parquet(f"{ws}/yarn").drop("batch_id")
+    want = reports.event_day_counts(audit_records(msgs, "yarn"), "yarn")
+    assert spark_rows(yarn.select(*want.columns)) == spark_rows(want)
+
+
+def test_replayed_merge_batch_is_skipped(spark):
+    from auditlake.streaming.aggregates import add_counts
+
+    path = new_workspace(spark, "test-merge")
+    rows = spark.createDataFrame([("u", "2026-02-02", 2)], "user_name string, day string, n bigint").withColumn("day", F.to_date("day"))
+    add_counts(rows, path, ["user_name", "day"], ["n"], "day", 0)
+    add_counts(rows, path, ["user_name", "day"], ["n"], "day", 1)
+    add_counts(rows, path, ["user_name", "day"], ["n"], "day", 1)
+    assert [r.n for r in spark.read.parquet(path).collect()] == [4]
