@@ -5,7 +5,9 @@ kind, day, user_name, op_time, ip``), one row per distinct message.
 
 Per-user ordering (sessions, sequences) must not put a hot user's whole
 history into one task: rows are first ordered inside ``(user, time bucket)``
-windows, and only the small per-bucket summaries are ordered per user.
+windows (ten minutes by default, so even a user with a third of all records
+spreads over thousands of tasks), and only the small per-bucket summaries are
+ordered per user.
 """
 
 from __future__ import annotations
@@ -119,7 +121,7 @@ def report_days_to_rebuild(records: DataFrame) -> DataFrame:
     return late_records(records).select(F.col("event_day").alias("report_day")).distinct()
 
 
-def user_sessions(records: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
+def user_sessions(records: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 600) -> DataFrame:
     """Sessions per user: a record more than ``gap_seconds`` after the user's previous one starts a new session.
 
     Phase 1 orders records inside ``(user, bucket)`` and forms local sessions;
@@ -151,7 +153,7 @@ def user_sessions(records: DataFrame, gap_seconds: int = 1800, bucket_seconds: i
     ).drop("_sid")
 
 
-def activity_sequence(records: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def activity_sequence(records: DataFrame, bucket_seconds: int = 600) -> DataFrame:
     """Number each user's records in time order (ties by message position) with the gap to the previous one.
 
     Rows are numbered inside ``(user, bucket)``; each bucket's starting number

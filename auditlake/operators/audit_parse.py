@@ -246,17 +246,20 @@ def audit_records(
     extra: tuple[str, ...] = (),
     distinct: bool = True,
     yarn_skip_field_counts=DEFAULT_YARN_SKIP_FIELD_COUNTS,
+    columns=None,
 ) -> DataFrame:
     """Stored records of one kind: parsed lines, one per distinct message.
 
-    ``extra`` may add ``ugi``, ``ingest_time`` or ``raw_line``. Copies of one
-    message are identical rows, so ``distinct`` over columns that include the
-    message position keeps exactly one: a hash aggregate with a map-side
-    combine, cheaper than ``dropDuplicates``'s sort-based ``first()``. Callers
-    select their columns first, so only those cross the shuffle.
+    ``columns`` limits the record fields to those a job reads (the message
+    position is always kept); ``extra`` may add ``ugi``, ``ingest_time`` or
+    ``raw_line``. Copies of one message are identical rows, so ``distinct``
+    over columns that include the message position keeps exactly one: a hash
+    aggregate with a map-side combine, cheaper than ``dropDuplicates``'s
+    sort-based ``first()``. Fields not selected are neither parsed nor shuffled.
     """
     parsed = parse_audit(messages, kind, yarn_skip_field_counts, outcomes=(STORED,))
-    out = parsed.select(*record_columns(kind), *extra)
+    wanted = record_columns(kind) if columns is None else [*MESSAGE_KEY, *[c for c in columns if c not in MESSAGE_KEY]]
+    out = parsed.select(*wanted, *extra)
     return out.distinct() if distinct else out
 
 

@@ -21,8 +21,8 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "audit_messages")
 
 
-def _records(spark, tables_dir, kind, extra=()):
-    return audit_records(_messages(spark, tables_dir), kind, extra=extra)
+def _records(spark, tables_dir, kind, columns=None, extra=()):
+    return audit_records(_messages(spark, tables_dir), kind, extra=extra, columns=columns)
 
 
 def _all(spark, tables_dir, columns=("user_name", "op_time", "ip"), extra=()):
@@ -32,81 +32,83 @@ def _all(spark, tables_dir, columns=("user_name", "op_time", "ip"), extra=()):
 # ---- daily reports ----------------------------------------------------------
 
 def hdfs_daily_counts(spark, tables_dir):
-    return reports.daily_counts(_records(spark, tables_dir, "hdfs"), "hdfs")
+    return reports.daily_counts(_records(spark, tables_dir, "hdfs", ["user_name", "day", *reports.REPORT_KEYS["hdfs"]]), "hdfs")
 
 
 def hive_daily_counts(spark, tables_dir):
-    return reports.daily_counts(_records(spark, tables_dir, "hive"), "hive")
+    return reports.daily_counts(_records(spark, tables_dir, "hive", ["user_name", "day", *reports.REPORT_KEYS["hive"]]), "hive")
 
 
 def yarn_daily_counts(spark, tables_dir):
-    return reports.daily_counts(_records(spark, tables_dir, "yarn"), "yarn")
+    return reports.daily_counts(_records(spark, tables_dir, "yarn", ["user_name", "day", *reports.REPORT_KEYS["yarn"]]), "yarn")
 
 
 def hive_backfill(spark, tables_dir):
-    return reports.event_day_counts(_records(spark, tables_dir, "hive"), "hive")
+    return reports.event_day_counts(_records(spark, tables_dir, "hive", ["user_name", "op_time", *reports.REPORT_KEYS["hive"]]), "hive")
 
 
 # ---- HDFS, Hive, YARN ---------------------------------------------------------
 
 def hdfs_denied_access(spark, tables_dir):
-    return hdfs_reports.denied_access(_records(spark, tables_dir, "hdfs"))
+    return hdfs_reports.denied_access(_records(spark, tables_dir, "hdfs", ["op_time", "user_name", "cmd", "src", "allowed"]))
 
 
 def hdfs_hot_directories(spark, tables_dir):
-    return hdfs_reports.hot_directories(_records(spark, tables_dir, "hdfs"))
+    return hdfs_reports.hot_directories(_records(spark, tables_dir, "hdfs", ["src", "user_name", "allowed"]))
 
 
 def hdfs_data_changes(spark, tables_dir):
-    return hdfs_reports.data_changes(_records(spark, tables_dir, "hdfs"))
+    return hdfs_reports.data_changes(_records(spark, tables_dir, "hdfs", ["op_time", "user_name", "cmd", "src", "dst", "allowed"]))
 
 
 def proxy_access_report(spark, tables_dir):
-    return hdfs_reports.proxy_access(_records(spark, tables_dir, "hdfs", extra=("ugi",)))
+    return hdfs_reports.proxy_access(_records(spark, tables_dir, "hdfs", ["op_time", "user_name"], extra=("ugi",)))
 
 
 def normalize_principals(spark, tables_dir):
     msgs = _messages(spark, tables_dir)
     ugis = [
-        audit_records(msgs, kind, extra=("ugi",)).select("topic", "partition", "offset", "ugi")
+        audit_records(msgs, kind, columns=[], extra=("ugi",))
         for kind in ("hdfs", "hive")
     ]
     return hdfs_reports.principal_directory(ugis[0].unionByName(ugis[1]))
 
 
 def hive_table_access_ranking(spark, tables_dir):
-    return hive_reports.table_access_ranking(_records(spark, tables_dir, "hive"))
+    return hive_reports.table_access_ranking(_records(spark, tables_dir, "hive", ["db", "table_name", "user_name"]))
 
 
 def hive_ddl_changes(spark, tables_dir):
-    return hive_reports.ddl_changes(_records(spark, tables_dir, "hive"))
+    return hive_reports.ddl_changes(_records(spark, tables_dir, "hive", ["op_time", "db", "table_name", "cmd", "user_name"]))
 
 
 def yarn_failed_operations(spark, tables_dir):
-    return yarn_reports.failed_operations(_records(spark, tables_dir, "yarn"))
+    return yarn_reports.failed_operations(
+        _records(spark, tables_dir, "yarn", ["op_time", "user_name", "app_id", "operation", "result", "container_id"])
+    )
 
 
 def yarn_app_lifecycle(spark, tables_dir):
-    return yarn_reports.app_lifecycle(_records(spark, tables_dir, "yarn"))
+    return yarn_reports.app_lifecycle(_records(spark, tables_dir, "yarn", ["app_id", "op_time", "user_name", "operation"]))
 
 
 # ---- users across the three logs -------------------------------------------------
 
 def user_daily_activity(spark, tables_dir):
     calls = load_service_calls(read_table(spark, tables_dir, "service_call_lines"))
-    return activity.user_daily_activity(_all(spark, tables_dir), calls)
+    return activity.user_daily_activity(_all(spark, tables_dir, ("user_name", "op_time")), calls)
 
 
 def hourly_activity_counts(spark, tables_dir):
-    return activity.hourly_activity(_all(spark, tables_dir))
+    return activity.hourly_activity(_all(spark, tables_dir, ("user_name", "op_time")))
 
 
 def top_users_per_day(spark, tables_dir):
-    return activity.top_users_per_day(_all(spark, tables_dir))
+    return activity.top_users_per_day(_all(spark, tables_dir, ("user_name", "op_time")))
 
 
 def user_first_seen(spark, tables_dir):
-    return activity.user_first_seen(_all(spark, tables_dir))
+    return activity.user_first_seen(_all(spark, tables_dir, ("user_name", "op_time")))
 
 
 def user_ip_fanout(spark, tables_dir):
@@ -114,11 +116,11 @@ def user_ip_fanout(spark, tables_dir):
 
 
 def user_sessions(spark, tables_dir):
-    return activity.user_sessions(_all(spark, tables_dir))
+    return activity.user_sessions(_all(spark, tables_dir, ("user_name", "op_time")))
 
 
 def user_activity_sequence(spark, tables_dir):
-    return activity.activity_sequence(_all(spark, tables_dir))
+    return activity.activity_sequence(_all(spark, tables_dir, ("user_name", "op_time")))
 
 
 def distinct_users_per_day_approx(spark, tables_dir):
@@ -141,7 +143,7 @@ def user_behavior_clusters(spark, tables_dir):
     msgs = _messages(spark, tables_dir)
     parts = []
     for kind, action in (("hdfs", "cmd"), ("hive", "cmd"), ("yarn", "operation")):
-        recs = audit_records(msgs, kind)
+        recs = audit_records(msgs, kind, columns=["user_name", "ip", "op_time", action])
         parts.append(recs.select("user_name", "ip", "op_time", F.lit(kind).alias("kind"), F.col(action).alias("action")))
     return clusters.behavior_clusters(parts[0].unionByName(parts[1]).unionByName(parts[2]))
 
