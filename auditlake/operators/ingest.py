@@ -116,4 +116,29 @@ def reingest_day(messages: DataFrame, root: str, day, kinds=("hdfs", "hive", "ya
             parsed.unpersist()
 
 
-__all__ = ["store_batch", "ingest_batch", "outcome_counts", "reingest_day", "with_day", "SKIPPED"]
+def resume_ingest(messages: DataFrame, positions_path: str, consumer: str, root: str,
+                  kinds=("hdfs", "hive", "yarn")) -> DataFrame:
+    """Ingest what a consumer has not read yet, then record its new positions.
+
+    Stored positions are read first; messages at or after them go through the
+    normal ingest (idempotent, so a rerun after a failure adds nothing); only
+    when every write has succeeded are the new next offsets appended to the
+    positions table. Returns the progress rows written.
+    """
+    from auditlake.operators.topic_log import ingest_progress, messages_from_positions, positions_rows
+    from auditlake.schemas import STREAM_POSITIONS
+
+    spark = messages.sparkSession
+    positions = spark.read.schema(STREAM_POSITIONS).parquet(positions_path)
+    selected = messages_from_positions(messages, positions, consumer).persist()
+    try:
+        for kind in kinds:
+            store_batch(selected, kind, root)
+        progress = positions_rows(ingest_progress(selected, consumer)).checkpoint(eager=True)
+        progress.write.mode("append").parquet(positions_path)
+        return progress
+    finally:
+        selected.unpersist()
+
+
+__all__ = ["resume_ingest", "store_batch", "ingest_batch", "outcome_counts", "reingest_day", "with_day", "SKIPPED"]

@@ -55,6 +55,16 @@ def positions_rows(progress: DataFrame, updated_at_col=None) -> DataFrame:
     )
 
 
+def messages_from_positions(messages: DataFrame, positions: DataFrame, consumer: str) -> DataFrame:
+    """Whole message rows at or after the consumer's stored position (copies kept; ingest collapses them)."""
+    starts = (
+        positions.where(F.col("consumer") == consumer)
+        .groupBy("topic", F.col("partition_num").alias("partition"))
+        .agg(F.max("offsets").alias("_start"))
+    )
+    return messages.join(starts, ["topic", "partition"]).where(F.col("offset") >= F.col("_start")).drop("_start")
+
+
 def resume_from_positions(messages: DataFrame, positions: DataFrame, consumer: str) -> DataFrame:
     """Messages at or after the consumer's stored position, one per distinct message.
 
@@ -63,17 +73,7 @@ def resume_from_positions(messages: DataFrame, positions: DataFrame, consumer: s
     join reads none of it. The positions side has one row per topic
     partition; adaptive execution broadcasts it when it is small.
     """
-    starts = (
-        positions.where(F.col("consumer") == consumer)
-        .groupBy("topic", F.col("partition_num").alias("partition"))
-        .agg(F.max("offsets").alias("_start"))
-    )
-    return (
-        messages.join(starts, ["topic", "partition"])
-        .where(F.col("offset") >= F.col("_start"))
-        .select(*MESSAGE_KEY, "ingest_time")
-        .distinct()
-    )
+    return messages_from_positions(messages, positions, consumer).select(*MESSAGE_KEY, "ingest_time").distinct()
 
 
 def day_keys(messages: DataFrame) -> DataFrame:
