@@ -61,3 +61,46 @@ def report_totals(report: DataFrame, name: str, report_day) -> DataFrame:
         F.count(F.lit(1)).alias("groups"),
         F.coalesce(F.sum("op_count"), F.lit(0)).cast("long").alias("records"),
     )
+
+
+def records_of_event_day(records: DataFrame, day) -> DataFrame:
+    """Records whose own time falls on ``day``, whatever day they are stored under."""
+    return records.where(F.to_date("op_time") == F.lit(str(day)).cast("date"))
+
+
+def backfill_day(records: DataFrame, kind: str, day) -> DataFrame:
+    """One event day's report rebuilt from a store holding mixed arrival days, stamped with that day."""
+    return event_day_counts(records_of_event_day(records, day), kind)
+
+
+def run_daily_reports(spark, root: str, report_day, out: str | None = None, jdbc: dict | None = None,
+                      kinds=("hive", "yarn")) -> DataFrame:
+    """The scheduled daily run: each kind's report for ``report_day`` in one job.
+
+    Only that day's partition of each stored table is scanned. Reports go to
+    ``out/<kind>`` (replacing that day, so a rerun leaves the same rows) or,
+    with ``jdbc={"url": ..., "tables": {"hive": ..., "yarn": ...}}``, are
+    appended to relational tables. Returns one summary row per report.
+    """
+    from auditlake.sources import store
+    from auditlake.sources.jdbc import export_report
+
+    totals = []
+    for kind in kinds:
+        report = daily_counts(store.scan_day(spark, root, kind, report_day), kind).checkpoint(eager=True)
+        if jdbc:
+            export_report(report, jdbc["url"], jdbc["tables"][kind], jdbc.get("properties"))
+        if out:
+            write_report(report, f"{out}/{kind}")
+        totals.append(report_totals(report, kind, report_day))
+    result = totals[0]
+    for t in totals[1:]:
+        result = result.unionByName(t)
+    return result
+
+
+def yesterday() -> str:
+    """The report day of a scheduled run: the day before today."""
+    import datetime as dt
+
+    return (dt.date.today() - dt.timedelta(days=1)).isoformat()

@@ -99,3 +99,26 @@ def slowest_calls(calls: DataFrame, n: int = 10) -> DataFrame:
     order = [F.col("elapsed_ms").desc(), F.col("op_time").asc(), F.col("file_name").asc(), F.col("line_no").asc()]
     ranked = top_n_per_group(with_elapsed_ms(calls), ["service_name"], order, n)
     return ranked.select("service_name", "rank", "elapsed_ms", "user_name", "op_time", "file_name", "line_no")
+
+
+def bulk_load(lines: DataFrame, out: str) -> None:
+    """Load service-call lines into ``out/calls`` (partitioned by day and file) and ``out/rejects``.
+
+    The lines are parsed once; a rerun of the same files replaces exactly
+    their rows, because a (day, file) partition holds one file's rows.
+    """
+    parsed = parse_service_lines(lines).persist()
+    try:
+        calls = parsed.where(F.col("reason").isNull()).drop("raw_line", "reason")
+        calls.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "file_name").parquet(f"{out}/calls")
+        rejects = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "raw_line", "reason")
+        rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(f"{out}/rejects")
+    finally:
+        parsed.unpersist()
+
+
+def read_loaded_calls(spark, out: str) -> DataFrame:
+    """The loaded calls in their declared column order (the table the search reads)."""
+    from auditlake.schemas import SERVICE_CALLS
+
+    return spark.read.schema(SERVICE_CALLS).parquet(f"{out}/calls").select(*[f.name for f in SERVICE_CALLS.fields])

@@ -86,13 +86,20 @@ def scan_days(spark: SparkSession, root: str, kind: str, days) -> DataFrame:
     return read_records(spark, root, kind).where(F.col("day").isin([F.lit(str(d)).cast("date") for d in days]))
 
 
-def _write(df: DataFrame, path: str, mode: str) -> None:
+# Format and options of the store's files; another file-based source can be configured here.
+STORE_FORMAT = "parquet"
+STORE_OPTIONS: dict = {}
+
+
+def _write(df: DataFrame, path: str, mode: str, fmt: str | None = None, options: dict | None = None) -> None:
     (
         df.sortWithinPartitions("day", *[c for c in ("topic", "partition", "offset") if c in df.columns])
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
+        .options(**{**STORE_OPTIONS, **(options or {})})
         .partitionBy("day")
-        .parquet(path)
+        .format(fmt or STORE_FORMAT)
+        .save(path)
     )
 
 

@@ -67,3 +67,31 @@ def test_alias_union_registers_view(spark, built):
     assert store.alias_exists(spark, "audit_union_test")
     total = sum(store.read_records(spark, root, k).count() for k in store.KINDS)
     assert spark.table("audit_union_test").count() == df.count() == total
+
+
+def test_backfill_day_and_bulk_load(spark, built, sf_tiny):
+    from auditlake.operators import service_calls
+    from auditlake.sources.tables import read_table
+    from auditlake.plans import service_jobs
+
+    msgs, root = built
+    stored = store.read_records(spark, root, "hive")
+    day_report = reports.backfill_day(stored, "hive", DAY)
+    assert day_report.where(F.col("report_day") != F.lit(DAY).cast("date")).count() == 0
+    full = reports.event_day_counts(audit_records(msgs, "hive"), "hive").where(F.col("report_day") == F.lit(DAY).cast("date"))
+    assert spark_rows(day_report) == spark_rows(full)
+    out = new_workspace(spark, "test-bulk")
+    lines = read_table(spark, sf_tiny, "service_call_lines")
+    service_calls.bulk_load(lines, out)
+    service_calls.bulk_load(lines, out)
+    assert spark_rows(service_calls.read_loaded_calls(spark, out)) == spark_rows(service_jobs.service_call_bulk_load(spark, sf_tiny))
+
+
+def test_daily_run_summary(spark, built):
+    _, root = built
+    out = new_workspace(spark, "test-daily")
+    summary = {r.report: (r.groups, r.records) for r in reports.run_daily_reports(spark, root, DAY, out=out).collect()}
+    for kind in ("hive", "yarn"):
+        day = store.scan_day(spark, root, kind, DAY)
+        assert summary[kind][1] == day.count()
+        assert summary[kind][0] == spark.read.parquet(f"{out}/{kind}").count()
