@@ -110,3 +110,21 @@ def test_replayed_merge_batch_is_skipped(spark):
     add_counts(rows, path, ["user_name", "day"], ["n"], "day", 1)
     add_counts(rows, path, ["user_name", "day"], ["n"], "day", 1)
     assert [r.n for r in spark.read.parquet(path).collect()] == [4]
+
+
+def test_streaming_sessions_equal_batch_sessions(spark, odd_dir):
+    from auditlake.operators import activity
+    from auditlake.operators.audit_parse import all_audit_records
+    from auditlake.streaming.sessions import read_sessions, start_user_sessions
+
+    msgs = read_table(spark, odd_dir, "audit_messages")
+    ws = new_workspace(spark, "test-sessions")
+    landing = f"{ws}/landing"
+    # Three runs, the last one full of records that bridge and extend earlier sessions.
+    for part in (msgs.where(F.col("offset") % 3 == 0), msgs.where(F.col("offset") % 3 == 1), msgs.where(F.col("offset") % 3 == 2)):
+        land(part, landing)
+        stream = spark.readStream.schema(SCHEMA).option("recursiveFileLookup", "true").parquet(landing)
+        await_all(start_audit_ingest(stream, f"{ws}/store", f"{ws}/ck", available_now=True))
+        await_all([start_user_sessions(spark, f"{ws}/store", f"{ws}/out", f"{ws}/ck/sessions", available_now=True)])
+    want = activity.user_sessions(all_audit_records(msgs, ["user_name", "op_time"]))
+    assert spark_rows(read_sessions(spark, f"{ws}/out/sessions")) == spark_rows(want)
