@@ -158,3 +158,10 @@ KEYS_TO_EXPIRE_SQL = (
     "SELECT key_text, count(*) AS listings, min(file_name) AS first_file, max(expires_at) AS expires_at FROM ("
     + EXPIRE_KEYS_SQL + ") WHERE expires_at IS NOT NULL GROUP BY key_text"
 )
+
+SLOWEST_SERVICE_CALLS_SQL = (
+    _CALLS_CTE
+    + """, e AS (SELECT *, CAST(elapsed AS BIGINT) AS elapsed_ms FROM calls WHERE regexp_full_match(elapsed, '[0-9]+')),
+r AS (SELECT *, row_number() OVER (PARTITION BY service_name ORDER BY elapsed_ms DESC, op_time, file_name, line_no) AS rk FROM e)
+SELECT service_name, CAST(rk AS INTEGER) AS rank, elapsed_ms, user_name, op_time, file_name, line_no FROM r WHERE rk <= 10"""
+)

@@ -149,3 +149,26 @@ def test_app_lifecycle(spark, odd_dir):
         fin = [(r.op_time, r.operation[len(prefix):]) for r in rs if r.operation.startswith(prefix)]
         status = max(fin)[1] if fin else None
         assert got[app] == (owner, t0, max(r.op_time for r in rs), len(rs), status)
+
+
+def test_table_ranking_matches_sort(spark, odd_dir):
+    from auditlake.operators import hive_reports
+
+    msgs = read_table(spark, odd_dir, "audit_messages")
+    hive = audit_records(msgs, "hive", columns=["db", "table_name", "user_name"]).collect()
+    got = [tuple(r) for r in hive_reports.table_access_ranking(spark.createDataFrame(hive)).collect()]
+    acc = collections.defaultdict(list)
+    for r in hive:
+        if r.db and r.table_name:
+            acc[(r.db, r.table_name)].append(r.user_name)
+    order = sorted(acc.items(), key=lambda kv: (-len(kv[1]), kv[0][0], kv[0][1]))
+    want = [(db, t, len(us), len(set(us)), rank) for rank, ((db, t), us) in enumerate(order, 1)]
+    assert sorted(got, key=lambda r: r[4]) == want
+
+
+def test_global_row_number_over_many_partitions(spark):
+    from auditlake.operators.ranking import global_row_number
+
+    df = spark.range(0, 5000, 1, 7).select((F.col("id") * 7919 % 5000).alias("v"))
+    ranked = global_row_number(df, [F.col("v").desc()])
+    assert [(r.v, r.rank) for r in ranked.orderBy("rank").collect()] == [(4999 - i, i + 1) for i in range(5000)]

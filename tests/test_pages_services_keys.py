@@ -111,3 +111,14 @@ def test_resume_ingest_reads_from_positions_and_records_them(spark, sf_tiny):
     kind = first.topic.split(".")[1]
     stored = store.read_records(spark, f"{ws}/store", kind).collect()
     assert all(r.partition == first.partition and r.offset >= first.o for r in stored)
+
+
+def test_write_expiry_logs_each_file(spark):
+    lines = spark.createDataFrame(
+        [("k1", 1, "order:1"), ("k1", 2, "tmp:1"), ("k2", 1, "order:2")], "file_name string, line_no bigint, key_text string"
+    )
+    path = new_workspace(spark, "test-expiry")
+    run_log = cache_keys.write_expiry(cache_keys.expire_keys(lines, as_of="2026-03-02 00:00:00"), path)
+    got = {r.file_name: (r.keys_read, r.keys_expired, r.started_at <= r.finished_at) for r in run_log.collect()}
+    assert got == {"k1": (2, 1, True), "k2": (1, 1, True)}
+    assert spark.read.parquet(f"{path}/keys").count() == 3
