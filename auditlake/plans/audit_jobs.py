@@ -188,7 +188,7 @@ def source_text_logs(spark, tables_dir):
     return topic_log.text_lines(_messages(spark, tables_dir))
 
 
-# ---- reference SQL (DuckDB, input tables registered as views) --------------------
+# ---- expected results as DuckDB SQL (input tables registered as views) ------------
 
 OFFSET_GAP_CHECK_SQL = """
 WITH o AS (SELECT topic, partition, "offset", count(*) AS n FROM audit_messages GROUP BY 1, 2, 3)

@@ -72,7 +72,7 @@ def keys_to_expire(spark, tables_dir):
     return cache_keys.keys_to_expire(_expiry(spark, tables_dir))
 
 
-# ---- reference SQL (DuckDB, input tables registered as views) --------------------
+# ---- expected results as DuckDB SQL (input tables registered as views) ------------
 
 _CALLS_CTE = r"""
 WITH s AS (SELECT file_name, line_no, value, string_split(value, '|') AS f FROM service_call_lines),
