@@ -9,9 +9,9 @@ source delivers it:
    and no arrival-time watermark can drop an old message that arrives late.
 2. ``start_page_totals`` reads the stored events as a file stream (each file
    once, tracked in its checkpoint) and keeps per-page totals in Spark's state
-   store with a complete-mode aggregation, restored from the checkpoint after
-   a restart. Each trigger writes the complete totals (seed page included) as
-   a snapshot and the top ten of the whole state.
+   store, restored from the checkpoint after a restart. Each trigger upserts
+   the pages whose totals changed into the complete totals table and appends
+   the top ten of the whole table (seed page included).
 """
 
 from __future__ import annotations
@@ -81,27 +81,46 @@ def start_page_landing(messages: DataFrame, out: str, checkpoint: str, available
     return _start(messages.writeStream.foreachBatch(body).option("checkpointLocation", checkpoint), available_now, trigger)
 
 
+TOTAL_BUCKETS = 64
+
+
 def start_page_totals(spark: SparkSession, out: str, checkpoint: str, top_n: int = 10, weights=DEFAULT_WEIGHTS,
-                      seed_page: str = SEED_PAGE, available_now: bool = False, trigger: str = "10 seconds") -> StreamingQuery:
-    """Keep per-page totals over the stored events; write ``out/totals`` and ``out/top`` snapshots per trigger."""
+                      seed_page: str = SEED_PAGE, available_now: bool = False, trigger: str = "10 seconds",
+                      buckets: int = TOTAL_BUCKETS) -> StreamingQuery:
+    """Keep per-page totals over the stored events in ``out/totals``; append each trigger's top ``top_n`` to ``out/top``.
+
+    The aggregation runs in update mode: each trigger hands over only the
+    pages whose totals changed, and those rows replace their old values in a
+    table bucketed by a hash of the page id (only touched buckets are
+    rewritten). The top ``top_n`` of the whole table, seed page included, is
+    then appended under ``top/batch_id=N``.
+    """
+    from auditlake.streaming.aggregates import replace_keys
+
     events = spark.readStream.schema(STORED_EVENTS).parquet(f"{out}/events")
     totals = events.groupBy("page_id").agg(F.sum(score_expr(weights)).alias("_score"))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        snapshot = add_seed(batch.select("page_id", F.col("_score").cast("double").alias("score")), seed_page)
-        snapshot = snapshot.withColumn("batch_id", F.lit(batch_id)).persist()
-        try:
-            (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(f"{out}/totals"))
-            top = top_pages(snapshot, top_n).withColumn("batch_id", F.lit(batch_id))
-            top.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out}/top")
-        finally:
-            snapshot.unpersist()
+        changed = batch.select(
+            "page_id",
+            F.col("_score").cast("double").alias("score"),
+            F.pmod(F.xxhash64("page_id"), F.lit(buckets)).cast("int").alias("bucket"),
+        )
+        replace_keys(changed, f"{out}/totals", ["page_id"], "bucket")
+        current = add_seed(read_totals(spark, out, seed_page=None), seed_page)
+        top = top_pages(current, top_n).withColumn("batch_id", F.lit(batch_id))
+        top.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out}/top")
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(emit).option("checkpointLocation", checkpoint)
+    writer = totals.writeStream.outputMode("update").foreachBatch(emit).option("checkpointLocation", checkpoint)
     return _start(writer, available_now, trigger)
 
 
+def read_totals(spark: SparkSession, out: str, seed_page: str | None = SEED_PAGE) -> DataFrame:
+    """The complete totals table ``page_id, score``, with the seed page added when it has no events."""
+    totals = spark.read.parquet(f"{out}/totals").select("page_id", "score")
+    return add_seed(totals, seed_page) if seed_page is not None else totals
+
+
 def run_page_popularity(spark: SparkSession, messages: DataFrame, out: str, checkpoint: str, **kwargs) -> None:
     """Process everything available once: land the events, then bring the totals up to date."""
     from auditlake.streaming.ingest import await_all

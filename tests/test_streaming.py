@@ -13,7 +13,7 @@ from auditlake.session import new_workspace
 from auditlake.sources import store
 from auditlake.sources.tables import read_table
 from auditlake.streaming.ingest import await_all, start_audit_ingest
-from auditlake.streaming.pages import latest_snapshot, run_page_popularity
+from auditlake.streaming.pages import latest_snapshot, read_totals, run_page_popularity
 from tests.helpers import spark_rows
 
 SCHEMA = "topic string, partition int, offset bigint, ingest_time timestamp_ntz, msg_key string, value string"
@@ -69,7 +69,7 @@ def test_page_popularity_stream_survives_restart(spark, odd_dir):
         stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landing)
         run_page_popularity(spark, stream, f"{ws}/out", f"{ws}/ck")
     want = popularity(page_events(msgs))
-    assert spark_rows(latest_snapshot(spark, f"{ws}/out/totals")) == spark_rows(want)
+    assert spark_rows(read_totals(spark, f"{ws}/out")) == spark_rows(want)
     assert spark_rows(latest_snapshot(spark, f"{ws}/out/top").select("rank", "page_id", "score")) == spark_rows(top_pages(want))
 
 
