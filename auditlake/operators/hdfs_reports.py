@@ -64,3 +64,16 @@ def principal_directory(records_with_ugi: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("records"))
         .select("principal", normalize_principal(F.col("principal")).alias("user_name"), "records")
     )
+
+
+def command_mix(records: DataFrame) -> DataFrame:
+    """Per event day and command: records, distinct users and the share of denied attempts."""
+    return (
+        records.groupBy(F.to_date("op_time").alias("day"), "cmd")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count_distinct("user_name").alias("users"),
+            F.count_if(F.col("allowed") == F.lit(False)).alias("denied"),
+        )
+        .withColumn("denied_share", F.col("denied") / F.col("records"))
+    )

@@ -92,3 +92,16 @@ def text_lines(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("topic").isin(*TOPIC_KINDS)).select(
         *MESSAGE_KEY, kind_of_topic(F.col("topic")).alias("kind"), F.coalesce("value", F.lit("")).alias("line")
     ).distinct()
+
+
+def producer_host_volume(messages: DataFrame) -> DataFrame:
+    """Distinct messages per topic, arrival day and producing host (a missing host as '').
+
+    Shows which hosts feed each audit topic and when one goes quiet.
+    """
+    return (
+        messages.select(*MESSAGE_KEY, F.to_date("ingest_time").alias("day"), F.coalesce("msg_key", F.lit("")).alias("host"))
+        .distinct()
+        .groupBy("topic", "day", "host")
+        .agg(F.count(F.lit(1)).alias("messages"))
+    )

@@ -92,6 +92,14 @@ def yarn_app_lifecycle(spark, tables_dir):
     return yarn_reports.app_lifecycle(_records(spark, tables_dir, "yarn", ["app_id", "op_time", "user_name", "operation"]))
 
 
+def hdfs_command_mix(spark, tables_dir):
+    return hdfs_reports.command_mix(_records(spark, tables_dir, "hdfs", ["op_time", "cmd", "user_name", "allowed"]))
+
+
+def producer_host_volume(spark, tables_dir):
+    return topic_log.producer_host_volume(_messages(spark, tables_dir))
+
+
 # ---- users across the three logs -------------------------------------------------
 
 def user_daily_activity(spark, tables_dir):
@@ -271,3 +279,16 @@ FROM d GROUP BY directory
 HDFS_DATA_CHANGES_SQL = _HDFS_CTE + """
 SELECT topic, partition, "offset", op_time, user_name, cmd, src, dst, allowed FROM hdfs WHERE cmd IN ('delete', 'rename')
 """
+
+HDFS_COMMAND_MIX_SQL = _HDFS_CTE + """
+SELECT CAST(op_time AS DATE) AS day, cmd, count(*) AS records, count(DISTINCT user_name) AS users,
+       count(*) FILTER (WHERE allowed = false) AS denied,
+       count(*) FILTER (WHERE allowed = false) / count(*) AS denied_share
+FROM hdfs GROUP BY 1, 2
+"""
+
+PRODUCER_HOST_VOLUME_SQL = """
+WITH m AS (SELECT DISTINCT topic, partition, "offset", CAST(ingest_time AS DATE) AS day, coalesce(msg_key, '') AS host
+           FROM audit_messages)
+SELECT topic, day, host, count(*) AS messages FROM m GROUP BY 1, 2, 3
+"""
