@@ -44,7 +44,7 @@ def write_report(report: DataFrame, path: str, fmt: str = "parquet") -> None:
     leaves every other day untouched.
     """
     (
-        report.repartition("report_day")
+        report.hint("rebalance", "report_day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("report_day")

@@ -110,7 +110,8 @@ def bulk_load(lines: DataFrame, out: str) -> None:
     parsed = parse_service_lines(lines).persist()
     try:
         calls = parsed.where(F.col("reason").isNull()).drop("raw_line", "reason")
-        calls.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "file_name").parquet(f"{out}/calls")
+        (calls.hint("rebalance", "day", "file_name").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "file_name").parquet(f"{out}/calls"))
         rejects = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "raw_line", "reason")
         rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(f"{out}/rejects")
     finally:

@@ -92,8 +92,16 @@ STORE_OPTIONS: dict = {}
 
 
 def _write(df: DataFrame, path: str, mode: str, fmt: str | None = None, options: dict | None = None) -> None:
+    """Write day partitions as a few right-sized files each.
+
+    ``rebalance`` on the day lets adaptive execution size the output
+    partitions by bytes (merging small ones, splitting a hot day), so a
+    write neither scatters one file per task into every day nor funnels a
+    whole day through one task.
+    """
     (
-        df.sortWithinPartitions("day", *[c for c in ("topic", "partition", "offset") if c in df.columns])
+        df.hint("rebalance", "day")
+        .sortWithinPartitions("day", *[c for c in ("topic", "partition", "offset") if c in df.columns])
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .options(**{**STORE_OPTIONS, **(options or {})})
