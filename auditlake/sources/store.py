@@ -196,7 +196,10 @@ def compact_day(spark: SparkSession, root: str, kind: str, day, files: int | Non
     The day's rows are first materialised in the checkpoint folder, then
     written back with a dynamic overwrite of that one partition: Spark stages
     the new files and swaps the partition folder, so the day is replaced by a
-    complete load and no other day is touched. Run it on closed days only.
+    complete load and no other day is touched. Run it on closed days only,
+    and only once file streams over the store (the streaming aggregates) have
+    processed that day and are restarted from fresh checkpoints: a file
+    stream treats rewritten files as new input.
     """
     schema = RECORD_SCHEMAS[kind]
     current = scan_day(spark, root, kind, day)
