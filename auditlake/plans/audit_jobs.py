@@ -292,3 +292,98 @@ WITH m AS (SELECT DISTINCT topic, partition, "offset", CAST(ingest_time AS DATE)
            FROM audit_messages)
 SELECT topic, day, host, count(*) AS messages FROM m GROUP BY 1, 2, 3
 """
+
+_WS = "' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
+
+# Hive records restated from the line layout: ugi/ip/cmd pieces, db and table
+# from db=/tbl= or the object attributes dbName:/tableName:.
+_HIVE_CTE = r"""
+WITH m AS (SELECT DISTINCT topic, partition, "offset", ingest_time, value FROM audit_messages WHERE topic = 'audit.hive'),
+l AS (SELECT *, rtrim(value, """ + _WS + r""") AS line FROM m WHERE value IS NOT NULL),
+k AS (
+  SELECT *, split_part(split_part(line, 'ugi=', 2), chr(9), 1) AS ugi,
+         split_part(split_part(regexp_extract(chr(9) || line, '\tcmd=([^\t]*)', 1), ' db=', 1), ' Table(', 1) AS cmd,
+         CASE WHEN regexp_full_match(substr(line, 1, 19), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN try_strptime(substr(line, 1, 19), '%Y-%m-%d %H:%M:%S') END AS op_time
+  FROM l
+),
+hive AS (
+  SELECT topic, partition, "offset", CAST(ingest_time AS DATE) AS day,
+         CASE WHEN contains(split_part(ugi, ' ', 1), '@') THEN
+              CASE WHEN contains(split_part(ugi, ' ', 1), '/') THEN split_part(split_part(ugi, ' ', 1), '/', 1)
+                   ELSE split_part(split_part(ugi, ' ', 1), '@', 1) END
+              ELSE split_part(ugi, ' ', 1) END AS user_name,
+         CAST(op_time AS TIMESTAMP) AS op_time, split_part(line, ' ', 3) AS log_level,
+         regexp_replace(regexp_extract(chr(9) || line, '\tip=([^\t]*)', 1), '^/', '') AS ip, cmd,
+         CASE WHEN contains(line, 'db=') THEN regexp_extract(line, 'db=([^ \t]*)', 1)
+              ELSE regexp_extract(line, 'dbName:([^,)]*)', 1) END AS db,
+         CASE WHEN contains(line, 'tbl=') THEN regexp_extract(line, 'tbl=([^ \t]*)', 1)
+              ELSE regexp_extract(line, 'tableName:([^,)]*)', 1) END AS table_name
+  FROM k WHERE op_time IS NOT NULL AND ugi <> '' AND cmd <> ''
+)
+"""
+
+HIVE_DAILY_COUNTS_SQL = _HIVE_CTE + """
+SELECT user_name, day AS report_day, log_level, ip, cmd, db, table_name, count(*) AS op_count FROM hive GROUP BY ALL
+"""
+
+HIVE_BACKFILL_SQL = _HIVE_CTE + """
+SELECT user_name, CAST(op_time AS DATE) AS report_day, log_level, ip, cmd, db, table_name, count(*) AS op_count
+FROM hive GROUP BY ALL
+"""
+
+HIVE_DDL_CHANGES_SQL = _HIVE_CTE + """
+, v AS (SELECT *, CASE WHEN starts_with(cmd, 'create_table') THEN 'create_table'
+                       WHEN starts_with(cmd, 'drop_table') THEN 'drop_table'
+                       WHEN starts_with(cmd, 'alter_table') THEN 'alter_table' END AS verb FROM hive)
+SELECT CAST(op_time AS DATE) AS day, db, table_name, verb, count(*) AS changes, count(DISTINCT user_name) AS users
+FROM v WHERE verb IS NOT NULL GROUP BY 1, 2, 3, 4
+"""
+
+HIVE_TABLE_ACCESS_RANKING_SQL = _HIVE_CTE + """
+, c AS (SELECT db, table_name, count(*) AS accesses, count(DISTINCT user_name) AS users
+        FROM hive WHERE db <> '' AND table_name <> '' GROUP BY 1, 2)
+SELECT db, table_name, accesses, users,
+       CAST(row_number() OVER (ORDER BY accesses DESC, db, table_name) AS INTEGER) AS rank FROM c
+"""
+
+# YARN records restated from the line layout: the body after the third '|~|',
+# value boundaries (spaces before RESULT=, CONTAINERID=) turned into tabs.
+_YARN_CTE = r"""
+WITH m AS (SELECT DISTINCT topic, partition, "offset", ingest_time, value FROM audit_messages WHERE topic = 'audit.yarn'),
+l AS (SELECT *, rtrim(value, """ + _WS + r""") AS line, rtrim(value, chr(9)) AS untabbed FROM m WHERE value IS NOT NULL),
+b AS (
+  SELECT *,
+         chr(9) || replace(regexp_replace(array_to_string(string_split(line, '|~|')[4:], '|~|'), ' +RESULT=', chr(9) || 'RESULT=', 'g'),
+                           'CONTAINERID=', chr(9) || 'CONTAINERID=') AS body,
+         CASE WHEN regexp_full_match(split_part(line, '|~|', 1), '[0-9]{2}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN try_strptime('20' || split_part(line, '|~|', 1), '%Y/%m/%d %H:%M:%S') END AS op_time,
+         length(untabbed) - length(replace(untabbed, chr(9), '')) + 1 AS fields
+  FROM l
+),
+k AS (
+  SELECT *,
+    CASE WHEN contains(body, chr(9) || 'USER=') THEN regexp_extract(body, '\tUSER=([^\t]*)', 1) ELSE regexp_extract(body, ' +USER=([^\t]*)', 1) END AS user_name,
+    CASE WHEN contains(body, chr(9) || 'OPERATION=') THEN regexp_extract(body, '\tOPERATION=([^\t]*)', 1) ELSE regexp_extract(body, ' +OPERATION=([^\t]*)', 1) END AS operation,
+    CASE WHEN contains(body, chr(9) || 'IP=') THEN regexp_extract(body, '\tIP=([^\t]*)', 1) ELSE regexp_extract(body, ' +IP=([^\t]*)', 1) END AS ip,
+    CASE WHEN contains(body, chr(9) || 'RESULT=') THEN regexp_extract(body, '\tRESULT=([^\t]*)', 1) ELSE regexp_extract(body, ' +RESULT=([^\t]*)', 1) END AS result,
+    CASE WHEN contains(body, chr(9) || 'APPID=') THEN regexp_extract(body, '\tAPPID=([^\t]*)', 1) ELSE regexp_extract(body, ' +APPID=([^\t]*)', 1) END AS app_id,
+    regexp_extract(body, '\tCONTAINERID=([^\t]*)', 1) AS container_id
+  FROM b
+),
+yarn AS (
+  SELECT topic, partition, "offset", CAST(ingest_time AS DATE) AS day, user_name, split_part(line, '|~|', 2) AS log_level,
+         CAST(op_time AS TIMESTAMP) AS op_time, operation, ip, result, app_id, container_id
+  FROM k WHERE fields NOT IN (6, 7) AND op_time IS NOT NULL AND user_name <> '' AND operation <> ''
+)
+"""
+
+YARN_DAILY_COUNTS_SQL = _YARN_CTE + """
+SELECT user_name, day AS report_day, log_level, ip, operation, app_id, result, count(*) AS op_count FROM yarn GROUP BY ALL
+"""
+
+YARN_FAILED_OPERATIONS_SQL = _YARN_CTE + """
+SELECT CAST(op_time AS DATE) AS day, user_name, app_id, operation, count(*) AS failures,
+       count(DISTINCT CASE WHEN container_id <> '' THEN container_id END) AS containers
+FROM yarn WHERE result = 'FAILURE' GROUP BY 1, 2, 3, 4
+"""
