@@ -95,3 +95,13 @@ def test_daily_run_summary(spark, built):
         day = store.scan_day(spark, root, kind, DAY)
         assert summary[kind][1] == day.count()
         assert summary[kind][0] == spark.read.parquet(f"{out}/{kind}").count()
+
+
+def test_outcome_report_matches_store(spark, built):
+    from auditlake.operators.ingest import outcome_counts, stored_outcomes
+
+    msgs, root = built
+    batch = outcome_counts(msgs, "hdfs").unionByName(outcome_counts(msgs, "hive")).unionByName(outcome_counts(msgs, "yarn"))
+    assert spark_rows(stored_outcomes(spark, root).select(*batch.columns)) == spark_rows(batch)
+    two = store.scan_days(spark, root, "hive", ["2026-02-16", "2026-02-17"])
+    assert {r.day.isoformat() for r in two.select("day").distinct().collect()} <= {"2026-02-16", "2026-02-17"}

@@ -3,7 +3,6 @@
 import os
 import uuid
 
-import pytest
 from pyspark.sql import functions as F
 
 from auditlake.operators.audit_parse import audit_records, audit_rejects
