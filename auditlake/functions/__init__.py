@@ -2,6 +2,7 @@
 
 from auditlake.functions.columns import (
     day_key,
+    hour_of,
     kv_value,
     normalize_principal,
     parse_ntz,
@@ -10,4 +11,4 @@ from auditlake.functions.columns import (
     seconds_between,
 )
 
-__all__ = ["day_key", "kv_value", "normalize_principal", "parse_ntz", "parse_yyyymmdd", "rtrim_ws", "seconds_between"]
+__all__ = ["day_key", "hour_of", "kv_value", "normalize_principal", "parse_ntz", "parse_yyyymmdd", "rtrim_ws", "seconds_between"]

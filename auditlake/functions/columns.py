@@ -82,3 +82,12 @@ def kv_value(tabbed: Column, key: str) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in seconds as a double, microseconds kept (time-zone free)."""
     return F.timestamp_diff("MICROSECOND", start, end) / F.lit(1_000_000.0)
+
+
+def hour_of(ts: Column) -> Column:
+    """A ``timestamp_ntz`` truncated to its hour, staying ``timestamp_ntz``.
+
+    ``date_trunc`` returns a zoned timestamp; building the hour from the
+    wall-clock fields keeps the type and involves no time zone.
+    """
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))

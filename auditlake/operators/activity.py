@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditlake.functions.columns import seconds_between
+from auditlake.functions.columns import hour_of, seconds_between
 from auditlake.operators.ranking import top_n_per_group
 
 KINDS = ("hdfs", "hive", "yarn")
@@ -39,7 +39,7 @@ def user_daily_activity(records: DataFrame, service_calls: DataFrame | None = No
 
 def hourly_activity(records: DataFrame) -> DataFrame:
     """Records and distinct users per kind and event hour."""
-    return records.groupBy("kind", F.date_trunc("hour", "op_time").alias("hour")).agg(
+    return records.groupBy("kind", hour_of(F.col("op_time")).alias("hour")).agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct("user_name").alias("users")
     )
 
