@@ -7,11 +7,14 @@ the ingest stores; no intermediate table is needed for a one-off report.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from auditlake.operators import activity, clusters, graph, hdfs_reports, hive_reports, reports, topic_log, yarn_reports
 from auditlake.operators.audit_parse import all_audit_records, audit_records, audit_rejects
 from auditlake.operators.service_calls import load_service_calls
+from auditlake.plans import service_jobs
 from auditlake.sources.tables import read_table
 
 DEFAULT_CONSUMER = "audit-ingest"
@@ -387,3 +390,89 @@ SELECT CAST(op_time AS DATE) AS day, user_name, app_id, operation, count(*) AS f
        count(DISTINCT CASE WHEN container_id <> '' THEN container_id END) AS containers
 FROM yarn WHERE result = 'FAILURE' GROUP BY 1, 2, 3, 4
 """
+
+
+def _scoped(cte: str, prefix: str, names=("m", "l", "b", "k", "s", "p")) -> str:
+    """A ``WITH`` list's body with its helper names prefixed, so several can share one statement."""
+    body = cte.strip()[len("WITH "):]
+    for n in names:
+        body = re.sub(rf"(^|\n){n} AS \(", rf"\1{prefix}_{n} AS (", body)
+        body = re.sub(rf"FROM {n}\b", f"FROM {prefix}_{n}", body)
+    return body
+
+
+# Records of all three kinds in one relation, each restated independently above.
+_ALL_CTE = (
+    "WITH "
+    + ",\n".join(_scoped(c, p) for c, p in ((_HDFS_CTE, "h"), (_HIVE_CTE, "v"), (_YARN_CTE, "y")))
+    + """,
+recs AS (
+  SELECT 'hdfs' AS kind, topic, partition, "offset", day, user_name, op_time, ip FROM hdfs
+  UNION ALL SELECT 'hive', topic, partition, "offset", day, user_name, op_time, ip FROM hive
+  UNION ALL SELECT 'yarn', topic, partition, "offset", day, user_name, op_time, ip FROM yarn
+)
+"""
+)
+
+HOURLY_ACTIVITY_COUNTS_SQL = _ALL_CTE + """
+SELECT kind, date_trunc('hour', op_time) AS hour, count(*) AS records, count(DISTINCT user_name) AS users FROM recs GROUP BY 1, 2
+"""
+
+USER_DAILY_ACTIVITY_SQL = (
+    _ALL_CTE.rstrip()
+    + ",\n"
+    + _scoped(service_jobs._CALLS_CTE, "c")
+    + """
+, u AS (SELECT user_name, CAST(op_time AS DATE) AS day, kind FROM recs
+        UNION ALL SELECT user_name, day, 'service' FROM calls)
+SELECT user_name, day, count(*) FILTER (WHERE kind = 'hdfs') AS hdfs_records,
+       count(*) FILTER (WHERE kind = 'hive') AS hive_records, count(*) FILTER (WHERE kind = 'yarn') AS yarn_records,
+       count(*) FILTER (WHERE kind = 'service') AS service_calls
+FROM u GROUP BY 1, 2
+"""
+)
+
+TOP_USERS_PER_DAY_SQL = _ALL_CTE + """
+, c AS (SELECT CAST(op_time AS DATE) AS day, user_name, count(*) AS records FROM recs GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY records DESC, user_name) AS rk FROM c)
+SELECT day, CAST(rk AS INTEGER) AS rank, user_name, records FROM r WHERE rk <= 10
+"""
+
+USER_FIRST_SEEN_SQL = _ALL_CTE + """
+SELECT user_name, min(op_time) AS first_time, arg_min(kind, (op_time, kind)) AS first_kind,
+       count(DISTINCT kind) AS kinds, count(*) AS records
+FROM recs GROUP BY user_name
+"""
+
+USER_IP_FANOUT_SQL = _ALL_CTE + """
+, c AS (SELECT user_name, ip, count(*) AS n FROM recs WHERE ip <> '' GROUP BY 1, 2)
+SELECT user_name, count(*) AS addresses, CAST(sum(n) AS BIGINT) AS records, arg_min(ip, (-n, ip)) AS top_address
+FROM c GROUP BY user_name
+"""
+
+HEAVY_HITTER_USERS_APPROX_SQL = _ALL_CTE + """
+, c AS (SELECT user_name, count(*) AS records FROM recs GROUP BY user_name)
+SELECT user_name, records FROM c WHERE records >= 0.01 * (SELECT count(*) FROM recs)
+"""
+
+STREAM_LATE_RECORDS_SQL = _ALL_CTE + """
+SELECT topic, CAST(op_time AS DATE) AS event_day, day AS ingest_day, count(*) AS records
+FROM recs WHERE CAST(op_time AS DATE) < day GROUP BY 1, 2, 3
+"""
+
+USER_SESSIONS_SQL = _ALL_CTE + """
+, o AS (SELECT *, CASE WHEN lag(op_time) OVER w IS NULL OR op_time - lag(op_time) OVER w > INTERVAL 30 MINUTE
+                       THEN 1 ELSE 0 END AS new_session
+        FROM recs WINDOW w AS (PARTITION BY user_name ORDER BY op_time)),
+s AS (SELECT *, sum(new_session) OVER (PARTITION BY user_name ORDER BY op_time ROWS UNBOUNDED PRECEDING) AS sid FROM o)
+SELECT user_name, min(op_time) AS session_start, max(op_time) AS session_end, count(*) AS records,
+       count(DISTINCT kind) AS kinds
+FROM s GROUP BY user_name, sid
+"""
+
+USER_ACTIVITY_SEQUENCE_SQL = _ALL_CTE + """
+SELECT topic, partition, "offset", user_name, op_time,
+       row_number() OVER w AS seq,
+       epoch_us(op_time) / 1e6 - epoch_us(lag(op_time) OVER w) / 1e6 AS gap_seconds
+FROM recs WINDOW w AS (PARTITION BY user_name ORDER BY op_time, topic, partition, "offset")
+"""
