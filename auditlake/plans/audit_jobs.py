@@ -255,7 +255,7 @@ hdfs AS (
          regexp_extract(body, '(^|\t)src=([^\t]*)', 2) AS src,
          regexp_extract(body, '(^|\t)dst=([^\t]*)', 2) AS dst,
          regexp_extract(body, '(^|\t)perm=([^\t]*)', 2) AS perm,
-         regexp_extract(body, '(^|\t)proto=([^\t]*)', 2) AS proto
+         regexp_extract(body, '(^|\t)proto=([^\t]*)', 2) AS proto, ugi, ingest_time
   FROM k WHERE op_time IS NOT NULL AND ugi <> '' AND cmd <> ''
 )
 """
@@ -321,7 +321,7 @@ hive AS (
          CASE WHEN contains(line, 'db=') THEN regexp_extract(line, 'db=([^ \t]*)', 1)
               ELSE regexp_extract(line, 'dbName:([^,)]*)', 1) END AS db,
          CASE WHEN contains(line, 'tbl=') THEN regexp_extract(line, 'tbl=([^ \t]*)', 1)
-              ELSE regexp_extract(line, 'tableName:([^,)]*)', 1) END AS table_name
+              ELSE regexp_extract(line, 'tableName:([^,)]*)', 1) END AS table_name, ugi, ingest_time
   FROM k WHERE op_time IS NOT NULL AND ugi <> '' AND cmd <> ''
 )
 """
@@ -376,7 +376,7 @@ k AS (
 ),
 yarn AS (
   SELECT topic, partition, "offset", CAST(ingest_time AS DATE) AS day, user_name, split_part(line, '|~|', 2) AS log_level,
-         CAST(op_time AS TIMESTAMP) AS op_time, operation, ip, result, app_id, container_id
+         CAST(op_time AS TIMESTAMP) AS op_time, operation, ip, result, app_id, container_id, ingest_time
   FROM k WHERE fields NOT IN (6, 7) AND op_time IS NOT NULL AND user_name <> '' AND operation <> ''
 )
 """
@@ -407,9 +407,9 @@ _ALL_CTE = (
     + ",\n".join(_scoped(c, p) for c, p in ((_HDFS_CTE, "h"), (_HIVE_CTE, "v"), (_YARN_CTE, "y")))
     + """,
 recs AS (
-  SELECT 'hdfs' AS kind, topic, partition, "offset", day, user_name, op_time, ip FROM hdfs
-  UNION ALL SELECT 'hive', topic, partition, "offset", day, user_name, op_time, ip FROM hive
-  UNION ALL SELECT 'yarn', topic, partition, "offset", day, user_name, op_time, ip FROM yarn
+  SELECT 'hdfs' AS kind, topic, partition, "offset", day, user_name, op_time, ip, ingest_time FROM hdfs
+  UNION ALL SELECT 'hive', topic, partition, "offset", day, user_name, op_time, ip, ingest_time FROM hive
+  UNION ALL SELECT 'yarn', topic, partition, "offset", day, user_name, op_time, ip, ingest_time FROM yarn
 )
 """
 )
@@ -476,3 +476,32 @@ SELECT topic, partition, "offset", user_name, op_time,
        epoch_us(op_time) / 1e6 - epoch_us(lag(op_time) OVER w) / 1e6 AS gap_seconds
 FROM recs WINDOW w AS (PARTITION BY user_name ORDER BY op_time, topic, partition, "offset")
 """
+
+_USER_OF = """CASE WHEN contains({p}, '@') THEN CASE WHEN contains({p}, '/') THEN split_part({p}, '/', 1)
+                   ELSE split_part({p}, '@', 1) END ELSE {p} END"""
+
+NORMALIZE_PRINCIPALS_SQL = _ALL_CTE + """
+, p AS (SELECT split_part(ugi, ' ', 1) AS principal FROM hdfs UNION ALL SELECT split_part(ugi, ' ', 1) FROM hive)
+SELECT principal, """ + _USER_OF.format(p="principal") + """ AS user_name, count(*) AS records FROM p GROUP BY principal
+"""
+
+PROXY_ACCESS_REPORT_SQL = _HDFS_CTE + """
+, x AS (SELECT *, split_part(split_part(ugi, ' via ', 2), ' ', 1) AS proxy FROM hdfs WHERE contains(ugi, ' via '))
+SELECT CAST(op_time AS DATE) AS day, user_name, """ + _USER_OF.format(p="proxy") + """ AS proxy_user, count(*) AS records
+FROM x GROUP BY 1, 2, 3
+"""
+
+INGEST_LAG_STATS_SQL = _ALL_CTE + """
+, g AS (SELECT *, (epoch_us(ingest_time) - epoch_us(op_time)) / 1e6 AS lag FROM recs)
+SELECT topic, CAST(ingest_time AS DATE) AS day, count(*) AS records, count(*) FILTER (WHERE lag > 3600) AS late_records,
+       max(lag) AS max_lag_seconds
+FROM g GROUP BY 1, 2
+"""
+
+YARN_APP_LIFECYCLE_SQL = _YARN_CTE + """
+SELECT app_id, arg_min(user_name, (op_time, user_name)) AS user_name, min(op_time) AS first_time,
+       max(op_time) AS last_time, count(*) AS records,
+       arg_max(substr(operation, 24), (op_time, substr(operation, 24)))
+         FILTER (WHERE starts_with(operation, 'Application Finished - ')) AS finish_status
+FROM yarn WHERE app_id <> '' GROUP BY app_id
+"""
