@@ -505,3 +505,21 @@ SELECT app_id, arg_min(user_name, (op_time, user_name)) AS user_name, min(op_tim
          FILTER (WHERE starts_with(operation, 'Application Finished - ')) AS finish_status
 FROM yarn WHERE app_id <> '' GROUP BY app_id
 """
+
+INGEST_REJECTS_SQL = _ALL_CTE + """
+, rj AS (
+  SELECT topic, partition, "offset", 'hdfs' AS kind, value AS raw_line,
+         CASE WHEN op_time IS NULL THEN 'bad_time' ELSE 'missing_field' END AS reason
+  FROM h_k WHERE op_time IS NULL OR ugi = '' OR cmd = ''
+  UNION ALL
+  SELECT topic, partition, "offset", 'hive', value, CASE WHEN op_time IS NULL THEN 'bad_time' ELSE 'missing_field' END
+  FROM v_k WHERE op_time IS NULL OR ugi = '' OR cmd = ''
+  UNION ALL
+  SELECT topic, partition, "offset", 'yarn', value, CASE WHEN op_time IS NULL THEN 'bad_time' ELSE 'missing_field' END
+  FROM y_k WHERE fields NOT IN (6, 7) AND (op_time IS NULL OR user_name = '' OR operation = '')
+  UNION ALL
+  SELECT topic, partition, "offset", replace(topic, 'audit.', ''), '', 'bad_time'
+  FROM (SELECT * FROM h_m UNION ALL SELECT * FROM v_m UNION ALL SELECT * FROM y_m) WHERE value IS NULL
+)
+SELECT * FROM rj
+"""
