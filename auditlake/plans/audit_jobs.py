@@ -321,7 +321,8 @@ hive AS (
          CASE WHEN contains(line, 'db=') THEN regexp_extract(line, 'db=([^ \t]*)', 1)
               ELSE regexp_extract(line, 'dbName:([^,)]*)', 1) END AS db,
          CASE WHEN contains(line, 'tbl=') THEN regexp_extract(line, 'tbl=([^ \t]*)', 1)
-              ELSE regexp_extract(line, 'tableName:([^,)]*)', 1) END AS table_name, ugi, ingest_time
+              ELSE regexp_extract(line, 'tableName:([^,)]*)', 1) END AS table_name, ugi, ingest_time,
+         regexp_extract(line, 'pat=([^ \t]*)', 1) AS pattern
   FROM k WHERE op_time IS NOT NULL AND ugi <> '' AND cmd <> ''
 )
 """
@@ -371,12 +372,16 @@ k AS (
     CASE WHEN contains(body, chr(9) || 'IP=') THEN regexp_extract(body, '\tIP=([^\t]*)', 1) ELSE regexp_extract(body, ' +IP=([^\t]*)', 1) END AS ip,
     CASE WHEN contains(body, chr(9) || 'RESULT=') THEN regexp_extract(body, '\tRESULT=([^\t]*)', 1) ELSE regexp_extract(body, ' +RESULT=([^\t]*)', 1) END AS result,
     CASE WHEN contains(body, chr(9) || 'APPID=') THEN regexp_extract(body, '\tAPPID=([^\t]*)', 1) ELSE regexp_extract(body, ' +APPID=([^\t]*)', 1) END AS app_id,
-    regexp_extract(body, '\tCONTAINERID=([^\t]*)', 1) AS container_id
+    regexp_extract(body, '\tCONTAINERID=([^\t]*)', 1) AS container_id,
+    CASE WHEN contains(body, chr(9) || 'TARGET=') THEN regexp_extract(body, '\tTARGET=([^\t]*)', 1) ELSE regexp_extract(body, ' +TARGET=([^\t]*)', 1) END AS target,
+    CASE WHEN contains(body, chr(9) || 'DESCRIPTION=') THEN regexp_extract(body, '\tDESCRIPTION=([^\t]*)', 1) ELSE regexp_extract(body, ' +DESCRIPTION=([^\t]*)', 1) END AS description,
+    CASE WHEN contains(body, chr(9) || 'PERMISSIONS=') THEN regexp_extract(body, '\tPERMISSIONS=([^\t]*)', 1) ELSE regexp_extract(body, ' +PERMISSIONS=([^\t]*)', 1) END AS permissions
   FROM b
 ),
 yarn AS (
   SELECT topic, partition, "offset", CAST(ingest_time AS DATE) AS day, user_name, split_part(line, '|~|', 2) AS log_level,
-         CAST(op_time AS TIMESTAMP) AS op_time, operation, ip, result, app_id, container_id, ingest_time
+         CAST(op_time AS TIMESTAMP) AS op_time, operation, ip, result, app_id, container_id, ingest_time,
+         target, description, permissions
   FROM k WHERE fields NOT IN (6, 7) AND op_time IS NOT NULL AND user_name <> '' AND operation <> ''
 )
 """
@@ -523,3 +528,33 @@ INGEST_REJECTS_SQL = _ALL_CTE + """
 )
 SELECT * FROM rj
 """
+
+# Stored records of each kind, as the ingest writes them.
+INGEST_HDFS_AUDIT_SQL = _HDFS_CTE + """
+SELECT topic, partition, "offset", day, user_name, op_time, allowed, cmd, ip, src, dst, perm, proto FROM hdfs
+"""
+
+INGEST_HIVE_AUDIT_SQL = _HIVE_CTE + """
+SELECT topic, partition, "offset", day, user_name, op_time, log_level, ip, cmd, db, pattern, table_name FROM hive
+"""
+
+INGEST_YARN_AUDIT_SQL = _YARN_CTE + """
+SELECT topic, partition, "offset", day, user_name, log_level, op_time, operation, ip, target, result, description,
+       permissions, app_id, container_id FROM yarn
+"""
+
+SCAN_DAY_SQL = _HDFS_CTE + """
+SELECT topic, partition, "offset", day, user_name, op_time, allowed, cmd, ip, src, dst, perm, proto
+FROM hdfs WHERE day = DATE '2026-02-16'
+"""
+
+YARN_EVENT_DAY_MERGE_SQL = _YARN_CTE + """
+SELECT user_name, CAST(op_time AS DATE) AS report_day, log_level, ip, operation, app_id, result, count(*) AS op_count
+FROM yarn GROUP BY ALL
+"""
+
+STREAM_USER_DAILY_UPSERT_SQL = _ALL_CTE + """
+SELECT user_name, CAST(op_time AS DATE) AS day, count(*) FILTER (WHERE kind = 'hdfs') AS hdfs_records,
+       count(*) FILTER (WHERE kind = 'hive') AS hive_records, count(*) FILTER (WHERE kind = 'yarn') AS yarn_records
+FROM recs GROUP BY 1, 2
+"""
