@@ -558,3 +558,37 @@ SELECT user_name, CAST(op_time AS DATE) AS day, count(*) FILTER (WHERE kind = 'h
        count(*) FILTER (WHERE kind = 'hive') AS hive_records, count(*) FILTER (WHERE kind = 'yarn') AS yarn_records
 FROM recs GROUP BY 1, 2
 """
+
+ALIAS_UNION_SQL = _ALL_CTE + """
+SELECT 'hdfs' AS kind, topic, partition, "offset", day, user_name, op_time, ip, NULL::VARCHAR AS log_level, allowed, cmd,
+       src, dst, perm, proto, NULL::VARCHAR AS db, NULL::VARCHAR AS pattern, NULL::VARCHAR AS table_name,
+       NULL::VARCHAR AS operation, NULL::VARCHAR AS target, NULL::VARCHAR AS result, NULL::VARCHAR AS description,
+       NULL::VARCHAR AS permissions, NULL::VARCHAR AS app_id, NULL::VARCHAR AS container_id FROM hdfs
+UNION ALL
+SELECT 'hive', topic, partition, "offset", day, user_name, op_time, ip, log_level, NULL, cmd, NULL, NULL, NULL, NULL,
+       db, pattern, table_name, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM hive
+UNION ALL
+SELECT 'yarn', topic, partition, "offset", day, user_name, op_time, ip, log_level, NULL, NULL, NULL, NULL, NULL, NULL,
+       NULL, NULL, NULL, operation, target, result, description, permissions, app_id, container_id FROM yarn
+"""
+
+# Stored records of one day per topic (compaction and re-ingest leave them unchanged).
+_DAY_RECORDS = _ALL_CTE + """
+, d AS (SELECT topic, count(*) AS n FROM recs WHERE day = DATE '2026-02-16' GROUP BY topic)
+"""
+
+COMPACT_CLOSED_DAY_SQL = _DAY_RECORDS + """
+SELECT topic, DATE '2026-02-16' AS day, n AS records_before, n AS records_after FROM d
+"""
+
+REINGEST_DAY_SQL = _DAY_RECORDS + """
+SELECT topic, DATE '2026-02-16' AS day, n AS records FROM d
+"""
+
+DAILY_REPORT_RUN_SQL = _ALL_CTE + """
+, hr AS (SELECT count(*) AS n FROM hive WHERE day = DATE '2026-02-16' GROUP BY user_name, log_level, ip, cmd, db, table_name),
+yr AS (SELECT count(*) AS n FROM yarn WHERE day = DATE '2026-02-16' GROUP BY user_name, log_level, ip, operation, app_id, result)
+SELECT 'hive' AS report, DATE '2026-02-16' AS report_day, count(*) AS groups, CAST(coalesce(sum(n), 0) AS BIGINT) AS records FROM hr
+UNION ALL
+SELECT 'yarn', DATE '2026-02-16', count(*), CAST(coalesce(sum(n), 0) AS BIGINT) FROM yr
+"""
