@@ -511,22 +511,36 @@ SELECT app_id, arg_min(user_name, (op_time, user_name)) AS user_name, min(op_tim
 FROM yarn WHERE app_id <> '' GROUP BY app_id
 """
 
-INGEST_REJECTS_SQL = _ALL_CTE + """
+_REJECTS_CTE = _ALL_CTE + """
 , rj AS (
   SELECT topic, partition, "offset", 'hdfs' AS kind, value AS raw_line,
-         CASE WHEN op_time IS NULL THEN 'bad_time' ELSE 'missing_field' END AS reason
+         CASE WHEN op_time IS NULL THEN 'bad_time' ELSE 'missing_field' END AS reason, CAST(ingest_time AS DATE) AS day
   FROM h_k WHERE op_time IS NULL OR ugi = '' OR cmd = ''
   UNION ALL
-  SELECT topic, partition, "offset", 'hive', value, CASE WHEN op_time IS NULL THEN 'bad_time' ELSE 'missing_field' END
+  SELECT topic, partition, "offset", 'hive', value, CASE WHEN op_time IS NULL THEN 'bad_time' ELSE 'missing_field' END,
+         CAST(ingest_time AS DATE)
   FROM v_k WHERE op_time IS NULL OR ugi = '' OR cmd = ''
   UNION ALL
-  SELECT topic, partition, "offset", 'yarn', value, CASE WHEN op_time IS NULL THEN 'bad_time' ELSE 'missing_field' END
+  SELECT topic, partition, "offset", 'yarn', value, CASE WHEN op_time IS NULL THEN 'bad_time' ELSE 'missing_field' END,
+         CAST(ingest_time AS DATE)
   FROM y_k WHERE fields NOT IN (6, 7) AND (op_time IS NULL OR user_name = '' OR operation = '')
   UNION ALL
-  SELECT topic, partition, "offset", replace(topic, 'audit.', ''), '', 'bad_time'
+  SELECT topic, partition, "offset", replace(topic, 'audit.', ''), '', 'bad_time', CAST(ingest_time AS DATE)
   FROM (SELECT * FROM h_m UNION ALL SELECT * FROM v_m UNION ALL SELECT * FROM y_m) WHERE value IS NULL
 )
-SELECT * FROM rj
+"""
+
+INGEST_REJECTS_SQL = _REJECTS_CTE + """
+SELECT topic, partition, "offset", kind, raw_line, reason FROM rj
+"""
+
+AUDIT_STREAM_INGEST_SQL = _REJECTS_CTE + """
+, o AS (
+  SELECT topic, day, 'stored' AS outcome FROM recs
+  UNION ALL SELECT topic, day, 'rejected' FROM rj
+  UNION ALL SELECT topic, CAST(ingest_time AS DATE), 'skipped' FROM y_k WHERE fields IN (6, 7)
+)
+SELECT topic, day, outcome, count(*) AS messages FROM o GROUP BY 1, 2, 3
 """
 
 # Stored records of each kind, as the ingest writes them.
