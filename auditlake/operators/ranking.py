@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from auditlake.session import cut_lineage
+
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rank", materialize: bool = True) -> DataFrame:
     """Add ``name`` = 1, 2, ... following ``order``, which must be a total order.
@@ -26,7 +28,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank", ma
         .withColumn("_rid", F.monotonically_increasing_id())
     )
     if materialize:
-        ordered = ordered.checkpoint(eager=True)
+        ordered = cut_lineage(ordered)
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
     # One row per partition: bounded by the shuffle partition count, not the data.
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
