@@ -136,15 +136,16 @@ def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     described = cut_lineage(rows.mapInArrow(_described(window), f"id {kind}, n_words long, sha string, names array<long>"))
     long_ones = described.where("names is not null and id is not null")
     firsts = long_ones.groupBy("sha").agg(F.min("id").alias("first_id"), F.any_value("names").alias("names"))
-    names = firsts.select("sha", F.col("first_id").alias("id"), F.explode("names").alias("name"))
+    # Many rows: the digest goes along as a short hash, which only has to tell texts with the same identifier apart.
+    names = firsts.select(F.xxhash64("sha").alias("k"), F.col("first_id").alias("id"), F.explode("names").alias("name"))
     shared = names.groupBy("name").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi").select("name")
-    wanted = names.join(shared, "name").groupBy("id", "sha").agg(F.collect_list("name").alias("names"))
-    # The digest picks the right text where an identifier repeats.
-    partly = cut_lineage(rows.join(wanted, "id").dropDuplicates(["id", "sha", "text"]).where(_same_words()))
-    windows = partly.mapInArrow(_window_rows(window), f"id {kind}, sha string, h1 long, h2 long, at int").select("id", F.xxhash64("sha").alias("k"), "h1", "h2", "at")
+    wanted = names.join(shared, "name").groupBy("id", "k").agg(F.collect_list("name").alias("names"))
+    partly = rows.join(wanted, "id").withColumn("sha", _words_digest()).where(F.xxhash64("sha") == F.col("k"))
+    partly = cut_lineage(partly.dropDuplicates(["id", "sha"]))
+    windows = partly.mapInArrow(_window_rows(window), f"id {kind}, sha string, h1 long, h2 long, at int").withColumn("k", F.xxhash64("sha")).drop("sha")
     first_in = windows.groupBy("h1", "h2").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi").select("h1", "h2", "lo")
     starts = windows.join(first_in, ["h1", "h2"]).where("id > lo").groupBy("id", "k").agg(F.collect_set("at").alias("starts"))
-    cut = partly.withColumn("k", F.xxhash64("sha")).join(starts, ["id", "k"]).select("id", "sha", "text", "starts")
+    cut = partly.join(starts, ["id", "k"]).select("id", "sha", "text", "starts")
     cut = cut.mapInArrow(_cut(window), f"id {kind}, sha string, n_removed long, kept_text string")
     copies = long_ones.groupBy("sha").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1").select("sha", "first_id")
     out = described.select("id", "n_words", "sha").join(copies, "sha", "left").join(cut, ["id", "sha"], "left")
@@ -155,7 +156,7 @@ def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     )
 
 
-def _same_words():
-    """Whether ``text`` has the words that ``sha`` is the digest of."""
+def _words_digest():
+    """Digest of the words of ``text`` joined by single spaces."""
     words = F.regexp_replace(F.col("text").cast("string"), r"[\x20\x09-\x0D]+", " ")
-    return F.sha2(F.regexp_replace(words, "^ | $", ""), 256) == F.col("sha")
+    return F.sha2(F.regexp_replace(words, "^ | $", ""), 256)
