@@ -86,7 +86,7 @@ def _described(window: int):
 
 
 def _window_rows(window: int):
-    """Hashes and places of the windows with a shared name."""
+    """Hashes (96 bits) and places of the windows with a shared name."""
 
     def run(batches):
         for batch in batches:
@@ -94,10 +94,11 @@ def _window_rows(window: int):
                 values = _word_values(text.as_py().split())
                 shared = batch.column("names")[i].values.to_numpy().view(np.uint64)
                 at = np.flatnonzero(np.isin(window_names(values, window), shared))
-                rows = [rolling_hashes(v, window)[at].view(np.int64) for v in (values, _mixed(values))]
+                h1 = rolling_hashes(values, window)[at].view(np.int64)
+                h2 = (rolling_hashes(_mixed(values), window)[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 same = pa.array(np.full(len(at), i))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(same), batch.column("sha").take(same), pa.array(rows[0]), pa.array(rows[1]), pa.array(at.astype(np.int32))],
+                    [batch.column("id").take(same), batch.column("sha").take(same), pa.array(h1), pa.array(h2), pa.array(at.astype(np.int32))],
                     names=["id", "sha", "h1", "h2", "at"],
                 )
 
@@ -140,13 +141,12 @@ def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     names = firsts.select(F.xxhash64("sha").alias("k"), F.col("first_id").alias("id"), F.explode("names").alias("name"))
     shared = names.groupBy("name").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi").select("name")
     wanted = names.join(shared, "name").groupBy("id", "k").agg(F.collect_list("name").alias("names"))
-    partly = rows.join(wanted, "id").withColumn("sha", _words_digest()).where(F.xxhash64("sha") == F.col("k"))
-    partly = cut_lineage(partly.dropDuplicates(["id", "sha"]))
-    windows = partly.mapInArrow(_window_rows(window), f"id {kind}, sha string, h1 long, h2 long, at int").withColumn("k", F.xxhash64("sha")).drop("sha")
+    partly = cut_lineage(rows.join(wanted, "id").withColumn("sha", _words_digest()).where(F.xxhash64("sha") == F.col("k")))
+    windows = partly.mapInArrow(_window_rows(window), f"id {kind}, sha string, h1 long, h2 int, at int").withColumn("k", F.xxhash64("sha")).drop("sha")
     first_in = windows.groupBy("h1", "h2").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi").select("h1", "h2", "lo")
     starts = windows.join(first_in, ["h1", "h2"]).where("id > lo").groupBy("id", "k").agg(F.collect_set("at").alias("starts"))
     cut = partly.join(starts, ["id", "k"]).select("id", "sha", "text", "starts")
-    cut = cut.mapInArrow(_cut(window), f"id {kind}, sha string, n_removed long, kept_text string")
+    cut = cut.mapInArrow(_cut(window), f"id {kind}, sha string, n_removed long, kept_text string").dropDuplicates(["id", "sha"])
     copies = long_ones.groupBy("sha").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1").select("sha", "first_id")
     out = described.select("id", "n_words", "sha").join(copies, "sha", "left").join(cut, ["id", "sha"], "left")
     copy = F.coalesce(F.col("id") > F.col("first_id"), F.lit(False))
