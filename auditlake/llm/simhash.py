@@ -89,14 +89,15 @@ def near_fingerprints(prints: DataFrame, fp: str = "fingerprint") -> DataFrame:
     shared = cells.groupBy("cell").agg(F.min("fp").alias("lo"), F.max("fp").alias("hi")).where("lo != hi").select("cell")
     # In its own cell a fingerprint stands for itself; a step up or down in a segment sets or clears one bit of it.
     bits = f"if(step = 0, array(0L), transform(sequence(0, {size - 1}), i -> shiftleft(1L, {size} * segment + i)))"
+    # Estimates of table sizes leave out what an explode multiplies; a merge join never broadcasts such a side.
     middles = (
-        cells.join(shared, "cell")
+        cells.hint("merge").join(shared, "cell")
         .select("fp", "step", F.explode(F.expr(bits)).alias("bit"))
         .where("step = 0 or ((fp & bit) = 0) = (step = 1)")
         .select("fp", F.expr("fp ^ bit").alias("middle"))
     )
     first = middles.groupBy("middle").agg(F.min("fp").alias("a"), F.max("fp").alias("hi")).where("a != hi").select("middle", "a")
-    return middles.join(first, "middle").where("fp != a").select("a", F.col("fp").alias("b")).distinct()
+    return middles.hint("merge").join(first, "middle").where("fp != a").select("a", F.col("fp").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 3) -> DataFrame:
