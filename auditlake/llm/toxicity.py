@@ -21,14 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROWS = 20_000
+MAX_ROWS = 10_000
 MAX_VOTERS = 400
 STEMS = (4, 5, 6, 7)
+VOICES = 2
 WORDS = re.compile(r"[^\W\d_]+")
-# Common English insults, in alphabetical order.
+# Common English insults that are rarely anything else, in alphabetical order.
 LEXICON = (
-    "asshole bastard bitch clown coward creep cretin crap disgusting dumb fool freak fuck fucking garbage hate idiot idiots imbecile jerk liar loser losers "
-    "moron morons pathetic pig retard scum shit shut stupid trash ugly useless vermin vile worthless"
+    "asshole bastard bitch cretin dumbass fuck fucking idiot idiots imbecile loser losers moron morons pathetic retard scum scumbag shithead stupid worthless"
 ).split()
 PRIOR, FIRES, MISFIRES = 0.05, 0.3, 0.003
 
@@ -57,16 +57,22 @@ def distinct_words(text: str) -> set[str]:
     return set(WORDS.findall(text.lower()))
 
 
-def telling_stems(texts: list[set[str]], toxic: np.ndarray) -> list[str]:
-    """Words and word beginnings that toxic texts have far more often than chance explains, shortest first.
+def _stems(text: str) -> set[str]:
+    words = text.split(" ")
+    return {*words, *(w[:n] + "*" for w in words for n in STEMS if len(w) >= n)}
 
-    The chance of a split as uneven as a stem's is bounded by its relative entropy
-    against the share of toxic texts, and must stay below 1 % over all stems tried.
+
+def telling_stems(texts: list[str], toxic: np.ndarray) -> list[str]:
+    """Words and word beginnings that toxic texts have far more often than chance explains, most frequent first.
+
+    ``texts`` are distinct words joined by spaces. The chance of a split as uneven as a stem's is bounded by
+    its relative entropy against the share of toxic texts, and must stay below 1 % over all stems tried.
     """
     base = min(max(toxic.mean(), 1e-6), 0.5) if len(toxic) else 0.5
-    seen = Counter(s for words, t in zip(texts, toxic) if t for s in words | {f"{w[:n]}*" for w in words for n in STEMS if len(w) >= n})
-    tried = {s for s, k in seen.items() if k >= 3}
-    clean = Counter(s for words, t in zip(texts, toxic) if not t for s in (words | {f"{w[:n]}*" for w in words for n in STEMS if len(w) >= n}) & tried)
+    seen = Counter(s for text, t in zip(texts, toxic) if t for s in _stems(text))
+    seen = {s: k for s, k in seen.items() if k >= 3}
+    clean = Counter(s for text, t in zip(texts, toxic) if not t for s in _stems(text) & seen.keys())
+    tried = seen.keys()
     found = []
     for stem in tried:
         n, share = seen[stem] + clean[stem], seen[stem] / (seen[stem] + clean[stem])
@@ -75,11 +81,17 @@ def telling_stems(texts: list[set[str]], toxic: np.ndarray) -> list[str]:
         entropy = share * math.log(share / base) + (0 if share == 1 else (1 - share) * math.log((1 - share) / (1 - base)))
         if n * entropy > math.log(100 * len(tried)):
             found.append((-seen[stem] * share**4, len(stem), stem))
-    chosen: list[str] = []
+    # Texts that share a passage share all its words. A stem is chosen only if it speaks for texts that few chosen ones speak for.
+    places = {stem: [] for _, _, stem in found}
+    for row, (text, t) in enumerate(zip(texts, toxic)):
+        if t:
+            for stem in _stems(text) & places.keys():
+                places[stem].append(row)
+    spoken, chosen = np.zeros(len(texts), int), []
     for _, _, stem in sorted(found):
-        # A beginning says all that its longer forms say, and the other way round where it came later.
-        bare = stem.rstrip("*")
-        if not any(c.endswith("*") and bare.startswith(c[:-1]) for c in chosen):
+        rows = np.array(places[stem])
+        if (spoken[rows] < VOICES).sum() >= max(3, 0.2 * len(rows)):
+            spoken[rows] += 1
             chosen.append(stem)
     return chosen[:MAX_VOTERS]
 
@@ -90,7 +102,7 @@ def label_model(fired: np.ndarray, given: np.ndarray, rounds: int = 10) -> np.nd
     Alternates between each voter's rates of firing in both classes and the posteriors. Voters that go together
     more than their class explains share their weight.
     """
-    all_votes = np.column_stack([fired, given]).astype(float)
+    all_votes = np.column_stack([fired, given]).astype(np.float32)
     posterior = np.where(given > 0, 0.95, 0.02)
     for _ in range(rounds):
         rates, excess = [], []
@@ -104,14 +116,15 @@ def label_model(fired: np.ndarray, given: np.ndarray, rounds: int = 10) -> np.nd
         share = 1 / np.maximum(1, np.maximum(*excess).sum(axis=1))
         on, off = np.log(rates[0] / rates[1]), np.log((1 - rates[0]) / (1 - rates[1]))
         prior = np.clip(posterior.mean(), 1e-3, 1 - 1e-3)
-        odds = math.log(prior / (1 - prior)) + (all_votes * (on * share) + (1 - all_votes) * (off * share)).sum(axis=1)
+        # A voter that is silent abstains: most know only one language. The given label always speaks.
+        odds = math.log(prior / (1 - prior)) + all_votes @ (on * share) + (1 - given) * off[-1]
         posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return posterior
 
 
 def linear_classifier(fired: np.ndarray, target: np.ndarray, start: np.ndarray, bias: float, penalty: float = 0.02, steps: int = 30) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels by Newton steps, held towards ``start`` where there is little evidence."""
-    x = np.column_stack([fired.astype(float), np.ones(len(fired))])
+    x = np.column_stack([fired, np.ones(len(fired))]).astype(np.float32)
     first = np.append(start, bias)
     w, hold = first.copy(), np.append(np.full(len(start), penalty), 1e-3)
     for _ in range(steps):
@@ -140,8 +153,9 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, text: str = "text"
     # ``chosen`` has at most MAX_ROWS narrow rows.
     rows = docs.select(doc_id, F.coalesce(text, F.lit("")).alias("text")).join(F.broadcast(chosen), doc_id)
     table = rows.select(F.col("_label").cast("int").alias("label"), "text").mapInArrow(words_only, "label int, words string").toArrow()
-    toxic = (table.column("label").to_numpy() > 0).astype(int)
-    texts = [set(w.split(" ")) for w in table.column("words").to_pylist()]
+    # Copies of one text are one observation.
+    rows = dict(sorted(zip(table.column("words").to_pylist(), table.column("label").to_pylist())))
+    texts, toxic = list(rows), (np.array(list(rows.values()), int) > 0).astype(int)
     stems = telling_stems(texts, toxic)
     voters = stems + [w for w in LEXICON if w not in stems]
     weight, bias = math.log(FIRES / MISFIRES), math.log(PRIOR / (1 - PRIOR))
@@ -150,8 +164,8 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, text: str = "text"
         return ToxicityModel(dict.fromkeys(voters, weight), bias)
     index = {v: i for i, v in enumerate(voters)}
     fired = np.zeros((len(texts), len(voters)), np.int8)
-    for row, words in enumerate(texts):
-        fired[row, [index[v] for v in votes(words, index)]] = 1
+    for row, text in enumerate(texts):
+        fired[row, [index[v] for v in votes(set(text.split(" ")), index)]] = 1
     weights, bias = linear_classifier(fired, label_model(fired, toxic), start, bias)
     return ToxicityModel(dict(zip(voters, weights.tolist())), bias)
 
