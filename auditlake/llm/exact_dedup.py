@@ -110,7 +110,7 @@ def _joined_runs(runs: DataFrame) -> DataFrame | None:
         else:
             chains.append([row])
     return spark.createDataFrame(
-        [(x.part, x.run, x is c[0], c[0].keep_id, sum(y["size"] for y in c)) for c in chains if len(c) > 1] or [],
+        [(x.part, x.run, x is c[0], c[0].keep_id, sum(y["size"] for y in c)) for c in chains if len(c) > 1 for x in c],
         f"part int, run long, leads boolean, all_keep_id {runs.schema['keep_id'].dataType.simpleString()}, all_size long",
     )
 

@@ -19,6 +19,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from auditlake.llm.texts import map_texts
 
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:\"[^\"]*+\"|'[^']*+'|[^'\">])*+>|[^>]*+>)|<[!?/][^>]*+>", re.S
@@ -177,14 +180,5 @@ def main_text(html: str) -> str:
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """``pages`` without ``html`` but with ``main_text``; a null page counts as empty and gives an empty text."""
-
-    def run(batches):
-        for batch in batches:
-            texts = [main_text(h.as_py()) for h in batch.column("_html")]
-            kept = [c for c in batch.schema.names if c != "_html"]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(texts, pa.string())], names=[*kept, "main_text"])
-
-    others = pages.drop(html, "main_text")
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in others.schema.fields]
-    rows = pages.select(*(f"`{c}`" for c in others.columns), F.coalesce(html, F.lit("")).alias("_html"))
-    return rows.mapInArrow(run, ", ".join([*fields, "main_text string"]))
+    read = map_texts(pages, html, lambda page: main_text(page.decode("utf-8", "replace")), StringType(), pa.string())
+    return read.select(*(F.col("row")[c].alias(c) for c in pages.columns if c not in (html, "main_text")), F.col("value").alias("main_text"))

@@ -27,7 +27,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from auditlake.llm.texts import map_texts
 from auditlake.operators.graph import linked_components
 from auditlake.session import cut_lineage
 
@@ -53,21 +55,14 @@ def fingerprint(text: bytes, shingle: int = 3) -> int:
     return int(np.packbits(2 * ones > n, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, text: str = "text", columns: list[str] | None = None, shingle: int = 3) -> DataFrame:
-    """The ``columns`` of ``docs`` (default: all) with ``fingerprint`` as a signed 64-bit value; null texts count as empty."""
+def fingerprints(docs: DataFrame, text: str = "text", shingle: int = 3) -> DataFrame:
+    """``row`` (all columns of ``docs``) and ``fingerprint`` as a signed 64-bit value; null texts count as empty."""
 
-    def run(batches):
-        for batch in batches:
-            values = [fingerprint(t.as_py(), shingle) for t in batch.column("_text")]
-            kept = [c for c in batch.schema.names if c != "_text"]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), pa.array(np.array(values, np.uint64).view(np.int64))], names=[*kept, "fingerprint"]
-            )
+    def signed(value: bytes) -> int:
+        bits = fingerprint(value, shingle)
+        return bits - (1 << 64) if bits >> 63 else bits
 
-    keep = docs.select(*(f"`{c}`" for c in (columns or docs.columns)))
-    rows = docs.select(*(f"`{c}`" for c in keep.columns), F.coalesce(text, F.lit("")).cast("binary").alias("_text"))
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in keep.schema.fields]
-    return rows.mapInArrow(run, ", ".join([*fields, "fingerprint long"]))
+    return map_texts(docs, text, signed, LongType(), pa.int64()).withColumnRenamed("value", "fingerprint")
 
 
 def near_fingerprints(prints: DataFrame, fp: str = "fingerprint") -> DataFrame:
@@ -107,7 +102,8 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
     without an identifier take part, but never name a component; a component
     of such rows alone has none.
     """
-    prints = cut_lineage(fingerprints(docs, text, [doc_id], shingle))
+    texts = docs.select(F.col(doc_id).alias(doc_id), F.col(text).alias("text"))
+    prints = cut_lineage(fingerprints(texts, "text", shingle).select(f"row.{doc_id}", "fingerprint"))
     distinct = prints.groupBy("fingerprint").agg(F.min(doc_id).alias("first_id"))
     groups = linked_components(near_fingerprints(distinct), "a", "b")
     named = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint")
@@ -128,12 +124,11 @@ def keep_one_of_each_group(docs: DataFrame, text: str = "text", doc_id: str = "d
     Rows that share a fingerprint are reduced first, on the map side, so a
     large group never meets in one task. Ties go to the smallest row by all other columns.
     """
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    rank = F.struct(F.col(doc_id).isNull(), F.col(doc_id), F.xxhash64(*columns))
-    ranked = docs.withColumn("_rank", rank)
-    firsts = cut_lineage(fingerprints(ranked, text, ["_rank"], shingle).groupBy("fingerprint").agg(F.min("_rank").alias("rank")))
+    prints = fingerprints(docs, text, shingle)
+    rank = F.struct(F.col("row")[doc_id].isNull(), F.col("row")[doc_id], F.xxhash64("row"))
+    firsts = cut_lineage(prints.groupBy("fingerprint").agg(F.min(rank).alias("rank")))
     groups = linked_components(near_fingerprints(firsts), "a", "b").withColumnRenamed("node", "fingerprint")
     chosen = firsts.join(groups, "fingerprint", "left").groupBy(F.coalesce("component", "fingerprint").alias("component"))
     chosen = chosen.agg(F.min_by("fingerprint", "rank").alias("fingerprint")).select("fingerprint")
-    rows = fingerprints(ranked, text, None, shingle).groupBy("fingerprint").agg(F.min_by(F.struct(*columns), "_rank").alias("row"))
+    rows = prints.groupBy("fingerprint").agg(F.min_by("row", rank).alias("row"))
     return rows.join(chosen, "fingerprint", "left_semi").select("row.*")

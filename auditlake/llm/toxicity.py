@@ -20,6 +20,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
+
+from auditlake.llm.texts import map_texts
 
 MAX_ROWS = 10_000
 MAX_VOTERS = 400
@@ -172,14 +175,5 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, text: str = "text"
 
 def score_texts(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """``docs`` with ``toxicity`` from 0 to 1; null and empty texts get the score of a text without any sign."""
-
-    def run(batches):
-        for batch in batches:
-            scores = [model.score(distinct_words(t.as_py())) for t in batch.column("_text")]
-            kept = [c for c in batch.schema.names if c != "_text"]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(scores, pa.float64())], names=[*kept, "toxicity"])
-
-    others = docs.drop("toxicity")
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in others.schema.fields]
-    rows = others.select(*(f"`{c}`" for c in others.columns), F.coalesce(text, F.lit("")).alias("_text"))
-    return rows.mapInArrow(run, ", ".join([*fields, "toxicity double"]))
+    scored = map_texts(docs, text, lambda t: model.score(distinct_words(t.decode("utf-8", "replace"))), DoubleType(), pa.float64())
+    return scored.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "toxicity"), F.col("value").alias("toxicity"))
