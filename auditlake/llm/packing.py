@@ -25,7 +25,7 @@ from auditlake.session import cut_lineage
 CAPACITY = 2048
 SEPARATOR_ID = 0
 ITEMS_PER_TASK = 200_000
-CACHED_WORDS, CACHED_LENGTH = 600_000, 64
+CACHED_WORDS, CACHED_LENGTH = 250_000, 64
 
 
 # Characters that byte-level vocabularies use for the 256 bytes: printable ones stand for themselves.
