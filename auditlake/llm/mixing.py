@@ -21,7 +21,7 @@ BLOCK_WORDS = 128
 SLOTS_PER_SHARD = 8192
 MAX_REPEATS = 3
 ROUNDS = 24
-CHUNK = 100_000
+CHUNK = 10_000
 
 
 def word_count(text: Column) -> Column:
@@ -84,7 +84,9 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str
     order = Window.partitionBy().orderBy("source_key")
     draws = draws.withColumns({"all_draws": F.sum("draws").over(Window.partitionBy()), "draws_before": F.sum("draws").over(order) - F.col("draws")})
     chunks = draws.where("draws > 0").withColumn("from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("draws") - 1, F.lit(CHUNK).cast("long"))))
-    drawn = chunks.repartition("source_key", "from").withColumn("draw", F.explode(F.sequence("from", F.least(F.col("from") + CHUNK, F.col("draws")) - 1)))
+    # A stated number of partitions, because the few small rows dealt out here each become thousands.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    drawn = chunks.repartition(tasks, "source_key", "from").withColumn("draw", F.explode(F.sequence("from", F.least(F.col("from") + CHUNK, F.col("draws")) - 1)))
     turn = F.expr("draw div blocks")
     slots = drawn.select(
         "source_key",
