@@ -22,6 +22,7 @@ from auditlake.operators.audit_parse import (
     record_columns,
 )
 from auditlake.schemas import AUDIT_REJECTS, MESSAGE_KEY, RECORD_SCHEMAS, SKIPPED_POSITIONS
+from auditlake.session import cut_lineage
 from auditlake.sources import store
 
 log = logging.getLogger(__name__)
@@ -110,8 +111,8 @@ def reingest_day(messages: DataFrame, root: str, day, kinds=("hdfs", "hive", "ya
             rejects = parsed.where(F.col("outcome") == REJECTED).select(
                 *MESSAGE_KEY, F.lit(kind).alias("kind"), "raw_line", "reason", "day"
             )
-            store.replace_days(records, store.records_path(root, kind), RECORD_SCHEMAS[kind])
-            store.replace_days(rejects, store.rejects_path(root, kind), AUDIT_REJECTS)
+            store.replace_days(records, store.records_path(root, kind), RECORD_SCHEMAS[kind], [day])
+            store.replace_days(rejects, store.rejects_path(root, kind), AUDIT_REJECTS, [day])
         finally:
             parsed.unpersist()
 
@@ -123,7 +124,9 @@ def resume_ingest(messages: DataFrame, positions_path: str, consumer: str, root:
     Stored positions are read first; messages at or after them go through the
     normal ingest (idempotent, so a rerun after a failure adds nothing); only
     when every write has succeeded are the new next offsets appended to the
-    positions table. Returns the progress rows written.
+    positions table. A partition without a stored position starts at its
+    newest message, and that position is stored too, so the next run reads on
+    from there. Returns the progress rows written.
     """
     from auditlake.operators.topic_log import ingest_progress, messages_from_positions, positions_rows
     from auditlake.schemas import STREAM_POSITIONS
@@ -134,7 +137,10 @@ def resume_ingest(messages: DataFrame, positions_path: str, consumer: str, root:
     try:
         for kind in kinds:
             store_batch(selected, kind, root)
-        progress = positions_rows(ingest_progress(selected, consumer)).checkpoint(eager=True)
+        known = positions.where(F.col("consumer") == consumer).select("topic", F.col("partition_num").alias("partition"))
+        started = messages.join(known, ["topic", "partition"], "left_anti")
+        progress = ingest_progress(selected, consumer).unionByName(ingest_progress(started, consumer))
+        progress = cut_lineage(positions_rows(progress))
         progress.write.mode("append").parquet(positions_path)
         return progress
     finally:

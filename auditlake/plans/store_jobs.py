@@ -68,9 +68,4 @@ def daily_report_run(spark, tables_dir, report_day: str = DEFAULT_DAY):
     """Write the Hive and YARN reports for one day (scanning only that day) and summarise what was written."""
     root = build_store(spark, tables_dir)
     out = new_workspace(spark, "reports")
-    reports.run_daily_reports(spark, root, report_day, out=out)
-    totals = []
-    for kind in ("hive", "yarn"):
-        written = spark.read.parquet(f"{out}/{kind}").where(F.col("report_day") == F.lit(report_day).cast("date"))
-        totals.append(reports.report_totals(written, kind, report_day))
-    return totals[0].unionByName(totals[1])
+    return reports.run_daily_reports(spark, root, report_day, out=out)

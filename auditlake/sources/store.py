@@ -21,7 +21,7 @@ from __future__ import annotations
 import functools
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -31,8 +31,6 @@ from auditlake.schemas import AUDIT_REJECTS, MESSAGE_KEY, RECORD_SCHEMAS
 log = logging.getLogger(__name__)
 
 KINDS = tuple(KIND_TOPICS)
-# Above this many (day, topic, partition) ranges a batch is checked by a join instead.
-MAX_RANGE_PREDICATES = 256
 
 
 def records_path(root: str, kind: str) -> str:
@@ -114,9 +112,9 @@ def _write(df: DataFrame, path: str, mode: str, fmt: str | None = None, options:
 def append_new(df: DataFrame, path: str, schema, key=MESSAGE_KEY) -> int:
     """Append the rows of ``df`` whose message position is not stored yet; return how many were new (-1: all, uncounted).
 
-    Only the stored keys inside each touched (day, partition)'s offset range
-    are read back (partition pruning on day, row-group skipping on offset),
-    so the check costs about the size of the batch, not of the table.
+    Only the stored keys inside each touched day's offset range are read back
+    (partition pruning on day, row-group skipping on offset), so the check
+    costs about the size of the touched days, not of the table.
     """
     spark = df.sparkSession
     if not path_exists(spark, path):
@@ -125,32 +123,12 @@ def append_new(df: DataFrame, path: str, schema, key=MESSAGE_KEY) -> int:
         return -1
     df = df.distinct().persist()
     try:
-        *group, pos = key
-        bounds = df.groupBy("day", *group).agg(F.min(pos).alias("lo"), F.max(pos).alias("hi"))
-        # One row per touched (day, topic, partition): bounded by the topic's partition count.
-        ranges = bounds.collect()
+        pos = key[-1]
+        ranges = df.groupBy("day").agg(F.min(pos).alias("lo"), F.max(pos).alias("hi")).collect()  # one row per touched day
         if not ranges:
             return 0
-        stored = _read(spark, path, schema).select("day", *key)
-        if len(ranges) <= MAX_RANGE_PREDICATES:
-            # A micro-batch touches few ranges: an OR of range predicates reaches
-            # the Parquet reader and skips row groups by their offset statistics.
-            cond = None
-            for r in ranges:
-                c = (F.col("day") == F.lit(r["day"])) & F.col(pos).between(r["lo"], r["hi"])
-                for g in group:
-                    c = c & (F.col(g) == F.lit(r[g]))
-                cond = c if cond is None else cond | c
-            stored = stored.where(cond)
-        else:
-            # A large batch touches whole days: prune by day, then keep keys inside the ranges.
-            days = sorted({r.day for r in ranges})
-            stored = (
-                stored.where(F.col("day").isin(days))
-                .join(bounds, ["day", *group])
-                .where(F.col(pos).between(F.col("lo"), F.col("hi")))
-                .select("day", *key)
-            )
+        touched = functools.reduce(Column.__or__, [(F.col("day") == F.lit(r.day)) & F.col(pos).between(r.lo, r.hi) for r in ranges])
+        stored = _read(spark, path, schema).select("day", *key).where(touched)
         fresh = df.join(stored, ["day", *key], "left_anti")
         fresh = fresh.persist()
         n = fresh.count()
@@ -162,9 +140,14 @@ def append_new(df: DataFrame, path: str, schema, key=MESSAGE_KEY) -> int:
         df.unpersist()
 
 
-def replace_days(df: DataFrame, path: str, schema) -> None:
-    """Replace the day partitions present in ``df`` (other days are untouched)."""
-    _write(df.select(*[f.name for f in schema.fields]).distinct(), path, "overwrite")
+def replace_days(df: DataFrame, path: str, schema, days=()) -> None:
+    """Replace the day partitions present in ``df``, and those of ``days`` even if ``df`` has no rows of them."""
+    rows = df.select(*[f.name for f in schema.fields]).distinct()
+    _write(rows, path, "overwrite")
+    if days:
+        present = {str(r.day) for r in rows.where(F.col("day").cast("string").isin([str(d) for d in days])).select("day").distinct().collect()}
+        for day in {str(d) for d in days} - present:
+            rows.limit(0).drop("day").write.mode("overwrite").parquet(f"{path}/day={day}")
 
 
 def alias_union(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
