@@ -43,7 +43,7 @@ def compact_closed_day(spark, tables_dir, day: str = DEFAULT_DAY):
     root = build_store(spark, tables_dir)
     rows = []
     for kind, topic in (("hdfs", "audit.hdfs"), ("hive", "audit.hive"), ("yarn", "audit.yarn")):
-        before, after = store.compact_day(spark, root, kind, day, files=1)
+        before, after = store.compact_day(spark, root, kind, day)
         rows.append((topic, before, after))
     return spark.createDataFrame(rows, "topic string, records_before bigint, records_after bigint").select(
         "topic", F.lit(day).cast("date").alias("day"), "records_before", "records_after"

@@ -27,6 +27,7 @@ from pyspark.sql.utils import AnalysisException
 
 from auditlake.operators.audit_parse import KIND_TOPICS
 from auditlake.schemas import AUDIT_REJECTS, MESSAGE_KEY, RECORD_SCHEMAS
+from auditlake.session import cut_lineage
 
 log = logging.getLogger(__name__)
 
@@ -173,10 +174,11 @@ def alias_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def compact_day(spark: SparkSession, root: str, kind: str, day, files: int | None = None) -> tuple[int, int]:
+def compact_day(spark: SparkSession, root: str, kind: str, day) -> tuple[int, int]:
     """Rewrite one closed day of a kind's table as a single load; return (records before, after).
 
-    The day's rows are first materialised in the checkpoint folder, then
+    Repeated rows stay, and files are sized by bytes. The day's rows are first
+    materialised in the checkpoint folder, then
     written back with a dynamic overwrite of that one partition: Spark stages
     the new files and swaps the partition folder, so the day is replaced by a
     complete load and no other day is touched. Run it on closed days only,
@@ -184,13 +186,10 @@ def compact_day(spark: SparkSession, root: str, kind: str, day, files: int | Non
     processed that day and are restarted from fresh checkpoints: a file
     stream treats rewritten files as new input.
     """
-    schema = RECORD_SCHEMAS[kind]
-    current = scan_day(spark, root, kind, day)
-    snapshot = current.checkpoint(eager=True)
+    snapshot = cut_lineage(scan_day(spark, root, kind, day))
     before = snapshot.count()
     if before:
-        n = files or max(1, snapshot.rdd.getNumPartitions())
-        replace_days(snapshot.repartition(n, "partition", "offset"), records_path(root, kind), schema)
+        _write(snapshot, records_path(root, kind), "overwrite")
     after = scan_day(spark, root, kind, day).count()
     log.info("compacted %s %s: %d records before, %d after", kind, day, before, after)
     return before, after

@@ -5,14 +5,13 @@ batch form, ``user_sessions``, restricted to the batch). Stored sessions
 that lie within the gap of a new one are found by an equi-join on
 ``(user, time bucket)``, so no user's records are paired with their whole
 history. The two sets are stitched per user, and the result replaces the
-affected sessions in a table partitioned by the day sessions start.
+affected sessions in a table partitioned by the day sessions end.
 
 A late record that joins or splits nothing new simply merges into the
 session around it; one that bridges two sessions merges them, however late
-it arrives, because nothing depends on a watermark. Rows written by batch N
-carry ``batch_id`` N; a replayed batch whose sessions were already written
-is recognised and skipped. A session is closed once no record can still
-extend it: ``session_end`` plus the gap lies before the newest record seen.
+it arrives, because nothing depends on a watermark. A replayed batch puts the
+same result in place again. A session is closed once no record can still
+extend it: ``session_end`` plus the gap lies before any record still to come.
 """
 
 from __future__ import annotations
@@ -22,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from auditlake.operators.activity import epoch_micros
+from auditlake.session import cut_lineage
 from auditlake.sources import store
-from auditlake.streaming.aggregates import store_stream
+from auditlake.streaming.aggregates import apply_batch, require_own_output, store_stream
 
 GAP_SECONDS = 1800
 BUCKET_SECONDS = 600
@@ -82,62 +82,46 @@ def read_sessions(spark: SparkSession, path: str, closed_before=None) -> DataFra
 def merge_batch(batch: DataFrame, path: str, batch_id: int, gap_seconds: int = GAP_SECONDS,
                 bucket_seconds: int = BUCKET_SECONDS) -> None:
     """Stitch one batch of records into the stored sessions at ``path``."""
+    apply_batch(batch.sparkSession, path, batch_id, lambda: _merged_days(batch, path, gap_seconds, bucket_seconds))
+
+
+def _merged_days(batch: DataFrame, path: str, gap_seconds: int, bucket_seconds: int) -> DataFrame:
+    """All sessions of the days whose sessions ``batch`` starts, extends or joins.
+
+    Every touched day also has one row without a user, so that a day whose last
+    session moved to another day is replaced too.
+    """
     spark = batch.sparkSession
-    new = local_sessions(batch, gap_seconds, bucket_seconds).checkpoint(eager=True)
-    if new.isEmpty():
-        return
+    columns = [*SESSION_COLUMNS, "day"]
+    new = cut_lineage(local_sessions(batch, gap_seconds, bucket_seconds))
+    end_day = F.to_date("session_end").alias("day")
+    if new.isEmpty() or not store.path_exists(spark, path):
+        return new.select(*SESSION_COLUMNS, end_day)
     gap = F.expr(f"INTERVAL {gap_seconds} SECONDS")
-    affected = None
-    if store.path_exists(spark, path):
-        bounds = new.agg(F.min("session_start").alias("lo"), F.max("session_end").alias("hi")).first()
-        stored = (
-            spark.read.parquet(path)
-            .where(F.col("user_name").isNotNull())
-            .where((F.col("session_end") >= F.lit(bounds.lo) - gap) & (F.col("session_start") <= F.lit(bounds.hi) + gap))
-        )
-        probe = new.select("user_name", _buckets(F.col("session_start") - gap, F.col("session_end") + gap, bucket_seconds).alias("_b"),
-                           F.col("session_start").alias("_ns"), F.col("session_end").alias("_ne"))
-        cand = stored.select("*", _buckets(F.col("session_start"), F.col("session_end"), bucket_seconds).alias("_b"))
-        affected = (
-            cand.join(probe, ["user_name", "_b"])
-            .where((F.col("session_start") <= F.col("_ne") + gap) & (F.col("session_end") >= F.col("_ns") - gap))
-            .select(*SESSION_COLUMNS, "batch_id", "day")
-            .distinct()
-            .checkpoint(eager=True)
-        )
-        done = affected.agg(F.max("batch_id")).first()[0]
-        if done is not None and done >= batch_id:
-            return
-    pieces = new if affected is None else new.unionByName(affected.select(*SESSION_COLUMNS))
-    merged = stitch(pieces, gap_seconds).withColumn("day", F.to_date("session_start"))
-    merged = merged.withColumn("batch_id", F.lit(batch_id).cast("long")).checkpoint(eager=True)
-    touched = merged.select("day") if affected is None else merged.select("day").union(affected.select("day"))
-    days = [r[0] for r in touched.distinct().collect()]
-    keep = None
-    if affected is not None:
-        keep = (
-            spark.read.parquet(path)
-            .where(F.col("day").isin(days) & F.col("user_name").isNotNull())
-            .join(affected.select("user_name", "session_start"), ["user_name", "session_start"], "left_anti")
-            .select(*SESSION_COLUMNS, "day")
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        )
-    # One placeholder row per touched day, so a day whose last session moved away is still replaced.
-    marks = spark.createDataFrame([(d,) for d in days], "day date").select(
-        F.lit(None).cast("string").alias("user_name"), F.lit(None).cast("timestamp_ntz").alias("session_start"),
-        F.lit(None).cast("timestamp_ntz").alias("session_end"), F.lit(None).cast("long").alias("records"),
-        F.lit(None).cast("array<string>").alias("kinds"), "day", F.lit(batch_id).cast("long").alias("batch_id"),
+    bounds = new.agg(F.min("session_start").alias("lo"), F.max("session_end").alias("hi")).first()
+    table = spark.read.parquet(path).select(*columns)
+    stored = table.where(F.col("user_name").isNotNull() & (F.col("day") >= F.to_date(F.lit(bounds.lo) - gap)))
+    stored = stored.where((F.col("session_end") >= F.lit(bounds.lo) - gap) & (F.col("session_start") <= F.lit(bounds.hi) + gap))
+    probe = new.select("user_name", _buckets(F.col("session_start") - gap, F.col("session_end") + gap, bucket_seconds).alias("_b"),
+                       F.col("session_start").alias("_ns"), F.col("session_end").alias("_ne"))
+    near = (
+        stored.select("*", _buckets(F.col("session_start"), F.col("session_end"), bucket_seconds).alias("_b"))
+        .join(probe, ["user_name", "_b"])
+        .where((F.col("session_start") <= F.col("_ne") + gap) & (F.col("session_end") >= F.col("_ns") - gap))
     )
-    out = merged.select(*SESSION_COLUMNS, "day", "batch_id").unionByName(marks)
-    if keep is not None:
-        out = out.unionByName(keep.select(*SESSION_COLUMNS, "day", "batch_id"))
-    out = out.checkpoint(eager=True)
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    affected = cut_lineage(near.select(*columns).distinct())
+    merged = cut_lineage(stitch(new.unionByName(affected.select(*SESSION_COLUMNS)), gap_seconds).select(*SESSION_COLUMNS, end_day))
+    days = merged.select("day").union(affected.select("day")).distinct()
+    touched = [r.day for r in days.collect()]  # bounded by how late records arrive
+    kept = table.where(F.col("day").isin(touched) & F.col("user_name").isNotNull())
+    kept = kept.join(affected.select("user_name", "session_start"), ["user_name", "session_start"], "left_anti")
+    return merged.unionByName(kept).unionByName(days, allowMissingColumns=True)
 
 
 def start_user_sessions(spark: SparkSession, root: str, out: str, checkpoint: str, available_now: bool = False,
                         trigger: str = "1 minute", gap_seconds: int = GAP_SECONDS) -> StreamingQuery:
     """Keep ``out/sessions`` up to date from the stored records of all three kinds."""
+    require_own_output(spark, f"{out}/sessions", checkpoint)
     recs = store_stream(spark, root, columns=("user_name", "op_time"))
 
     def body(batch: DataFrame, batch_id: int) -> None:

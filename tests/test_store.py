@@ -35,7 +35,7 @@ def test_scan_day_prunes_to_one_partition(spark, built):
 def test_compaction_keeps_rows(spark, built):
     _, root = built
     before = spark_rows(store.read_records(spark, root, "yarn"))
-    n_before, n_after = store.compact_day(spark, root, "yarn", DAY, files=1)
+    n_before, n_after = store.compact_day(spark, root, "yarn", DAY)
     assert n_before == n_after > 0
     assert spark_rows(store.read_records(spark, root, "yarn")) == before
 

@@ -3,6 +3,7 @@
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from auditlake.operators.audit_parse import audit_records, audit_rejects
@@ -111,6 +112,58 @@ def test_replayed_merge_batch_is_skipped(spark):
     assert [r.n for r in spark.read.parquet(path).collect()] == [4]
 
 
+def _day_counts(spark, *rows):
+    return spark.createDataFrame(list(rows), "user_name string, day string, n bigint").withColumn("day", F.to_date("day"))
+
+
+def test_merge_recovers_from_a_stop_between_two_days(spark):
+    from auditlake.streaming.aggregates import add_counts, replace_partitions
+
+    path = new_workspace(spark, "test-stop")
+    args = (path, ["user_name", "day"], ["n"], "day")
+    first = _day_counts(spark, ("u", "2026-02-02", 1), ("u", "2026-02-03", 10))
+    second = _day_counts(spark, ("u", "2026-02-02", 2), ("u", "2026-02-03", 20))
+    add_counts(first, *args, 0)
+    before = spark.read.parquet(path).where("day = '2026-02-03'").checkpoint()
+    add_counts(second, *args, 1)
+    # As if the run had stopped after the first day was replaced and before the second was.
+    replace_partitions(before, path, "day")
+    add_counts(second, *args, 1)
+    assert sorted(r.n for r in spark.read.parquet(path).collect()) == [3, 30]
+
+
+def test_output_of_another_checkpoint_is_refused(spark):
+    from auditlake.streaming import aggregates, sessions
+
+    ws = new_workspace(spark, "test-fresh")
+    rows = _day_counts(spark, ("u", "2026-02-02", 1))
+    aggregates.add_counts(rows, f"{ws}/daily", ["user_name", "day"], ["n"], "day", 3)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        aggregates.add_counts(rows, f"{ws}/daily", ["user_name", "day"], ["n"], "day", 0)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        aggregates.start_user_daily_upsert(spark, f"{ws}/store", f"{ws}/daily", f"{ws}/new")
+    rows.write.parquet(f"{ws}/out/sessions")
+    with pytest.raises(ValueError, match="another checkpoint"):
+        sessions.start_user_sessions(spark, f"{ws}/store", f"{ws}/out", f"{ws}/new")
+
+
+def test_replayed_session_batch_changes_nothing(spark):
+    from auditlake.streaming.sessions import merge_batch, read_sessions
+
+    path = new_workspace(spark, "test-session-replay")
+
+    def records(*times):
+        rows = spark.createDataFrame([("u", t, "hdfs") for t in times], "user_name string, op_time string, kind string")
+        return rows.withColumn("op_time", F.to_timestamp_ntz("op_time"))
+
+    merge_batch(records("2026-02-02 23:50:00", "2026-02-03 12:00:00"), path, 0)
+    # The late record moves the session's end to the next day.
+    for _ in range(2):
+        merge_batch(records("2026-02-03 00:10:00"), path, 1)
+    got = [(str(r.session_start), str(r.session_end), r.records) for r in read_sessions(spark, path).orderBy("session_start").collect()]
+    assert got == [("2026-02-02 23:50:00", "2026-02-03 00:10:00", 2), ("2026-02-03 12:00:00", "2026-02-03 12:00:00", 1)]
+
+
 def test_streaming_sessions_equal_batch_sessions(spark, odd_dir):
     from auditlake.operators import activity
     from auditlake.operators.audit_parse import all_audit_records
