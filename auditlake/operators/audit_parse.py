@@ -191,18 +191,6 @@ def kind_columns(kind: str) -> list[str]:
     return cols + (["ugi"] if kind in ("hdfs", "hive") else [])
 
 
-def by_message(messages: DataFrame) -> DataFrame:
-    """Hash-partition messages by their position before parsing.
-
-    Every copy of a message lands in the same task, so the later ``distinct``
-    (grouped on columns that include the position) needs no shuffle of its
-    own: this exchange replaces it. It also spreads the parse over all tasks
-    when the input arrives in few splits (a single large row group, a small
-    micro-batch).
-    """
-    return messages.repartition(*MESSAGE_KEY)
-
-
 def keep_outcomes(parsed: DataFrame, outcomes) -> DataFrame:
     """Rows of a parsed frame with one of ``outcomes``, filtered after the parse.
 
@@ -231,7 +219,7 @@ def parse_audit(
     ``outcome``/``reason``; with ``outcomes``, only rows with those outcomes.
     Only this kind's topic is read; the topic filter reaches the Parquet scan.
     """
-    msgs = by_message(messages.where(F.col("topic") == KIND_TOPICS[kind]))
+    msgs = messages.where(F.col("topic") == KIND_TOPICS[kind])
     keep = [*MESSAGE_KEY, "ingest_time", "value"]
     s1 = msgs.select(*keep, *[c.alias(n) for n, c in stage1(kind, F.col("value")).items()])
     s2 = s1.select(*keep, *[c.alias(n) for n, c in stage2(kind, F.col("value"), yarn_skip_field_counts).items()])
@@ -267,7 +255,8 @@ def audit_records(
     ``raw_line``. Copies of one message are identical rows, so ``distinct``
     over columns that include the message position keeps exactly one: a hash
     aggregate with a map-side combine, cheaper than ``dropDuplicates``'s
-    sort-based ``first()``. Fields not selected are neither parsed nor shuffled.
+    sort-based ``first()``. Lines are parsed where they are read; only the
+    selected fields are parsed and cross the shuffle.
     """
     parsed = parse_audit(messages, kind, yarn_skip_field_counts, outcomes=(STORED,))
     wanted = record_columns(kind) if columns is None else [*MESSAGE_KEY, *[c for c in columns if c not in MESSAGE_KEY]]
@@ -315,7 +304,7 @@ def parse_any_kind(
         return cols
 
     keep = [*MESSAGE_KEY, "ingest_time", "value", "kind"]
-    base = by_message(messages.where(F.col("topic").isin(*TOPIC_KINDS))).withColumn("kind", kind)
+    base = messages.where(F.col("topic").isin(*TOPIC_KINDS)).withColumn("kind", kind)
     s1 = base.select(*keep, *by_kind({k: stage1(k, value) for k in kinds}, ["_line", "_body"]))
     # Raw fields: yarn's user_name is its USER value; HDFS and Hive derive it from ugi below.
     raw = list(dict.fromkeys(["ugi", "cmd", "operation", "user_name", "_skipped", "op_time", *columns]))

@@ -61,8 +61,8 @@ def search_requests(calls: DataFrame, requests: DataFrame, salt_buckets: int = S
     """Answer every valid request; invalid ones give no rows.
 
     Each request is expanded to its (at most seven) days and equi-joined with
-    the stored calls on day and the four match fields, so dynamic partition
-    pruning reads only the requested day partitions. The first ``max_rows``
+    the stored calls on day and the four match fields. The requested days are
+    few, so they also go to the scan as a filter that picks day partitions. The first ``max_rows``
     per request are picked in two phases: first within (request, salt)
     groups, capped at the largest allowed limit, then per request over at most
     ``salt_buckets * 10,000`` rows, so a request matching a hot user never
@@ -73,7 +73,8 @@ def search_requests(calls: DataFrame, requests: DataFrame, salt_buckets: int = S
         requests.join(checked.select("request_id", "start_date", "end_date"), "request_id")
         .select("request_id", *MATCH_FIELDS, "max_rows", F.explode(F.sequence("start_date", "end_date")).alias("day"))
     )
-    matches = calls.join(wanted, ["day", *MATCH_FIELDS])
+    days = [r.day for r in wanted.select("day").distinct().collect()]
+    matches = calls.where(F.col("day").isin(days)).join(wanted, ["day", *MATCH_FIELDS])
     salt = F.pmod(F.xxhash64("file_name", "line_no"), F.lit(salt_buckets))
     order = [F.col(c).asc() for c in RESULT_ORDER]
     w1 = Window.partitionBy("request_id", "_salt").orderBy(*order)

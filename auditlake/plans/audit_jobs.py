@@ -15,6 +15,7 @@ from auditlake.operators import activity, clusters, graph, hdfs_reports, hive_re
 from auditlake.operators.audit_parse import all_audit_records, audit_records, audit_rejects
 from auditlake.operators.service_calls import load_service_calls
 from auditlake.plans import service_jobs
+from auditlake.session import new_workspace
 from auditlake.sources.tables import read_table
 
 DEFAULT_CONSUMER = "audit-ingest"
@@ -34,20 +35,27 @@ def _all(spark, tables_dir, columns=("user_name", "op_time", "ip"), extra=()):
 
 # ---- daily reports ----------------------------------------------------------
 
+def _written(spark, report):
+    """``report`` written by day, replacing the days it has, and read back."""
+    out = new_workspace(spark, "report")
+    reports.write_report(report, out)
+    return spark.read.schema(report.schema).parquet(out).select(*report.columns)
+
+
 def hdfs_daily_counts(spark, tables_dir):
-    return reports.daily_counts(_records(spark, tables_dir, "hdfs", ["user_name", "day", *reports.REPORT_KEYS["hdfs"]]), "hdfs")
+    return _written(spark, reports.daily_counts(_records(spark, tables_dir, "hdfs", ["user_name", "day", *reports.REPORT_KEYS["hdfs"]]), "hdfs"))
 
 
 def hive_daily_counts(spark, tables_dir):
-    return reports.daily_counts(_records(spark, tables_dir, "hive", ["user_name", "day", *reports.REPORT_KEYS["hive"]]), "hive")
+    return _written(spark, reports.daily_counts(_records(spark, tables_dir, "hive", ["user_name", "day", *reports.REPORT_KEYS["hive"]]), "hive"))
 
 
 def yarn_daily_counts(spark, tables_dir):
-    return reports.daily_counts(_records(spark, tables_dir, "yarn", ["user_name", "day", *reports.REPORT_KEYS["yarn"]]), "yarn")
+    return _written(spark, reports.daily_counts(_records(spark, tables_dir, "yarn", ["user_name", "day", *reports.REPORT_KEYS["yarn"]]), "yarn"))
 
 
 def hive_backfill(spark, tables_dir):
-    return reports.event_day_counts(_records(spark, tables_dir, "hive", ["user_name", "op_time", *reports.REPORT_KEYS["hive"]]), "hive")
+    return _written(spark, reports.event_day_counts(_records(spark, tables_dir, "hive", ["user_name", "op_time", *reports.REPORT_KEYS["hive"]]), "hive"))
 
 
 # ---- HDFS, Hive, YARN ---------------------------------------------------------

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from auditlake.operators import cache_keys, search, service_calls
+from auditlake.session import cut_lineage, new_workspace
 from auditlake.sources.tables import read_table
+from auditlake.streaming.ingest import await_all
+from auditlake.streaming.service_files import start_service_file_stream
 
 DEFAULT_AS_OF = "2026-03-02 00:00:00"
 
@@ -17,7 +22,25 @@ def _calls(spark, tables_dir):
 
 
 def service_call_bulk_load(spark, tables_dir):
-    return _calls(spark, tables_dir)
+    """Store the calls by day and the rejected lines beside them; returns the stored calls."""
+    out = new_workspace(spark, "service-calls")
+    service_calls.bulk_load(_lines(spark, tables_dir), out)
+    return service_calls.read_loaded_calls(spark, out)
+
+
+def land_files(lines, landing: str) -> None:
+    """Write the lines as text files, each in a folder ``file_name=<name>`` and in the order of ``line_no``."""
+    rows = lines.distinct().repartition("file_name").sortWithinPartitions("file_name", "line_no")
+    rows.select("file_name", "value").write.partitionBy("file_name").option("lineSep", "\n").text(landing)
+
+
+def service_call_file_stream(spark, tables_dir):
+    """The bulk load as a stream over the files, each loaded once as it lands."""
+    ws = new_workspace(spark, "service-files")
+    land_files(_lines(spark, tables_dir), f"{ws}/landing")
+    name = F.url_decode(F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/", 1))
+    await_all([start_service_file_stream(spark, f"{ws}/landing", f"{ws}/out", f"{ws}/checkpoint", available_now=True, file_name=name)])
+    return service_calls.read_loaded_calls(spark, f"{ws}/out")
 
 
 def service_call_rejects(spark, tables_dir):
@@ -49,11 +72,15 @@ def derive_day_distance(spark, tables_dir):
 
 
 def search_service_calls(spark, tables_dir):
-    return search.search_requests(_calls(spark, tables_dir), read_table(spark, tables_dir, "search_requests"))
+    """Answer the search requests from the stored calls, reading only the days they ask for."""
+    return search.search_requests(service_call_bulk_load(spark, tables_dir), read_table(spark, tables_dir, "search_requests"))
 
 
 def search_results_json(spark, tables_dir):
-    return search.results_json(search_service_calls(spark, tables_dir))
+    """Write the answers as JSON lines to a folder; returns the documents with their request and rank."""
+    results = cut_lineage(search_service_calls(spark, tables_dir))
+    search.write_results_json(results, new_workspace(spark, "search-results"))
+    return search.results_json(results)
 
 
 def _expiry(spark, tables_dir):
@@ -61,7 +88,10 @@ def _expiry(spark, tables_dir):
 
 
 def expire_keys(spark, tables_dir):
-    return _expiry(spark, tables_dir)
+    """Write the expiry table and the log of its files; returns the written table."""
+    expiry, out = _expiry(spark, tables_dir), new_workspace(spark, "key-expiry")
+    cache_keys.write_expiry(expiry, out)
+    return spark.read.schema(expiry.schema).parquet(f"{out}/keys").select(*expiry.columns)
 
 
 def expired_key_counts(spark, tables_dir):

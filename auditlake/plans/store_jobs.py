@@ -22,15 +22,15 @@ DEFAULT_DAY = "2026-02-16"
 ALIAS = "audit_records"
 
 
-def build_store(spark: SparkSession, tables_dir: str, name: str = "store") -> str:
-    """Ingest the whole message table into a new store folder and return its root."""
+def build_store(spark: SparkSession, tables_dir: str, name: str = "store", kinds=store.KINDS) -> str:
+    """Ingest all messages of ``kinds`` into a new store folder and return its root."""
     root = new_workspace(spark, name)
-    ingest_batch(read_table(spark, tables_dir, "audit_messages"), root)
+    ingest_batch(read_table(spark, tables_dir, "audit_messages"), root, kinds)
     return root
 
 
 def scan_day(spark, tables_dir, day: str = DEFAULT_DAY):
-    root = build_store(spark, tables_dir)
+    root = build_store(spark, tables_dir, kinds=("hdfs",))
     return store.scan_day(spark, root, "hdfs", day)
 
 
@@ -66,6 +66,6 @@ def reingest_day(spark, tables_dir, day: str = DEFAULT_DAY):
 
 def daily_report_run(spark, tables_dir, report_day: str = DEFAULT_DAY):
     """Write the Hive and YARN reports for one day (scanning only that day) and summarise what was written."""
-    root = build_store(spark, tables_dir)
+    root = build_store(spark, tables_dir, kinds=("hive", "yarn"))
     out = new_workspace(spark, "reports")
     return reports.run_daily_reports(spark, root, report_day, out=out)

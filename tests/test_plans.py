@@ -2,10 +2,26 @@
 
 import pytest
 
+from auditlake.operators.audit_parse import audit_records
+from auditlake.operators.reports import daily_counts
 from auditlake.plans import audit_jobs, page_jobs, service_jobs
+from auditlake.sources.tables import read_table
+
+
+def hdfs_report(spark, tables_dir):
+    return daily_counts(audit_records(read_table(spark, tables_dir, "audit_messages"), "hdfs"), "hdfs")
+
+
+def hive_report(spark, tables_dir):
+    return daily_counts(audit_records(read_table(spark, tables_dir, "audit_messages"), "hive"), "hive")
+
+
+def yarn_report(spark, tables_dir):
+    return daily_counts(audit_records(read_table(spark, tables_dir, "audit_messages"), "yarn"), "yarn")
+
 
 JOBS = [
-    audit_jobs.hdfs_daily_counts, audit_jobs.yarn_daily_counts, audit_jobs.user_sessions, audit_jobs.user_activity_sequence,
+    hdfs_report, hive_report, yarn_report, audit_jobs.user_sessions, audit_jobs.user_activity_sequence,
     audit_jobs.top_users_per_day, audit_jobs.heavy_hitter_users_approx, audit_jobs.ingest_rejects, audit_jobs.user_ip_fanout,
     page_jobs.page_popularity, page_jobs.top_pages, service_jobs.search_service_calls, service_jobs.slowest_service_calls,
 ]
@@ -23,17 +39,16 @@ def test_no_python_evaluation(spark, sf_tiny, job):
 
 
 def test_topic_filter_and_pruning_reach_the_scan(spark, sf_tiny):
-    plan = plan_of(audit_jobs.hive_daily_counts(spark, sf_tiny))
+    plan = plan_of(hive_report(spark, sf_tiny))
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,audit.hive)]" in plan
     assert "ReadSchema: struct<topic:string,partition:int,offset:bigint,ingest_time:timestamp_ntz,value:string>" in plan
 
 
-def test_dedup_adds_no_shuffle(spark, sf_tiny):
-    from auditlake.operators.audit_parse import audit_records
-    from auditlake.sources.tables import read_table
-
+def test_raw_lines_stay_where_they_are_read(spark, sf_tiny):
     df = audit_records(read_table(spark, sf_tiny, "audit_messages"), "hdfs", columns=["user_name", "cmd"])
-    assert plan_of(df).count("Exchange") == 1
+    exchanges = [line for line in plan_of(df).splitlines() if "Exchange" in line]
+    assert len(exchanges) == 1
+    assert "user_name" in exchanges[0] and "value" not in exchanges[0] and "raw_line" not in exchanges[0]
 
 
 def test_search_reads_only_requested_days(spark):

@@ -180,3 +180,29 @@ def test_streaming_sessions_equal_batch_sessions(spark, odd_dir):
         await_all([start_user_sessions(spark, f"{ws}/store", f"{ws}/out", f"{ws}/ck/sessions", available_now=True)])
     want = activity.user_sessions(all_audit_records(msgs, ["user_name", "op_time"]))
     assert spark_rows(read_sessions(spark, f"{ws}/out/sessions")) == spark_rows(want)
+
+
+def test_service_files_are_numbered_over_blocks_and_keep_blank_last_lines(spark):
+    from auditlake.operators.service_calls import read_loaded_calls, service_call_rejects
+    from auditlake.plans.service_jobs import land_files
+    from auditlake.streaming.service_files import start_service_file_stream
+
+    # Made up for the test: two files of calls, some of their lines blank, the last one of each too.
+    call = "{}|quota|u|2026-02-02 10:00:00|5|10.0.0.1|ok"
+    rows = [(f, n, "" if n % 50 == 0 else call.format(n)) for f in ("a.log", "b 1.log") for n in range(1, 201)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, value string")
+    ws = new_workspace(spark, "test-files")
+    land_files(lines, f"{ws}/landing")
+    name = F.url_decode(F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/", 1))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        for _ in range(2):  # the restart finds nothing new
+            await_all([start_service_file_stream(spark, f"{ws}/landing", f"{ws}/out", f"{ws}/ck", available_now=True, file_name=name)])
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    calls = read_loaded_calls(spark, f"{ws}/out")
+    want = {(f, n) for f, n, v in rows if v}
+    assert {(r.file_name, r.line_no) for r in calls.collect()} == want and calls.count() == len(want)
+    rejects = spark.read.parquet(f"{ws}/out/rejects").select("file_name", "line_no", "raw_line", "reason")
+    assert spark_rows(rejects) == spark_rows(service_call_rejects(lines).select(*rejects.columns))
