@@ -144,6 +144,8 @@ def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     partly = cut_lineage(rows.join(wanted, "id").withColumn("sha", _words_digest()).where(F.xxhash64("sha") == F.col("k")))
     windows = partly.mapInArrow(_window_rows(window), f"id {kind}, sha string, h1 long, h2 int, at int").withColumn("k", F.xxhash64("sha")).drop("sha")
     first_in = windows.groupBy("h1", "h2").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi").select("h1", "h2", "lo")
+    # Stored first: a join of two plain exchanges can be split where one passage is very common.
+    first_in = cut_lineage(first_in)
     starts = windows.join(first_in, ["h1", "h2"]).where("id > lo").groupBy("id", "k").agg(F.collect_set("at").alias("starts"))
     cut = partly.join(starts, ["id", "k"]).select("id", "sha", "text", "starts")
     cut = cut.mapInArrow(_cut(window), f"id {kind}, sha string, n_removed long, kept_text string").dropDuplicates(["id", "sha"])
