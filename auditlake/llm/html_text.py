@@ -6,7 +6,9 @@ of both per node, menus and notices have little. The two ratios are smoothed ove
 fused, and held against a threshold; the nodes of the paths above it mark the
 content. The main text is everything in the smallest container that holds most
 of the marked text, so headings and short paragraphs stay. Elements that name
-themselves as something else (menus, forms, adverts, comments) are left out before.
+themselves as something else (menus, forms, adverts, comments) are left out before,
+unless most of the page's running text is in them and no article element stands
+beside them: many sites put a whole page into one form.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ PUNCTUATION = ".,;:!?、。，！？"
 
 # Elements whose content is no text of the page.
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "select", "object"}
-# Elements that are never the article.
+# Elements that are rarely the article.
 ASIDE = {"nav", "header", "footer", "aside", "form", "button", "menu", "dialog", "head", "fieldset"}
 VOID = {"br", "hr", "img", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr"}
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
@@ -45,6 +47,8 @@ NOT_ARTICLE = set(
 # An opening tag of the key ends an open element of the values.
 ENDS = {"li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 DESCEND_SHARE = 0.7
+# Two words, or two characters of a script that puts no spaces between words.
+RUNNING = re.compile(r"\w\W+\w|[\u0e00-\u0eff\u3040-\u9fff]{2}")
 
 
 def _names_other(attributes: str) -> bool:
@@ -61,9 +65,9 @@ def _names_other(attributes: str) -> bool:
 
 
 def _blocks(html: str):
-    """Blocks in page order, ``(node, text, characters inside links)``, and each node's ``(parent, tag, depth)``."""
-    nodes = [(-1, "", 0)]
-    stack, out_of_page = [0], 0  # out_of_page: depth of the stack at which an element that isn't the article began
+    """Blocks in page order, ``(node, text, characters inside links)``, each node's ``(parent, tag, depth)``, and the nodes that name themselves as something else."""
+    nodes, named = [(-1, "", 0)], []
+    stack = [0]
     blocks, text, linked, in_link, at = [], [], 0, False, 0
 
     def close():
@@ -75,17 +79,11 @@ def _blocks(html: str):
 
     def add(piece: str):
         nonlocal linked
-        if piece and not out_of_page:
+        if piece:
             piece = unescape(piece)
             text.append(piece)
             linked += len(piece) if in_link else 0
 
-    def pop_to(size: int):
-        nonlocal out_of_page
-        del stack[size:]
-        if len(stack) <= out_of_page:
-            out_of_page = 0
-
     while m := TAG.search(html, at):
         add(html[at : m.start()])
         at = m.end()
@@ -108,32 +106,24 @@ def _blocks(html: str):
         if end:
             for i in range(len(stack) - 1, 0, -1):
                 if nodes[stack[i]][1] == tag:
-                    pop_to(i)
+                    del stack[i:]
                     break
             continue
         if tag in VOID:
             continue
         if nodes[stack[-1]][1] in ENDS.get(tag, ()) or nodes[stack[-1]][1] in ("p", "h1", "h2", "h3", "h4", "h5", "h6"):
-            pop_to(len(stack) - 1)
+            stack.pop()
         nodes.append((stack[-1], tag, len(stack)))
         stack.append(len(nodes) - 1)
-        if not out_of_page and (tag in ASIDE or tag not in ("html", "body", "main", "article") and _names_other(m[3])):
-            out_of_page = len(stack) - 1
+        if tag in ASIDE or tag not in ("html", "body", "main", "article") and _names_other(m[3]):
+            named.append(stack[-1])
     add(html[at:])
     close()
-    return blocks, nodes
+    return blocks, nodes, named
 
 
-def main_text(html: str) -> str:
-    """Main text of a page, one line per block; empty if there is none."""
-    blocks, nodes = _blocks(html)
-    if not blocks:
-        return ""
-
-    node_paths = [""]
-    for parent, tag, _ in nodes[1:]:
-        node_paths.append(f"{node_paths[parent]}/{tag}")
-    paths = [node_paths[node] for node, _, _ in blocks]
+def _marked(paths: list[str], blocks: list) -> tuple[set[str], dict[str, list[int]]]:
+    """The paths whose fused ratio reaches the threshold, and the sums of every path."""
     sums: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0, 0])  # nodes, characters outside links, punctuation, characters
     for p, (_, text, linked) in zip(paths, blocks):
         of = sums[p]
@@ -150,6 +140,64 @@ def main_text(html: str) -> str:
         by_path[p].append(value)
     threshold = min(fused.std(), fused.max())
     content = {p for p, values in by_path.items() if np.mean(values) >= threshold} or set(paths)
+    return content, sums
+
+
+def _without_named(blocks: list, nodes: list, named: list[int]) -> list:
+    """The blocks outside ``named`` elements.
+
+    Taken from the smallest on, such an element stays if it holds most of the running text outside links then left,
+    unless an article or main element with text stands beside it.
+    """
+    if not named:
+        return blocks
+    mass = [0] * len(nodes)
+    for node, text, linked in blocks:
+        if RUNNING.search(text):
+            mass[node] += max(0, len(text) - linked)
+    for node in range(len(nodes) - 1, 0, -1):
+        mass[nodes[node][0]] += mass[node]
+
+    def around(node: int) -> set[int]:
+        found = set()
+        while node >= 0:
+            found.add(node)
+            node = nodes[node][0]
+        return found
+
+    def beside_article(node: int) -> bool:
+        outer = around(node) - {node}
+        held_by = (around(n) for n, text, _ in blocks if RUNNING.search(text))
+        return any(a not in outer and nodes[a][1] in ("article", "main") and around(a).intersection(named) <= outer for a in set().union(*held_by))
+
+    gone = set()
+    for node in sorted(named, key=lambda n: (mass[n], -n)):
+        held = mass[node]
+        if 2 * held <= mass[0] or beside_article(node):
+            gone.add(node)
+            while node >= 0:
+                mass[node] -= held
+                node = nodes[node][0]
+    out = [False] * len(nodes)
+    for node in range(1, len(nodes)):
+        out[node] = node in gone or out[nodes[node][0]]
+    return [b for b in blocks if not out[b[0]]]
+
+
+def main_text(html: str) -> str:
+    """Main text of a page, one line per block; empty if there is none."""
+    blocks, nodes, named = _blocks(html)
+    if not blocks:
+        return ""
+
+    node_paths = [""]
+    for parent, tag, _ in nodes[1:]:
+        node_paths.append(f"{node_paths[parent]}/{tag}")
+    blocks = _without_named(blocks, nodes, named)
+    if not blocks:
+        return ""
+    paths = [node_paths[node] for node, _, _ in blocks]
+    content, sums = _marked(paths, blocks)
 
     # Marked text below each node; then down from the root while one container holds most of it.
     mass, below, headed = defaultdict(int), defaultdict(set), set()

@@ -26,6 +26,17 @@ def test_plain_containers_are_told_apart_by_their_text():
     assert main_text(page).split("\n") == ["Harbour", *PARAGRAPHS]
 
 
+@pytest.mark.parametrize("wrapper", ["<form id='aspnetForm'>{}</form>", "<div class='page has-sidebar'>{}</div>", "<form><div class='widget'>{}</div></form>"])
+def test_a_name_does_not_hide_most_of_the_page(wrapper):
+    inner = f"<div class='sidebar'><p>Also read, today: this.</p></div><div><h2>Harbour</h2>{ARTICLE}</div>"
+    assert main_text(f"<body>{wrapper.format(inner)}<footer>&copy; Us</footer></body>").split("\n") == ["Harbour", *PARAGRAPHS]
+
+
+def test_long_comments_beside_an_article_are_left_out():
+    comments = "<p>First, as ever! Great, great article; more, please.</p>" * 9
+    assert main_text(f"<form><article>{ARTICLE}</article><div id='comments'>{comments}</div></form>").split("\n") == PARAGRAPHS
+
+
 @pytest.mark.parametrize("page", ["", "   ", "<html></html>", "<script>x", "<!-- never closed", "<div class='ad'>Buy!</div>"])
 def test_pages_without_text(page):
     assert main_text(page) == ""
