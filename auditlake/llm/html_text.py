@@ -4,8 +4,8 @@ A page is read as blocks of text, each at the end of a path of tags from the
 root. Text length and punctuation are summed per path; running prose has much
 of both per node, menus and notices have little. The two ratios are smoothed over the page order,
 fused, and held against a threshold; the nodes of the paths above it mark the
-content. The main text is everything in the smallest container that holds most
-of the marked text, so headings and short paragraphs stay. Elements that name
+content. The main text is the marked text and the headings, short paragraphs, lists
+and tables that stand between it or directly in the smallest container around it. Elements that name
 themselves as something else (menus, forms, adverts, comments) are left out before,
 unless most of the page's running text is in them and no article element stands
 beside them: many sites put a whole page into one form.
@@ -37,7 +37,8 @@ RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe",
 ASIDE = {"nav", "header", "footer", "aside", "form", "button", "menu", "dialog", "head", "fieldset"}
 VOID = {"br", "hr", "img", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr"}
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
-CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "table", "tbody", "tr", "center"}
+# Elements that arrange others; text of its own makes none of them a paragraph.
+CONTAINERS = {"", "html", "body", "main", "article", "section", "div", "center"}
 # Words in class, id or role that name something other than the article.
 NOT_ARTICLE = set(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
@@ -46,7 +47,6 @@ NOT_ARTICLE = set(
 )
 # An opening tag of the key ends an open element of the values.
 ENDS = {"li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
-DESCEND_SHARE = 0.7
 # Two words, or two characters of a script that puts no spaces between words.
 RUNNING = re.compile(r"\w\W+\w|[\u0e00-\u0eff\u3040-\u9fff]{2}")
 
@@ -199,31 +199,33 @@ def main_text(html: str) -> str:
     paths = [node_paths[node] for node, _, _ in blocks]
     content, sums = _marked(paths, blocks)
 
-    # Marked text below each node; then down from the root while one container holds most of it.
-    mass, below, headed = defaultdict(int), defaultdict(set), set()
-    for p, (node, text, _) in zip(paths, blocks):
-        if nodes[node][1] in ("h1", "h2"):
-            headed.add(nodes[node][0])
+    def containers(node: int) -> list[int]:  # innermost first
+        found = []
         while node >= 0:
-            mass[node] += len(text) if p in content else 0
-            below[nodes[node][0]].add(node)
+            if nodes[node][1] in arranging:
+                found.append(node)
             node = nodes[node][0]
-    root = 0
-    while root not in headed and (inner := [n for n in below[root] if nodes[n][1] in CONTAINERS]):
-        largest = max(inner, key=lambda n: (mass[n], -n))
-        if mass[largest] < DESCEND_SHARE * max(1, mass[root]):
-            break
-        root = largest
-
-    def inside(node: int) -> bool:
-        while nodes[node][2] > nodes[root][2]:
-            node = nodes[node][0]
-        return node == root
+        return found
+
+    arranging = CONTAINERS | {"td"}
+    marked = [i for i, p in enumerate(paths) if p in content]
+    around = set.intersection(*(set(containers(n)) for n in {blocks[i][0] for i in marked}))
+    smallest = max(around)
+    if not any(nodes[n][1] == "td" for n in around):  # the cells hold data, not parts of the page
+        arranging = CONTAINERS
 
     def menu(p: str) -> bool:  # paths of list entries that are links and nothing else
-        return p not in content and sums[p][0] > 2 and sums[p][1] < 0.1 * sums[p][3]
+        return sums[p][0] > 2 and sums[p][1] < 0.1 * sums[p][3]
+
+    def belongs(i: int) -> bool:
+        node = blocks[i][0]
+        if paths[i] in content:
+            return True
+        if menu(paths[i]) or nodes[node][1] in arranging and node != smallest:
+            return False
+        return marked[0] < i < marked[-1] or containers(node)[0] == smallest
 
-    return "\n".join(text for p, (node, text, _) in zip(paths, blocks) if inside(node) and not menu(p))
+    return "\n".join(text for i, (_, text, _) in enumerate(blocks) if belongs(i))
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

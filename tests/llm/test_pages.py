@@ -37,6 +37,12 @@ def test_long_comments_beside_an_article_are_left_out():
     assert main_text(f"<form><article>{ARTICLE}</article><div id='comments'>{comments}</div></form>").split("\n") == PARAGRAPHS
 
 
+def test_texts_of_low_score_stay_out_without_a_telling_name():
+    table = "<table><tr><td>Boats</td><td>12</td></tr></table>"
+    page = f"<body><div class='top'>Issue 7</div><h1>Harbour</h1>{ARTICLE}<div class='note'>Photo</div><h2>Later</h2>{ARTICLE}{table}<div class='legal'>All rights reserved</div></body>"
+    assert main_text(page).split("\n") == ["Harbour", *PARAGRAPHS, "Later", *PARAGRAPHS, "Boats", "12"]
+
+
 @pytest.mark.parametrize("page", ["", "   ", "<html></html>", "<script>x", "<!-- never closed", "<div class='ad'>Buy!</div>"])
 def test_pages_without_text(page):
     assert main_text(page) == ""
