@@ -5,7 +5,9 @@ root. Text length and punctuation are summed per path; running prose has much
 of both per node, menus and notices have little. The two ratios are smoothed over the page order,
 fused, and held against a threshold; the nodes of the paths above it mark the
 content. The main text is the marked text and the headings, short paragraphs, lists
-and tables that stand between it or directly in the smallest container around it. Elements that name
+and tables that stand between it or directly in the smallest container around it. Headings and paragraphs directly in a
+larger container around it belong too, as introductions often do, and so does
+all such text of an article element. Elements that name
 themselves as something else (menus, forms, adverts, comments) are left out before,
 unless most of the page's running text is in them and no article element stands
 beside them: many sites put a whole page into one form.
@@ -47,6 +49,7 @@ NOT_ARTICLE = set(
 )
 # An opening tag of the key ends an open element of the values.
 ENDS = {"li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
+PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
 # Two words, or two characters of a script that puts no spaces between words.
 RUNNING = re.compile(r"\w\W+\w|[\u0e00-\u0eff\u3040-\u9fff]{2}")
 
@@ -223,7 +226,11 @@ def main_text(html: str) -> str:
             return True
         if menu(paths[i]) or nodes[node][1] in arranging and node != smallest:
             return False
-        return marked[0] < i < marked[-1] or containers(node)[0] == smallest
+        holders = containers(node)
+        if marked[0] < i < marked[-1] or holders[0] == smallest or any(nodes[n][1] == "article" for n in around.intersection(holders)):
+            return True
+        # Below an article that lies directly in the page's body, the page's own small print begins.
+        return holders[0] in around and nodes[node][1] in PARAGRAPHS and (i < marked[0] or nodes[holders[0]][1] not in ("", "html", "body"))
 
     return "\n".join(text for i, (_, text, _) in enumerate(blocks) if belongs(i))
 

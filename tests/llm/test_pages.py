@@ -43,6 +43,16 @@ def test_texts_of_low_score_stay_out_without_a_telling_name():
     assert main_text(page).split("\n") == ["Harbour", *PARAGRAPHS, "Later", *PARAGRAPHS, "Boats", "12"]
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_short_paragraphs_around_a_long_body_stay(tag):
+    body = " ".join(PARAGRAPHS * 20)
+    page = f"<body><{tag}><p>It rained.</p><div>{body}</div><p>It stopped.</p></{tag}><p>&copy; Us</p></body>"
+    assert main_text(page).split("\n") == ["It rained.", body, "It stopped."]
+    rows = "".join(f"<tr><td>{body}</td></tr>" for _ in range(3))
+    page = f"<body><{tag}><p>It rained.</p><table>{rows}</table><p>It stopped.</p></{tag}></body>"
+    assert main_text(page).split("\n") == ["It rained.", body, body, body, "It stopped."]
+
+
 @pytest.mark.parametrize("page", ["", "   ", "<html></html>", "<script>x", "<!-- never closed", "<div class='ad'>Buy!</div>"])
 def test_pages_without_text(page):
     assert main_text(page) == ""
