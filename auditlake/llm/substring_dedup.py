@@ -161,4 +161,4 @@ def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
 def _words_digest():
     """Digest of the words of ``text`` joined by single spaces."""
     words = F.regexp_replace(F.col("text").cast("string"), r"[\x20\x09-\x0D]+", " ")
-    return F.sha2(F.regexp_replace(words, "^ | $", ""), 256)
+    return F.sha2(F.trim(words), 256)

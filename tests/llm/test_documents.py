@@ -118,6 +118,14 @@ def test_repeated_passages(docs, rows):
     assert any(r.n_removed for r in out)
 
 
+@pytest.mark.parametrize("end", ["\x85", "\u2028", "\u2029"])
+def test_passages_are_found_in_texts_that_end_in_a_line_separator(spark, end):
+    passage = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, f"first {passage} {end}"), (2, f"second {passage} {end}"), (3, f"third {passage}")]
+    out = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in out} == {1: 0, 2: 61, 3: 60}
+
+
 def test_quality_measures_and_verdicts(spark, docs, rows):
     out = quality_verdicts(docs).collect()
     assert Counter((r.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in out) == Counter((r[0], *plain.measures(r[1])) for r in rows)
