@@ -4,7 +4,7 @@ Fixed rules reject texts that are very short or mostly repeat themselves. For
 the rest, quantile sketches of each measure are built per language and source
 and merged per language and over all, and a text is rejected when a measure
 lies far outside the middle half of its own group. Groups too small to
-say what is usual take the merged sketch of their language, or of everything.
+say what is usual also allow what is usual in their language, or in everything.
 """
 
 from __future__ import annotations
@@ -83,17 +83,22 @@ def usual_ranges(measured: DataFrame, groups: list[str]) -> DataFrame:
     levels = [(groups, sketches)] + [(groups[:k], sketches.groupBy(*groups[:k]).agg(*merged)) for k in range(len(groups) - 1, -1, -1)]
     out = measured.select(*groups).distinct()
     for depth, (keys, level) in enumerate(levels):
-        level = level.where(F.col("n") >= (MIN_GROUP if keys else 1)).select(*(F.col(k).alias(f"_{k}") for k in keys), F.struct(*MEASURES).alias(f"level{depth}"))
+        level = level.select(*(F.col(k).alias(f"_{k}") for k in keys), F.struct("n", *MEASURES).alias(f"level{depth}"))
         same = F.lit(True)
         for k in keys:
             same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
         out = out.join(level, same, "left").drop(*(f"_{k}" for k in keys))
-    sketch = F.coalesce(*(f"level{d}" for d in range(len(levels))))
     ranges = []
     for m, (_, slack) in MEASURES.items():
-        low, high = (F.kll_sketch_get_quantile_double(sketch[m], F.lit(q)) for q in (0.25, 0.75))
-        reach = (high - low) * SPREAD + slack
-        ranges += [(low - reach).alias(f"{m}_low"), (high + reach).alias(f"{m}_high")]
+        lows, highs, small = [], [], F.lit(True)
+        for depth in range(len(levels)):
+            level = F.col(f"level{depth}")
+            low, high = (F.kll_sketch_get_quantile_double(level[m], F.lit(q)) for q in (0.25, 0.75))
+            reach = (high - low) * SPREAD + slack
+            lows.append(F.when(small, low - reach))
+            highs.append(F.when(small, high + reach))
+            small = small & (F.coalesce(level["n"], F.lit(0)) < MIN_GROUP)
+        ranges += [F.least(*lows).alias(f"{m}_low"), F.greatest(*highs).alias(f"{m}_high")]
     return out.select(*groups, *ranges)
 
 

@@ -136,6 +136,14 @@ def test_quality_measures_and_verdicts(spark, docs, rows):
     assert [i for i, kept in verdicts.items() if not kept] == [300]
 
 
+def test_a_small_source_is_judged_by_its_own_texts(spark):
+    prose = [(i, " ".join(f"word{(i * 7 + j) % 89}" for j in range(40)), "en", "news") for i in range(300)]
+    markup = [(1000 + i, " ".join(f"<t{(i * 7 + j) % 89}>" for j in range(40)), "en", "code") for i in range(20)]
+    markup.append((2000, " ".join(f"word{j}" for j in range(40)), "en", "code"))
+    out = quality_verdicts(spark.createDataFrame(prose + markup, "doc_id long, text string, lang string, source string")).collect()
+    assert [r.doc_id for r in out if not r.kept] == []
+
+
 def test_shards_are_contiguous_gapless_and_balanced(docs, rows):
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
     out = balanced_shards(docs.withColumn("bytes", size), 4, F.col("bytes"), [F.asc_nulls_last("doc_id"), F.xxhash64("text")])
