@@ -1,8 +1,8 @@
-"""The corpus jobs over the tables ``documents``, ``pages`` and ``labels``.
+"""The corpus jobs over the tables ``documents``, ``pages``, ``labels``, ``benchmark`` and ``embeddings``.
 
 Each function takes the session and the folder of the tables, runs one
-operator over the whole table and returns one row per document or page (or
-piece of one). The operators themselves return texts, spans and files; the
+operator over the whole table and returns one row per document, page or vector (or
+piece of one); phrases come as one ranking per language. The operators themselves return texts, spans and files; the
 jobs add lengths and digests, which are small enough to compare and store.
 """
 
@@ -13,6 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditlake.llm.centroids import cluster_vectors
+from auditlake.llm.decontamination import benchmark_hits
 from auditlake.llm.exact_dedup import exact_duplicates
 from auditlake.llm.html_text import extract_main_text
 from auditlake.llm.mixing import mix_counts
@@ -115,3 +117,18 @@ def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words each document loses because an earlier document has the same 50 words in a row."""
     kept = F.when(F.col("n_removed") == 0, F.col("words_sha256")).otherwise(F.sha2("kept_text", 256))
     return repeated_passages(_table(spark, tables_dir, "documents")).select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document lie in passages that benchmark items have too, and how many items those are."""
+    hits = benchmark_hits(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
+    return hits.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every complete vector, with its squared distance to the cluster's centroid."""
+    return cluster_vectors(_table(spark, tables_dir, "embeddings"))
