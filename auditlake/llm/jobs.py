@@ -19,6 +19,7 @@ from auditlake.llm.exact_dedup import exact_duplicates
 from auditlake.llm.html_text import extract_main_text
 from auditlake.llm.mixing import mix_counts
 from auditlake.llm.packing import pack, token_pieces
+from auditlake.llm.phrases import top_phrases
 from auditlake.llm.quality import quality_verdicts
 from auditlake.llm.sharding import balanced_shards
 from auditlake.llm.simhash import near_duplicate_groups
@@ -129,6 +130,11 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return top_phrases(_table(spark, tables_dir, "documents"))
+
+
 def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cluster of every complete vector, with its squared distance to the cluster's centroid."""
     return cluster_vectors(_table(spark, tables_dir, "embeddings"))
