@@ -6,15 +6,17 @@ counted. A shorter phrase occurs once for every window that begins with it, so
 a ROLLUP over the window's columns gives the counts of all phrases, of
 words and of whole languages.
 
-Most windows of a large corpus occur once. Before the rollup, windows that begin alike are
-brought together and lose the words that make them too rare to matter. Beginnings so
-common that one task would be too large for them are spread by the words that follow.
+Most windows of a large corpus occur once. So windows that begin with the same
+word travel together, as one row of text, and before the rollup they
+lose the words that make them too rare to matter. Beginnings so common that one
+task would be too large for them are spread by the words that follow.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from auditlake.session import cut_lineage
 LONGEST = 4
 MIN_COUNT, INSIDE_PERCENT, TOP = 30, 80, 2000
 CHUNK_TOKENS = 1 << 21
-SAMPLE_TEXTS, COMMON_SHARE = 5_000, 1 / 500
+SAMPLE_TEXTS, COMMON_SHARE = 2_000, 1 / 500
 WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 
 # Lower case, a line feed for each character that ends a piece, spaces between words.
@@ -41,32 +43,74 @@ def _tokens(text: bytes) -> list[bytes | None]:
     return out
 
 
-def _counted(langs: list[str], lengths: list[int], tokens: list[bytes | None], ahead: list[bytes | None]) -> pa.RecordBatch:
-    """Distinct windows that start in ``tokens``, which ``ahead`` follows, with their numbers.
-
-    Windows that begin alike come one after the other, which packs well.
-    """
-    words, lang = pa.array(tokens + ahead, pa.binary()).dictionary_encode(), pa.array(langs, pa.string()).dictionary_encode()
-    code = np.r_[words.indices.fill_null(-1).to_numpy().astype(np.int64) + 1, np.zeros(LONGEST, np.int64)]
-    n, size = len(tokens), len(words.dictionary) + 1
-    columns = [code[:n]]
-    for k in range(1, LONGEST):
-        columns.append(np.where(columns[-1] == 0, 0, code[k : k + n]))
-    starts = np.flatnonzero(columns[0])
-    columns = [c[starts] for c in columns]
-    spoken = np.repeat(lang.indices.to_numpy().astype(np.int64), lengths)[starts]
-    # Pairs of columns become ranks, so that one 64-bit key orders whole windows.
-    firsts, first = np.unique((spoken * size + columns[0]) * size + columns[1], return_inverse=True)
-    lasts, last = np.unique(columns[2] * size + columns[3], return_inverse=True)
-    keys, count = np.unique(first * len(lasts) + last, return_counts=True)
-    first, last = firsts[keys // len(lasts)], lasts[keys % len(lasts)]
-    named = lambda c: words.dictionary.take(pa.array(c - 1, mask=c == 0))
-    found = [named(first // size % size), named(first % size), named(last // size), named(last % size)]
-    return pa.RecordBatch.from_arrays([lang.dictionary.take(pa.array(first // size // size)), *found, pa.array(count)], names=["lang", *WORDS, "n"])
-
-
-def _windows(chunk: int):
-    """Counts windows of up to twice ``chunk`` tokens at a time; a longer text takes several turns."""
+class _Counted:
+    """Distinct windows that start in ``tokens``, which ``ahead`` follows, in order of their words' codes; ``count`` has their numbers."""
+
+    def __init__(self, langs: list[str], lengths: list[int], tokens: list[bytes | None], ahead: list[bytes | None]):
+        words, lang = pa.array(tokens + ahead, pa.binary()).dictionary_encode(), pa.array(langs, pa.binary()).dictionary_encode()
+        code = np.r_[words.indices.fill_null(-1).to_numpy().astype(np.int64) + 1, np.zeros(LONGEST, np.int64)]
+        n, size = len(tokens), len(words.dictionary) + 1
+        columns = [code[:n]]
+        for k in range(1, LONGEST):
+            columns.append(np.where(columns[-1] == 0, 0, code[k : k + n]))
+        starts = np.flatnonzero(columns[0])
+        columns = [c[starts] for c in columns]
+        spoken = np.repeat(lang.indices.to_numpy().astype(np.int64), lengths)[starts]
+        # Pairs of columns become ranks, so that one 64-bit key orders whole windows.
+        firsts, first = np.unique((spoken * size + columns[0]) * size + columns[1], return_inverse=True)
+        lasts, last = np.unique(columns[2] * size + columns[3], return_inverse=True)
+        keys, self.count = np.unique(first * len(lasts) + last, return_counts=True)
+        first, last = firsts[keys // len(lasts)], lasts[keys % len(lasts)]
+        self.lang, self.words = lang.dictionary, words.dictionary
+        self.codes = [first // size // size, first // size % size, first % size, last // size, last % size]
+
+    def column(self, k: int, at=slice(None)) -> pa.Array:
+        """The language (0) or the k-th word of the windows; null past the end of a piece."""
+        code = self.codes[k][at]
+        return self.words.take(pa.array(code - 1, mask=code == 0)) if k else self.lang.take(pa.array(code))
+
+    def starting(self, beginnings: list[tuple]) -> np.ndarray:
+        """Which windows begin with one of ``beginnings``, which are a language and equally many words."""
+        found = np.zeros(len(self.count), bool)
+        if beginnings and len(found):
+            wanted = [pc.index_in(pa.array(c, pa.binary()), self.words if k else self.lang).fill_null(-2).to_numpy() + (k > 0) for k, c in enumerate(zip(*beginnings))]
+            for begin in zip(*wanted):
+                low, high = 0, len(found)  # windows are in order of their codes
+                for k, code in enumerate(begin):
+                    low, high = low + np.searchsorted(self.codes[k][low:high], [code, code + 1])
+                found[low:high] = True
+        return found
+
+    def packed(self, common: list[list[tuple]]) -> pa.RecordBatch:
+        """One row per first word, or per longer beginning where the shorter one is common.
+
+        ``pairs`` is text: for each second word ``number word:``, then ``number word word`` for each way to go on. The signs between never occur in words.
+        """
+        depth = np.ones(len(self.count), np.int64)
+        for k, beginnings in enumerate(common, 2):
+            depth[self.starting(beginnings)] = k
+        fresh, changes = np.r_[True, np.zeros(len(depth) - 1, bool)] if len(depth) else np.zeros(0, bool), []
+        for c in self.codes:
+            fresh = fresh | np.r_[True, c[1:] != c[:-1]][: len(c)]
+            changes.append(fresh)
+        row = np.choose(depth - 1, changes[1:])
+        pair = row | changes[2]
+        rows, pairs = np.flatnonzero(row), np.flatnonzero(pair)
+        text = lambda n: pc.cast(pc.cast(pa.array(n), pa.string()), pa.binary())
+        join = lambda *columns: pc.binary_join_element_wise(*columns, b" ", null_handling="skip")
+        grouped = lambda values, starts, sign: pc.binary_join(pa.ListArray.from_arrays(pa.array(np.r_[starts, len(values)], pa.int32()), values), sign)
+        ways = grouped(join(text(self.count), self.column(3), self.column(4)), pairs, b",")
+        seconds = join(text(np.add.reduceat(self.count, pairs) if len(pairs) else self.count), self.column(2, pairs))
+        packed = grouped(pc.binary_join_element_wise(seconds, ways, b":"), np.searchsorted(pairs, rows), b";")
+        none = pa.repeat(pa.scalar(b"", pa.binary()), len(rows))
+        route = pc.choose(pa.array(depth[rows] - 1), none, *(join(none, *(self.column(k, rows) for k in range(2, d + 1))) for d in range(2, LONGEST + 1)))
+        return pa.RecordBatch.from_arrays(
+            [self.column(0, rows), self.column(1, rows), route, pa.array(depth[rows].astype(np.int32)), packed], names=["lang", "w1", "route", "depth", "pairs"]
+        )
+
+
+def _in_stretches(chunk: int, result):
+    """``result`` of the windows of up to twice ``chunk`` tokens at a time; a longer text takes several turns."""
 
     def run(batches):
         langs, lengths, tokens = [], [], []
@@ -79,60 +123,74 @@ def _windows(chunk: int):
                     lengths.append(len(part))
                     tokens += part
                     if len(tokens) >= chunk:
-                        yield from _resized(_counted(langs, lengths, tokens, new[end : end + LONGEST - 1]))
+                        yield from _resized(result(_Counted(langs, lengths, tokens, new[end : end + LONGEST - 1])))
                         langs, lengths, tokens = [], [], []
         if tokens:
-            yield from _resized(_counted(langs, lengths, tokens, []))
+            yield from _resized(result(_Counted(langs, lengths, tokens, [])))
 
     return run
 
 
-def _resized(batch: pa.RecordBatch, rows: int = 20_000):
+def _resized(batch: pa.RecordBatch, rows: int = 5_000):
     return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
 
 
-def window_counts(docs: DataFrame, text: str = "text", lang: str = "lang", chunk: int = CHUNK_TOKENS) -> DataFrame:
-    """``lang, w1 to w4, n``: the longest windows, counted per stretch of texts. ``w2`` to ``w4`` are null past the end of a piece."""
-    rows = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).cast("binary").alias("text"))
-    return rows.mapInArrow(_windows(chunk), "lang string, w1 binary, w2 binary, w3 binary, w4 binary, n long")
+def _texts(docs: DataFrame, text: str, lang: str) -> DataFrame:
+    return docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).cast("binary").alias("lang"), F.coalesce(text, F.lit("")).cast("binary").alias("text"))
 
 
-def _common_beginnings(docs: DataFrame, text: str, lang: str) -> DataFrame:
-    """``lang, w1, w2, thirds``: word pairs that begin a large share of the windows of a sample, and third words for which that still holds.
+def common_beginnings(docs: DataFrame, text: str = "text", lang: str = "lang") -> list[list[tuple]]:
+    """Beginnings of 1, 2 and 3 words that hold more than ``COMMON_SHARE`` of the windows in a sample, so there are few of each length.
 
-    Only the balance of tasks depends on the sample, never a count. There are at most 1 / ``COMMON_SHARE`` rows.
+    Only the balance of tasks depends on the sample, never a count.
     """
+    def listed(found: _Counted) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([found.column(k) for k in range(LONGEST)], names=["lang", *WORDS[:-1]])
+
     share = min(1.0, SAMPLE_TEXTS / max(1, docs.count()))
-    seen = window_counts(docs.sample(share, seed=1), text, lang).groupBy("lang", "w1", "w2", "w3").agg(F.count(F.lit(1)).alias("n"))
-    seen = cut_lineage(seen)
+    seen = _texts(docs.sample(share, seed=1), text, lang).mapInArrow(_in_stretches(CHUNK_TOKENS, listed), "lang binary, w1 binary, w2 binary, w3 binary")
+    seen = cut_lineage(seen.groupBy("lang", *WORDS[:-1]).agg(F.count(F.lit(1)).alias("n")))
     least = (seen.agg(F.sum("n")).first()[0] or 0) * COMMON_SHARE
-    thirds = F.array_compact(F.collect_list(F.when(F.col("n") > least, F.col("w3"))))
-    return seen.groupBy("lang", "w1", "w2").agg(F.sum("n").alias("n"), thirds.alias("thirds")).where((F.col("n") > least) & F.col("w2").isNotNull()).drop("n")
+    out = []
+    for k in range(1, LONGEST):
+        begin = ["lang", *WORDS[:k]]
+        often = seen.where(F.col(f"w{k}").isNotNull()).groupBy(*begin).agg(F.sum("n").alias("n")).where(F.col("n") > least)
+        out.append([tuple(bytes(v) for v in r) for r in often.select(*begin).collect()])
+    return out
 
 
-def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", min_count: int = MIN_COUNT) -> DataFrame:
+def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", min_count: int = MIN_COUNT, chunk: int = CHUNK_TOKENS) -> DataFrame:
     """``lang, words, n``: every phrase of 1 to 4 words that occurs at least ``min_count`` times; an empty list counts all words of the language."""
-    common = cut_lineage(_common_beginnings(docs, text, lang))
-    windows = window_counts(docs, text, lang).join(F.broadcast(common), ["lang", "w1", "w2"], "left")
-    # How many first words stay whatever their count here, because their windows are in several tasks.
-    spread = F.when(F.col("thirds").isNull(), 1).when(F.array_contains("thirds", F.col("w3")), 3).otherwise(2)
-    windows = windows.withColumn("spread", spread).withColumn(
-        "task_key", F.xxhash64("lang", "w1", "w2", F.when(F.col("spread") > 1, F.col("w3")), F.when(F.col("spread") > 2, F.col("w4")))
-    )
-    windows = windows.select("task_key", "lang", *WORDS, "spread", "n").repartition("task_key")
+    common = common_beginnings(docs, text, lang)
+    task = ["lang", "w1", "route"]
+    rows = _texts(docs, text, lang).mapInArrow(_in_stretches(chunk, lambda found: found.packed(common)), "lang binary, w1 binary, route binary, depth int, pairs binary")
+    rows = rows.repartition(*task)
 
     def often(k: int) -> Column:
-        here = F.sum("n").over(Window.partitionBy("task_key", "lang", *WORDS[:k]))
-        return (here >= min_count) | (F.col("spread") >= k)
-
-    cut = windows.select("task_key", "lang", "w1", *[F.when(often(k), F.col(f"w{k}")).alias(f"w{k}") for k in range(2, LONGEST + 1)], "n")
-    cut = cut.groupBy("task_key", "lang", *WORDS).agg(F.sum("n").alias("n"))
+        """Whether the first k words of a window are common enough to count, or were told apart to spread them."""
+        return (F.sum("n").over(Window.partitionBy(*task, *WORDS[1:k])) >= min_count) | (F.col("depth") > k)
+
+    pairs = rows.select(*task, "depth", F.explode(F.split(F.col("pairs").cast("string"), ";")).alias("pair"))
+    head = F.substring_index("pair", ":", 1)
+    pairs = pairs.select(*task, "depth", F.substring_index(head, " ", 1).cast("long").alias("n"), F.nullif(F.split_part(head, F.lit(" "), F.lit(2)), F.lit("")).alias("w2"),
+                         F.substring_index("pair", ":", -1).alias("ways"))
+    pairs = pairs.withColumn("often", often(2))
+    # What follows a rare pair does not matter: such pairs become one row per first word.
+    pairs = pairs.groupBy(*task, "depth", F.when(F.col("often"), F.col("w2")).alias("w2"), F.when(F.col("often"), F.col("ways")).alias("ways")).agg(
+        F.sum("n").alias("all"), F.count(F.lit(1)).alias("times")
+    )
+    way = F.split("way", " ")
+    windows = pairs.select(*task, "depth", "w2", "all", "times", F.explode_outer(F.split("ways", ",")).alias("way")).select(
+        *task, "depth", "w2", F.get(way, F.lit(1)).alias("w3"), F.get(way, F.lit(2)).alias("w4"),
+        F.coalesce(F.get(way, F.lit(0)).cast("long") * F.col("times"), F.col("all")).alias("n"),
+    )
+    cut = windows.select(*task, "w2", *[F.when(often(k), F.col(f"w{k}")).alias(f"w{k}") for k in range(3, LONGEST + 1)], "n")
+    cut = cut.groupBy(*task, *WORDS[1:]).agg(F.sum("n").alias("n")).withColumns({"lang": F.col("lang").cast("string"), "w1": F.col("w1").cast("string")})
     rolled = cut.rollup("lang", *WORDS).agg(F.sum("n").alias("n"), F.grouping_id().alias("left_out"))
-    words = F.array_compact(F.array(*[F.col(w).cast("string") for w in WORDS])).alias("words")
+    words = F.array_compact(F.array(*WORDS)).alias("words")
     # A row that groups by k words stands for a phrase only if it has k words.
-    complete = F.size("words") == LONGEST - F.bit_count("left_out")
-    rolled = rolled.select("lang", words, "n", "left_out").where(complete & ((F.col("n") >= min_count) | (F.size("words") == 0)))
-    return rolled.select("lang", "words", "n")
+    rolled = rolled.select("lang", words, "n", (LONGEST - F.bit_count("left_out")).alias("grouped")).where(F.size("words") == F.col("grouped"))
+    return rolled.where((F.col("n") >= min_count) | (F.size("words") == 0)).select("lang", "words", "n")
 
 
 def _joined(words: Column) -> Column:
