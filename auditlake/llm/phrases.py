@@ -24,7 +24,7 @@ from auditlake.session import cut_lineage
 
 LONGEST = 4
 MIN_COUNT, INSIDE_PERCENT, TOP = 30, 80, 2000
-CHUNK_TOKENS = 1 << 21
+CHUNK_TOKENS, HELD_BYTES = 1 << 20, 1 << 24
 SAMPLE_TEXTS, COMMON_SHARE = 2_000, 1 / 500
 WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 
@@ -43,70 +43,150 @@ def _tokens(text: bytes) -> list[bytes | None]:
     return out
 
 
+def _summed(columns: list[np.ndarray], n: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Distinct rows of ``columns`` (numbers from 0), in ascending order, and the sum of ``n`` for each."""
+    if not len(n):
+        return columns, n
+    key, top = columns[0], int(columns[0].max()) + 1
+    for c in columns[1:]:
+        width = int(c.max()) + 1
+        if top * width >= 1 << 62:
+            key = np.unique(key, return_inverse=True)[1]  # ranks need fewer bits
+            top = int(key.max()) + 1
+        key, top = key * width + c, top * width
+    order = np.argsort(key, kind="stable")
+    starts = np.flatnonzero(np.diff(key[order], prepend=-1))
+    return [c[order[starts]] for c in columns], np.add.reduceat(n[order], starts)
+
+
+def _changes(columns: list[np.ndarray]) -> list[np.ndarray]:
+    """For each k, where the first k + 1 of the columns differ from the row before."""
+    out, fresh = [], np.arange(len(columns[0])) == 0
+    for c in columns:
+        fresh = fresh | (np.diff(c, prepend=c[:1]) != 0)
+        out.append(fresh)
+    return out
+
+
+def _named(words: pa.Array, code: np.ndarray) -> pa.Array:
+    """Words by their codes, which start at 1; 0 is null."""
+    return words.take(pa.array(code - 1, mask=code == 0))
+
+
 class _Counted:
     """Distinct windows that start in ``tokens``, which ``ahead`` follows, in order of their words' codes; ``count`` has their numbers."""
 
     def __init__(self, langs: list[str], lengths: list[int], tokens: list[bytes | None], ahead: list[bytes | None]):
         words, lang = pa.array(tokens + ahead, pa.binary()).dictionary_encode(), pa.array(langs, pa.binary()).dictionary_encode()
         code = np.r_[words.indices.fill_null(-1).to_numpy().astype(np.int64) + 1, np.zeros(LONGEST, np.int64)]
-        n, size = len(tokens), len(words.dictionary) + 1
-        columns = [code[:n]]
+        n = len(tokens)
+        columns = [np.repeat(lang.indices.to_numpy().astype(np.int64) + 1, lengths), code[:n]]
         for k in range(1, LONGEST):
             columns.append(np.where(columns[-1] == 0, 0, code[k : k + n]))
-        starts = np.flatnonzero(columns[0])
-        columns = [c[starts] for c in columns]
-        spoken = np.repeat(lang.indices.to_numpy().astype(np.int64), lengths)[starts]
-        # Pairs of columns become ranks, so that one 64-bit key orders whole windows.
-        firsts, first = np.unique((spoken * size + columns[0]) * size + columns[1], return_inverse=True)
-        lasts, last = np.unique(columns[2] * size + columns[3], return_inverse=True)
-        keys, self.count = np.unique(first * len(lasts) + last, return_counts=True)
-        first, last = firsts[keys // len(lasts)], lasts[keys % len(lasts)]
+        starts = np.flatnonzero(columns[1])
         self.lang, self.words = lang.dictionary, words.dictionary
-        self.codes = [first // size // size, first // size % size, first % size, last // size, last % size]
+        self.codes, self.count = _summed([c[starts] for c in columns], np.ones(len(starts), np.int64))
 
     def column(self, k: int, at=slice(None)) -> pa.Array:
         """The language (0) or the k-th word of the windows; null past the end of a piece."""
-        code = self.codes[k][at]
-        return self.words.take(pa.array(code - 1, mask=code == 0)) if k else self.lang.take(pa.array(code))
+        return _named(self.words if k else self.lang, self.codes[k][at])
 
     def starting(self, beginnings: list[tuple]) -> np.ndarray:
         """Which windows begin with one of ``beginnings``, which are a language and equally many words."""
         found = np.zeros(len(self.count), bool)
-        if beginnings and len(found):
-            wanted = [pc.index_in(pa.array(c, pa.binary()), self.words if k else self.lang).fill_null(-2).to_numpy() + (k > 0) for k, c in enumerate(zip(*beginnings))]
-            for begin in zip(*wanted):
-                low, high = 0, len(found)  # windows are in order of their codes
-                for k, code in enumerate(begin):
-                    low, high = low + np.searchsorted(self.codes[k][low:high], [code, code + 1])
-                found[low:high] = True
+        wanted = [pc.index_in(pa.array(c, pa.binary()), self.words if k else self.lang).fill_null(-2).to_numpy() + 1 for k, c in enumerate(zip(*beginnings))]
+        for begin in zip(*wanted):
+            low, high = 0, len(found)  # windows are in order of their codes
+            for k, code in enumerate(begin):
+                low, high = low + np.searchsorted(self.codes[k][low:high], [code, code + 1])
+            found[low:high] = True
         return found
 
     def packed(self, common: list[list[tuple]]) -> pa.RecordBatch:
-        """One row per first word, or per longer beginning where the shorter one is common.
+        """One row per first word, or per longer beginning (of ``depth`` words) where the shorter one is common.
 
-        ``pairs`` is text: for each second word ``number word:``, then ``number word word`` for each way to go on. The signs between never occur in words.
+        ``windows`` lists how often each window occurs and the words after the first: ``1 in the end,2 in a``. Words hold no commas or spaces.
         """
         depth = np.ones(len(self.count), np.int64)
         for k, beginnings in enumerate(common, 2):
             depth[self.starting(beginnings)] = k
-        fresh, changes = np.r_[True, np.zeros(len(depth) - 1, bool)] if len(depth) else np.zeros(0, bool), []
-        for c in self.codes:
-            fresh = fresh | np.r_[True, c[1:] != c[:-1]][: len(c)]
-            changes.append(fresh)
-        row = np.choose(depth - 1, changes[1:])
-        pair = row | changes[2]
-        rows, pairs = np.flatnonzero(row), np.flatnonzero(pair)
-        text = lambda n: pc.cast(pc.cast(pa.array(n), pa.string()), pa.binary())
+        rows = np.flatnonzero(np.choose(depth - 1, _changes(self.codes)[1:]))
         join = lambda *columns: pc.binary_join_element_wise(*columns, b" ", null_handling="skip")
-        grouped = lambda values, starts, sign: pc.binary_join(pa.ListArray.from_arrays(pa.array(np.r_[starts, len(values)], pa.int32()), values), sign)
-        ways = grouped(join(text(self.count), self.column(3), self.column(4)), pairs, b",")
-        seconds = join(text(np.add.reduceat(self.count, pairs) if len(pairs) else self.count), self.column(2, pairs))
-        packed = grouped(pc.binary_join_element_wise(seconds, ways, b":"), np.searchsorted(pairs, rows), b";")
+        number = pc.cast(pc.cast(pa.array(self.count), pa.string()), pa.binary())
+        windows = join(number, *(self.column(k) for k in range(2, LONGEST + 1)))
+        windows = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.r_[rows, len(windows)], pa.int32()), windows), b",")
         none = pa.repeat(pa.scalar(b"", pa.binary()), len(rows))
         route = pc.choose(pa.array(depth[rows] - 1), none, *(join(none, *(self.column(k, rows) for k in range(2, d + 1))) for d in range(2, LONGEST + 1)))
-        return pa.RecordBatch.from_arrays(
-            [self.column(0, rows), self.column(1, rows), route, pa.array(depth[rows].astype(np.int32)), packed], names=["lang", "w1", "route", "depth", "pairs"]
-        )
+        return pa.RecordBatch.from_arrays([self.column(0, rows), self.column(1, rows), route, pa.array(depth[rows].astype(np.int32)), windows], names=_PACKED)
+
+
+_PACKED = ["lang", "w1", "route", "depth", "windows"]
+
+
+def _merged(packed: pa.Table, min_count: int, whole: np.ndarray) -> pa.RecordBatch:
+    """Summed windows of rows in order of their beginnings, without words that make a window rarer than ``min_count``.
+
+    A word stays if the rows with its beginning are not all here: beyond the first row's beginning where ``whole``
+    is false for a row, and within the words that tell tasks apart.
+    """
+    begin = [packed.column(c).combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64) for c in _PACKED[:3]]
+    group = np.cumsum(_changes(begin)[-1]) - 1
+    first = np.flatnonzero(np.diff(group, prepend=-1))
+    windows = pc.split_pattern(packed.column("windows").combine_chunks(), b",")
+    group_of = np.repeat(group, windows.value_lengths().to_numpy(zero_copy_only=False))
+    parts = pc.split_pattern(windows.flatten(), b" ")
+    length, at = parts.value_lengths().to_numpy(zero_copy_only=False), parts.offsets.to_numpy()[:-1]
+    parts = parts.values
+    number = pc.cast(pc.cast(parts.take(pa.array(at)), pa.string()), pa.int64()).to_numpy()
+    words = parts.dictionary_encode()
+    code = np.r_[words.indices.to_numpy().astype(np.int64) + 1, np.zeros(LONGEST, np.int64)]
+    columns, number = _summed([group_of, *(np.where(length > k, code[at + k], 0) for k in range(1, LONGEST))], number)
+    fixed = np.where(whole, packed.column("depth").to_numpy(), LONGEST + 1)[first][columns[0]]
+    for k, fresh in enumerate(_changes(columns)[1:], 2):
+        starts = np.flatnonzero(fresh)
+        total = np.repeat(np.add.reduceat(number, starts), np.diff(np.r_[starts, len(number)]))
+        columns[k - 1] = np.where((total >= min_count) | (fixed > k), columns[k - 1], 0)
+    columns, number = _summed(columns, number)
+    rows = pa.array(first[columns[0]])
+    named = [packed.column(c).combine_chunks().take(rows) for c in ("lang", "w1")]
+    return pa.RecordBatch.from_arrays([*named, *(_named(words.dictionary, c) for c in columns[1:]), pa.array(number)], names=["lang", *WORDS, "n"])
+
+
+def _beginning(packed: pa.Table, begin: tuple | None) -> np.ndarray:
+    """Which rows have this language, first word and route."""
+    if begin is None:
+        return np.zeros(packed.num_rows, bool)
+    return np.logical_and.reduce([pc.equal(packed.column(c), pa.scalar(v, pa.binary())).to_numpy() for c, v in zip(_PACKED, begin)])
+
+
+def _merge_sorted(min_count: int, held_bytes: int):
+    """Merges packed rows that come in order of their beginnings, a bounded number of bytes at a time."""
+
+    def run(batches):
+        held, size, cut = [], 0, None  # cut: a beginning of which rows were merged already
+
+        def merge(rows: pa.Table, whole: bool):
+            return _resized(_merged(rows, min_count, ~_beginning(rows, cut) if whole else np.zeros(rows.num_rows, bool)))
+
+        for batch in batches:
+            held.append(batch)
+            size += batch.nbytes
+            if size < held_bytes:
+                continue
+            rows = pa.Table.from_batches(held)
+            last = tuple(rows.column(c)[-1].as_py() for c in _PACKED[:3])
+            done = rows.num_rows - int(_beginning(rows, last).sum())
+            if done:
+                yield from merge(rows.slice(0, done), True)
+                held = rows.slice(done).to_batches()
+            else:
+                yield from merge(rows, False)
+                held, cut = [], last
+            size = sum(b.nbytes for b in held)
+        if held:
+            yield from merge(pa.Table.from_batches(held), True)
+
+    return run
 
 
 def _in_stretches(chunk: int, result):
@@ -159,34 +239,19 @@ def common_beginnings(docs: DataFrame, text: str = "text", lang: str = "lang") -
     return out
 
 
-def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", min_count: int = MIN_COUNT, chunk: int = CHUNK_TOKENS) -> DataFrame:
-    """``lang, words, n``: every phrase of 1 to 4 words that occurs at least ``min_count`` times; an empty list counts all words of the language."""
+def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", min_count: int = MIN_COUNT, chunk: int = CHUNK_TOKENS, held_bytes: int = HELD_BYTES) -> DataFrame:
+    """``lang, words, n``: every phrase of 1 to 4 words that occurs at least ``min_count`` times; an empty list counts all words of the language.
+
+    A task works on up to twice ``chunk`` tokens, then on ``held_bytes`` of packed windows, at a time; results do not depend on either.
+    """
     common = common_beginnings(docs, text, lang)
-    task = ["lang", "w1", "route"]
-    rows = _texts(docs, text, lang).mapInArrow(_in_stretches(chunk, lambda found: found.packed(common)), "lang binary, w1 binary, route binary, depth int, pairs binary")
-    rows = rows.repartition(*task)
-
-    def often(k: int) -> Column:
-        """Whether the first k words of a window are common enough to count, or were told apart to spread them."""
-        return (F.sum("n").over(Window.partitionBy(*task, *WORDS[1:k])) >= min_count) | (F.col("depth") > k)
-
-    pairs = rows.select(*task, "depth", F.explode(F.split(F.col("pairs").cast("string"), ";")).alias("pair"))
-    head = F.substring_index("pair", ":", 1)
-    pairs = pairs.select(*task, "depth", F.substring_index(head, " ", 1).cast("long").alias("n"), F.nullif(F.split_part(head, F.lit(" "), F.lit(2)), F.lit("")).alias("w2"),
-                         F.substring_index("pair", ":", -1).alias("ways"))
-    pairs = pairs.withColumn("often", often(2))
-    # What follows a rare pair does not matter: such pairs become one row per first word.
-    pairs = pairs.groupBy(*task, "depth", F.when(F.col("often"), F.col("w2")).alias("w2"), F.when(F.col("often"), F.col("ways")).alias("ways")).agg(
-        F.sum("n").alias("all"), F.count(F.lit(1)).alias("times")
-    )
-    way = F.split("way", " ")
-    windows = pairs.select(*task, "depth", "w2", "all", "times", F.explode_outer(F.split("ways", ",")).alias("way")).select(
-        *task, "depth", "w2", F.get(way, F.lit(1)).alias("w3"), F.get(way, F.lit(2)).alias("w4"),
-        F.coalesce(F.get(way, F.lit(0)).cast("long") * F.col("times"), F.col("all")).alias("n"),
+    packed = _texts(docs, text, lang).mapInArrow(
+        _in_stretches(chunk, lambda found: found.packed(common)), "lang binary, w1 binary, route binary, depth int, windows binary"
     )
-    cut = windows.select(*task, "w2", *[F.when(often(k), F.col(f"w{k}")).alias(f"w{k}") for k in range(3, LONGEST + 1)], "n")
-    cut = cut.groupBy(*task, *WORDS[1:]).agg(F.sum("n").alias("n")).withColumns({"lang": F.col("lang").cast("string"), "w1": F.col("w1").cast("string")})
-    rolled = cut.rollup("lang", *WORDS).agg(F.sum("n").alias("n"), F.grouping_id().alias("left_out"))
+    packed = packed.repartition("w1", "lang", "route").sortWithinPartitions("w1", "lang", "route")
+    merged = packed.mapInArrow(_merge_sorted(min_count, held_bytes), "lang binary, w1 binary, w2 binary, w3 binary, w4 binary, n long")
+    merged = merged.select(*(F.col(c).cast("string").alias(c) for c in ("lang", *WORDS)), "n")
+    rolled = merged.rollup("lang", *WORDS).agg(F.sum("n").alias("n"), F.grouping_id().alias("left_out"))
     words = F.array_compact(F.array(*WORDS)).alias("words")
     # A row that groups by k words stands for a phrase only if it has k words.
     rolled = rolled.select("lang", words, "n", (LONGEST - F.bit_count("left_out")).alias("grouped")).where(F.size("words") == F.col("grouped"))

@@ -53,11 +53,11 @@ def test_phrases_equal_a_count_of_every_phrase(spark, monkeypatch, share):
     assert sorted(tuple(r) for r in got.collect()) == plain_phrases(docs)
 
 
-@pytest.mark.parametrize("chunk", [700])
-def test_counts_do_not_depend_on_how_texts_are_cut(spark, chunk):
+@pytest.mark.parametrize("chunk, held_bytes", [(700, 1 << 24), (5000, 1), (5000, 3000)])
+def test_counts_do_not_depend_on_how_work_is_cut(spark, chunk, held_bytes):
     docs = spark.createDataFrame(make_docs(), SCHEMA)
     rows = lambda df: {(r.lang, *r.words): r.n for r in df.collect()}
-    assert rows(phrases.phrase_counts(docs, chunk=chunk)) == rows(phrases.phrase_counts(docs))
+    assert rows(phrases.phrase_counts(docs, chunk=chunk, held_bytes=held_bytes)) == rows(phrases.phrase_counts(docs))
 
 
 def test_limits_and_empty_tables(spark):
