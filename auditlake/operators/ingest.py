@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 
 from auditlake.operators.audit_parse import (
     DEFAULT_YARN_SKIP_FIELD_COUNTS,
+    KIND_TOPICS,
     REJECTED,
     SKIPPED,
     STORED,
     parse_audit,
     record_columns,
 )
-from auditlake.schemas import AUDIT_REJECTS, MESSAGE_KEY, RECORD_SCHEMAS, SKIPPED_POSITIONS
+from auditlake.operators.topic_log import positions_rows
+from auditlake.schemas import AUDIT_REJECTS, MESSAGE_KEY, RECORD_SCHEMAS, SKIPPED_POSITIONS, STREAM_POSITIONS
 from auditlake.session import cut_lineage
-from auditlake.sources import store
+from auditlake.sources import ledger, store
 
 log = logging.getLogger(__name__)
 
@@ -48,26 +50,40 @@ def store_batch(
     day_basis: str = "ingest",
     yarn_skip_field_counts=DEFAULT_YARN_SKIP_FIELD_COUNTS,
 ) -> dict[str, int]:
-    """Parse ``messages`` of one kind and append new records and rejects to the store.
+    """Parse the messages of one kind that the ledger does not hold yet, and store them.
 
-    Returns counts of newly stored records and rejects.
+    Returns how many new messages were stored, rejected and skipped.
     """
-    parsed = with_day(parse_audit(messages, kind, yarn_skip_field_counts), day_basis).persist()
+    spark = messages.sparkSession
+    ledger.recover(spark, root, kind)
+    new = ledger.without_held(messages.where(F.col("topic") == KIND_TOPICS[kind]), ledger.read_ledger(spark, root, kind))
+    parsed = parse_audit(new, kind, yarn_skip_field_counts).persist()
     try:
-        records = parsed.where(F.col("outcome") == STORED).select(*record_columns(kind))
-        rejects = parsed.where(F.col("outcome") == REJECTED).select(
-            *MESSAGE_KEY, F.lit(kind).alias("kind"), "raw_line", "reason", "day"
-        )
-        skipped = parsed.where(F.col("outcome") == SKIPPED).select(*MESSAGE_KEY, "day")
-        stored = store.append_new(records, store.records_path(root, kind), RECORD_SCHEMAS[kind])
-        rejected = store.append_new(rejects, store.rejects_path(root, kind), AUDIT_REJECTS)
-        n_skipped = store.append_new(skipped, store.skipped_path(root, kind), SKIPPED_POSITIONS)
-        log.info("%s batch: %d new records, %d new rejects, %d skipped", kind, stored, rejected, n_skipped)
-        return {"stored": stored, "rejected": rejected, "skipped": n_skipped}
+        counts = {r.outcome: r.n for r in parsed.select(*MESSAGE_KEY, "outcome").distinct().groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
+        if counts:
+            ledger.begin_batch(parsed, root, kind)
+            for outcome, (rows, path, schema) in _tables(with_day(parsed, day_basis), kind, root).items():
+                if outcome in counts:
+                    store.append(rows, path, schema)
+            ledger.finish_batch(spark, root, kind)
+        log.info("%s batch: new messages by outcome: %s", kind, counts)
+        return {outcome: counts.get(outcome, 0) for outcome in (STORED, REJECTED, SKIPPED)}
     finally:
         parsed.unpersist()
 
 
+def _tables(parsed: DataFrame, kind: str, root: str) -> dict:
+    """Per outcome: the rows to store, their folder and their schema."""
+    return {
+        STORED: (parsed.where(F.col("outcome") == STORED).select(*record_columns(kind)), store.records_path(root, kind), RECORD_SCHEMAS[kind]),
+        REJECTED: (
+            parsed.where(F.col("outcome") == REJECTED).select(*MESSAGE_KEY, F.lit(kind).alias("kind"), "raw_line", "reason", "day"),
+            store.rejects_path(root, kind), AUDIT_REJECTS,
+        ),
+        SKIPPED: (parsed.where(F.col("outcome") == SKIPPED).select(*MESSAGE_KEY, "day"), store.skipped_path(root, kind), SKIPPED_POSITIONS),
+    }
+
+
 def ingest_batch(messages: DataFrame, root: str, kinds=("hdfs", "hive", "yarn"), day_basis: str = "ingest") -> dict:
     """Ingest a whole table of messages into the store (a batch run of the streaming ingest)."""
     return {kind: store_batch(messages, kind, root, day_basis) for kind in kinds}
@@ -101,50 +117,57 @@ def stored_outcomes(spark, root: str, kinds=("hdfs", "hive", "yarn")) -> DataFra
 
 
 def reingest_day(messages: DataFrame, root: str, day, kinds=("hdfs", "hive", "yarn")) -> None:
-    """Parse one arrival day again and replace that day's records and rejects; other days are untouched."""
+    """Parse one arrival day again and replace what is stored of that day; other days are untouched."""
     d = F.lit(str(day)).cast("date")
     todays = messages.where(F.to_date("ingest_time") == d)
     for kind in kinds:
         parsed = parse_audit(todays, kind).persist()
         try:
-            records = parsed.where(F.col("outcome") == STORED).select(*record_columns(kind))
-            rejects = parsed.where(F.col("outcome") == REJECTED).select(
-                *MESSAGE_KEY, F.lit(kind).alias("kind"), "raw_line", "reason", "day"
-            )
-            store.replace_days(records, store.records_path(root, kind), RECORD_SCHEMAS[kind], [day])
-            store.replace_days(rejects, store.rejects_path(root, kind), AUDIT_REJECTS, [day])
+            for rows, path, schema in _tables(parsed, kind, root).values():
+                store.replace_days(rows, path, schema, [day])
+            ledger.replace_day(parsed, root, kind, day)
         finally:
             parsed.unpersist()
 
 
-def resume_ingest(messages: DataFrame, positions_path: str, consumer: str, root: str,
-                  kinds=("hdfs", "hive", "yarn")) -> DataFrame:
-    """Ingest what a consumer has not read yet, then record its new positions.
+def starting_offsets(messages: DataFrame, positions: DataFrame, consumer: str, new_partitions: str = "newest") -> DataFrame:
+    """``topic, partition, is_new, start_offset`` per partition with messages or a stored position of the consumer.
 
-    Stored positions are read first; messages at or after them go through the
-    normal ingest (idempotent, so a rerun after a failure adds nothing); only
-    when every write has succeeded are the new next offsets appended to the
-    positions table. A partition without a stored position starts at its
-    newest message, and that position is stored too, so the next run reads on
-    from there. Returns the progress rows written.
+    A stored position is the largest ``offsets`` of the consumer there. For partitions without
+    one, ``new_partitions`` says where to start: ``newest`` (after the present messages),
+    ``first`` (offset 0), or ``gained``: at 0 if the consumer knows the topic, whose partitions
+    have then grown in number, and after the present messages where it starts on the topic for the first time.
     """
-    from auditlake.operators.topic_log import ingest_progress, messages_from_positions, positions_rows
-    from auditlake.schemas import STREAM_POSITIONS
+    present = messages.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("newest"))
+    mine = positions.where(F.col("consumer") == consumer)
+    stored = mine.groupBy("topic", F.col("partition_num").alias("partition")).agg(F.max("offsets").alias("stored"))
+    topics = stored.select("topic", F.lit(True).alias("known")).distinct()
+    first = {"newest": F.lit(False), "first": F.lit(True), "gained": F.coalesce("known", F.lit(False))}[new_partitions]
+    return present.join(stored, ["topic", "partition"], "full").join(topics, "topic", "left").select(
+        "topic", "partition", F.col("stored").isNull().alias("is_new"),
+        F.coalesce("stored", F.when(first, F.lit(0)).otherwise(F.col("newest"))).cast("long").alias("start_offset"),
+    )
+
 
+def ingest_unread(messages: DataFrame, positions_path: str, consumer: str, root: str, kinds=("hdfs", "hive", "yarn"), new_partitions: str = "newest") -> DataFrame:
+    """Ingest what a consumer has not read yet, then store its new positions.
+
+    Unread messages go through the normal ingest, which stores none twice, so a rerun after a failure adds nothing.
+    Only when every write has succeeded are positions appended: those of new partitions and those that moved.
+    Returns ``topic, partition, is_new, start_offset, messages, next_offset``; ``messages`` counts each message once.
+    """
     spark = messages.sparkSession
-    positions = spark.read.schema(STREAM_POSITIONS).parquet(positions_path)
-    selected = messages_from_positions(messages, positions, consumer).persist()
-    try:
-        for kind in kinds:
-            store_batch(selected, kind, root)
-        known = positions.where(F.col("consumer") == consumer).select("topic", F.col("partition_num").alias("partition"))
-        started = messages.join(known, ["topic", "partition"], "left_anti")
-        progress = ingest_progress(selected, consumer).unionByName(ingest_progress(started, consumer))
-        progress = cut_lineage(positions_rows(progress))
-        progress.write.mode("append").parquet(positions_path)
-        return progress
-    finally:
-        selected.unpersist()
+    starts = cut_lineage(starting_offsets(messages, spark.read.schema(STREAM_POSITIONS).parquet(positions_path), consumer, new_partitions))
+    unread = messages.join(starts.select("topic", "partition", "start_offset"), ["topic", "partition"]).where("offset >= start_offset").select(*messages.columns)
+    for kind in kinds:
+        store_batch(unread, kind, root)
+    read = unread.select(*MESSAGE_KEY).distinct().groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("messages"), (F.max("offset") + 1).alias("next"))
+    report = cut_lineage(starts.join(read, ["topic", "partition"], "left").select(
+        "topic", "partition", "is_new", "start_offset", F.coalesce("messages", F.lit(0)).alias("messages"), F.coalesce("next", "start_offset").alias("next_offset")
+    ))
+    moved = report.where(F.col("is_new") | (F.col("next_offset") != F.col("start_offset")))
+    positions_rows(moved.withColumn("consumer", F.lit(consumer))).coalesce(1).write.mode("append").parquet(positions_path)
+    return report
 
 
-__all__ = ["resume_ingest", "store_batch", "ingest_batch", "outcome_counts", "reingest_day", "with_day", "SKIPPED"]
+__all__ = ["ingest_unread", "starting_offsets", "store_batch", "ingest_batch", "outcome_counts", "reingest_day", "with_day", "SKIPPED"]

@@ -51,3 +51,20 @@ def top_n_per_group(df: DataFrame, group: list[str], order: list[Column], n: int
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= F.lit(n)).withColumn(
         name, F.col(name).cast("int")
     )
+
+
+def running_count(df: DataFrame, group: str, order: list[Column], counted: Column, name: str) -> DataFrame:
+    """Add ``name``: how many rows before this one, in its ``group`` and in ``order`` (a total order), satisfy ``counted``.
+
+    A large group spreads over many tasks: each counts its own stretch of the
+    order, and the counts of the stretches before it (one row per task and group) are added.
+    """
+    order = [F.col(group), *order]
+    rows = df.withColumn("_counted", counted.cast("long")).repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = cut_lineage(rows.withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
+    here = F.coalesce(F.sum("_counted").over(Window.partitionBy("_part", group).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy("_part", group).agg(F.sum("_counted").alias("_n"))
+    parts = parts.select(F.col("_part").alias("_p"), F.col(group).alias("_g"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    same = (F.col("_part") == F.col("_p")) & F.col(group).eqNullSafe(F.col("_g"))
+    return rows.withColumn("_here", here).join(parts, same).withColumn(name, F.col("_here") + F.col("_before")).select(*df.columns, name)

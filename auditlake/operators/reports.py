@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from auditlake.session import cut_lineage
+
 REPORT_KEYS = {
     "hdfs": ["cmd", "ip", "src"],
     # Address before command, as the report table lays them out.
@@ -37,20 +39,21 @@ def event_day_counts(records: DataFrame, kind: str) -> DataFrame:
     return daily_counts(records.withColumn("event_day", F.to_date("op_time")), kind, "event_day")
 
 
-def write_report(report: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write report rows partitioned by ``report_day``, replacing only the days present.
+def write_report(report: DataFrame, path: str, fmt: str = "parquet", days=()) -> None:
+    """Write report rows partitioned by ``report_day``, replacing the days present and those of ``days``.
 
     Dynamic partition overwrite makes a rerun of the same days idempotent and
-    leaves every other day untouched.
+    leaves every other day untouched. A day of ``days`` without rows loses its old ones.
     """
-    (
-        report.hint("rebalance", "report_day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report_day")
-        .format(fmt)
-        .save(path)
-    )
+    def write(rows: DataFrame, to: str) -> None:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("report_day").format(fmt).save(to)
+
+    report = cut_lineage(report) if days else report
+    write(report.hint("rebalance", "report_day"), path)
+    if days:
+        present = {str(r.report_day) for r in report.select("report_day").distinct().collect()}
+        for day in {str(d) for d in days} - present:
+            report.limit(0).drop("report_day").write.mode("overwrite").format(fmt).save(f"{path}/report_day={day}")
 
 
 def report_totals(report: DataFrame, name: str, report_day) -> DataFrame:
@@ -87,11 +90,11 @@ def run_daily_reports(spark, root: str, report_day, out: str | None = None, jdbc
 
     totals = []
     for kind in kinds:
-        report = daily_counts(store.scan_day(spark, root, kind, report_day), kind).checkpoint(eager=True)
+        report = cut_lineage(daily_counts(store.scan_day(spark, root, kind, report_day), kind))
         if jdbc:
             export_report(report, jdbc["url"], jdbc["tables"][kind], jdbc.get("properties"))
         if out:
-            write_report(report, f"{out}/{kind}")
+            write_report(report, f"{out}/{kind}", days=[report_day])
         totals.append(report_totals(report, kind, report_day))
     result = totals[0]
     for t in totals[1:]:

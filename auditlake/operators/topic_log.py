@@ -37,13 +37,6 @@ def offset_gap_check(messages: DataFrame) -> DataFrame:
     )
 
 
-def ingest_progress(messages: DataFrame, consumer: str) -> DataFrame:
-    """Next unread offset per topic partition once every present message has been read."""
-    return messages.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset")).select(
-        F.lit(consumer).alias("consumer"), "topic", "partition", "next_offset"
-    )
-
-
 def positions_rows(progress: DataFrame, updated_at_col=None) -> DataFrame:
     """Progress rows in the layout of the stored-positions table, ready to append to it."""
     return progress.select(
@@ -55,27 +48,6 @@ def positions_rows(progress: DataFrame, updated_at_col=None) -> DataFrame:
     )
 
 
-def messages_from_positions(messages: DataFrame, positions: DataFrame, consumer: str) -> DataFrame:
-    """Whole message rows at or after the consumer's stored position (copies kept; ingest collapses them)."""
-    starts = (
-        positions.where(F.col("consumer") == consumer)
-        .groupBy("topic", F.col("partition_num").alias("partition"))
-        .agg(F.max("offsets").alias("_start"))
-    )
-    return messages.join(starts, ["topic", "partition"]).where(F.col("offset") >= F.col("_start")).drop("_start")
-
-
-def resume_from_positions(messages: DataFrame, positions: DataFrame, consumer: str) -> DataFrame:
-    """Messages at or after the consumer's stored position, one per distinct message.
-
-    A partition's start is its largest stored offset for the consumer; a
-    partition without a stored row starts at its newest position, so the inner
-    join reads none of it. The positions side has one row per topic
-    partition; adaptive execution broadcasts it when it is small.
-    """
-    return messages_from_positions(messages, positions, consumer).select(*MESSAGE_KEY, "ingest_time").distinct()
-
-
 def day_keys(messages: DataFrame) -> DataFrame:
     """Each distinct arrival day with its ``yyyyMMdd`` key and those of the next and previous day."""
     days = messages.select(F.to_date("ingest_time").alias("day")).distinct()

@@ -18,8 +18,6 @@ from auditlake.plans import service_jobs
 from auditlake.session import new_workspace
 from auditlake.sources.tables import read_table
 
-DEFAULT_CONSUMER = "audit-ingest"
-
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "audit_messages")
@@ -46,14 +44,6 @@ def hdfs_daily_counts(spark, tables_dir):
     return _written(spark, reports.daily_counts(_records(spark, tables_dir, "hdfs", ["user_name", "day", *reports.REPORT_KEYS["hdfs"]]), "hdfs"))
 
 
-def hive_daily_counts(spark, tables_dir):
-    return _written(spark, reports.daily_counts(_records(spark, tables_dir, "hive", ["user_name", "day", *reports.REPORT_KEYS["hive"]]), "hive"))
-
-
-def yarn_daily_counts(spark, tables_dir):
-    return _written(spark, reports.daily_counts(_records(spark, tables_dir, "yarn", ["user_name", "day", *reports.REPORT_KEYS["yarn"]]), "yarn"))
-
-
 def hive_backfill(spark, tables_dir):
     return _written(spark, reports.event_day_counts(_records(spark, tables_dir, "hive", ["user_name", "op_time", *reports.REPORT_KEYS["hive"]]), "hive"))
 
@@ -185,16 +175,6 @@ def offset_gap_check(spark, tables_dir):
     return topic_log.offset_gap_check(_messages(spark, tables_dir))
 
 
-def ingest_progress(spark, tables_dir, consumer: str = DEFAULT_CONSUMER):
-    return topic_log.ingest_progress(_messages(spark, tables_dir), consumer)
-
-
-def ingest_resume_from_positions(spark, tables_dir, consumer: str = DEFAULT_CONSUMER):
-    return topic_log.resume_from_positions(
-        _messages(spark, tables_dir), read_table(spark, tables_dir, "stream_positions"), consumer
-    )
-
-
 def ingest_rejects(spark, tables_dir):
     return audit_rejects(_messages(spark, tables_dir)).select("topic", "partition", "offset", "kind", "raw_line", "reason")
 
@@ -229,6 +209,23 @@ SELECT DISTINCT m.topic, m.partition, m."offset", m.ingest_time
 FROM audit_messages m JOIN s ON m.topic = s.topic AND m.partition = s.partition_num AND m."offset" >= s.start
 """
 
+RESTART_WITH_NEW_PARTITIONS_SQL = """
+WITH s AS (SELECT topic, partition_num AS partition, max(offsets) AS stored FROM stream_positions WHERE consumer = 'audit-ingest' GROUP BY 1, 2),
+p AS (SELECT topic, partition, max("offset") + 1 AS newest FROM audit_messages GROUP BY 1, 2),
+b AS (SELECT topic, partition, stored IS NULL AS is_new,
+             coalesce(stored, CASE WHEN topic IN (SELECT topic FROM s) THEN 0 ELSE newest END) AS start_offset
+      FROM p FULL JOIN s USING (topic, partition))
+SELECT b.topic, b.partition, is_new, start_offset, count(DISTINCT m."offset") AS messages, coalesce(max(m."offset") + 1, start_offset) AS next_offset
+FROM b LEFT JOIN audit_messages m ON m.topic = b.topic AND m.partition = b.partition AND m."offset" >= start_offset
+GROUP BY 1, 2, 3, 4
+"""
+
+STORED_OFFSET_LEDGER_SQL = """
+WITH o AS (SELECT DISTINCT topic, partition, CAST(ingest_time AS DATE) AS day, "offset" AS o FROM audit_messages),
+r AS (SELECT *, o - row_number() OVER (PARTITION BY topic, partition, day ORDER BY o) AS run FROM o)
+SELECT topic, partition, day, min(o) AS first_offset, max(o) AS last_offset FROM r GROUP BY topic, partition, day, run
+"""
+
 DERIVE_DAY_KEYS_SQL = """
 SELECT DISTINCT CAST(ingest_time AS DATE) AS day, strftime(CAST(ingest_time AS DATE), '%Y%m%d') AS day_key,
        strftime(CAST(ingest_time AS DATE) + 1, '%Y%m%d') AS next_day_key,

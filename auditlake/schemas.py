@@ -72,6 +72,9 @@ AUDIT_REJECTS = _schema(
 
 SKIPPED_POSITIONS = _schema(("topic", S), ("partition", I), ("offset", L), ("day", D))
 
+# Runs of consecutive offsets that a store has handled.
+LEDGER_RUNS = _schema(("topic", S), ("partition", I), ("day", D), ("first_offset", L), ("last_offset", L))
+
 # ---- reports -------------------------------------------------------------
 
 HDFS_REPORT = _schema(

@@ -11,9 +11,9 @@ Each kind has its own folder so concurrent streaming queries never share an
 output path. Files are written sorted by (partition, offset), so a filter on a
 message position skips row groups by their statistics.
 
-Writes are idempotent: ``append_new`` stores only message positions that are
-not already stored in the same day, partition and offset range, so a
-replayed micro-batch, a retried job or a repeated message adds nothing.
+Writes are idempotent: the ledger (``auditlake.sources.ledger``) knows which message
+positions a store has handled, so a replayed micro-batch, a retried job or a
+repeated message adds nothing.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from auditlake.operators.audit_parse import KIND_TOPICS
-from auditlake.schemas import AUDIT_REJECTS, MESSAGE_KEY, RECORD_SCHEMAS
+from auditlake.schemas import AUDIT_REJECTS, MESSAGE_KEY, RECORD_SCHEMAS, SKIPPED_POSITIONS
 from auditlake.session import cut_lineage
 
 log = logging.getLogger(__name__)
@@ -110,6 +110,19 @@ def _write(df: DataFrame, path: str, mode: str, fmt: str | None = None, options:
     )
 
 
+def stored_positions(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """``topic, partition, offset, day`` of everything a kind's tables hold: records, rejects and skipped lines."""
+    frames = [
+        read_records(spark, root, kind), read_rejects(spark, root, kind), _read(spark, skipped_path(root, kind), SKIPPED_POSITIONS)
+    ]
+    return functools.reduce(DataFrame.unionByName, [df.select(*MESSAGE_KEY, "day") for df in frames])
+
+
+def append(df: DataFrame, path: str, schema) -> None:
+    """Append rows that are known to be new, one per distinct row."""
+    _write(df.select(*[f.name for f in schema.fields]).distinct(), path, "append")
+
+
 def append_new(df: DataFrame, path: str, schema, key=MESSAGE_KEY) -> int:
     """Append the rows of ``df`` whose message position is not stored yet; return how many were new (-1: all, uncounted).
 

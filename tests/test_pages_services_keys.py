@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from auditlake.operators import cache_keys, pages, search, service_calls
-from auditlake.operators.ingest import resume_ingest
+from auditlake.operators.ingest import ingest_unread
 from auditlake.session import new_workspace
 from auditlake.sources import store
 
@@ -95,7 +95,7 @@ def test_expiry_is_exact_on_prefix(spark):
     assert cache_keys.live_keys(exp, "2026-03-08 00:00:00").count() == 4
 
 
-def test_resume_ingest_reads_from_positions_and_records_them(spark, sf_tiny):
+def test_ingest_unread_reads_from_positions_and_records_them(spark, sf_tiny):
     from auditlake.sources.tables import read_table
 
     msgs = read_table(spark, sf_tiny, "audit_messages")
@@ -106,8 +106,12 @@ def test_resume_ingest_reads_from_positions_and_records_them(spark, sf_tiny):
         "consumer string, topic string, partition_num int, offsets bigint, updated_at timestamp_ntz",
     )
     positions.write.parquet(f"{ws}/positions")
-    progress = resume_ingest(msgs, f"{ws}/positions", "audit-ingest", f"{ws}/store")
-    assert [(r.topic, r.partition_num, r.offsets) for r in progress.collect()] == [(first.topic, first.partition, first.o + 1)]
+    report = ingest_unread(msgs, f"{ws}/positions", "audit-ingest", f"{ws}/store").collect()
+    assert [(r.topic, r.partition, r.messages, r.next_offset) for r in report if not r.is_new] == [(first.topic, first.partition, 1, first.o + 1)]
+    # Partitions without a stored position start after their present messages, and that position is stored too.
+    newest = {(r.topic, r.partition): r.o + 1 for r in msgs.groupBy("topic", "partition").agg(F.max("offset").alias("o")).collect()}
+    kept = spark.read.parquet(f"{ws}/positions").groupBy("topic", "partition_num").agg(F.max("offsets").alias("o")).collect()
+    assert {(r.topic, r.partition_num): r.o for r in kept} == newest and not any(r.messages for r in report if r.is_new)
     kind = first.topic.split(".")[1]
     stored = store.read_records(spark, f"{ws}/store", kind).collect()
     assert all(r.partition == first.partition and r.offset >= first.o for r in stored)
