@@ -103,7 +103,8 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str
 
 def _taken_spans(slots: DataFrame, spans: DataFrame) -> DataFrame:
     times = slots.groupBy("source_key", "block").agg(F.count(F.lit(1)).alias("times"))
-    return spans.join(times, ["source_key", "block"])
+    # Estimates of table sizes leave out what an explode multiplies; a merge join never broadcasts such a side.
+    return spans.hint("merge").join(times, ["source_key", "block"])
 
 
 def mix_counts(docs: DataFrame, **options) -> DataFrame:
@@ -111,7 +112,7 @@ def mix_counts(docs: DataFrame, **options) -> DataFrame:
     documents, slots, spans = mix(docs, **options)
     taken = _taken_spans(slots, spans).groupBy("source_key", "start").agg(F.sum(F.col("words") * F.col("times")).alias("taken"))
     # Rows without words share their place with the next row and take nothing.
-    return documents.join(taken, ["source_key", "start"], "left").select(
+    return documents.hint("merge").join(taken, ["source_key", "start"], "left").select(
         "doc_id", "size", "source_size", "target", F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0).cast("long").alias("taken")
     )
 
@@ -125,7 +126,7 @@ def mixed_documents(docs: DataFrame, text: str = "text", source: str = "source",
     documents, slots, spans = mix(docs, text, source, doc_id, **options)
     parts = F.array_sort(F.collect_list(F.struct("first", "words", "times"))).alias("parts")
     taken = _taken_spans(slots, spans).groupBy("source_key", "start").agg(parts)
-    passes = documents.where("size > 0").join(taken, ["source_key", "start"]).select(
+    passes = documents.where("size > 0").hint("merge").join(taken, ["source_key", "start"]).select(
         F.col("doc_id").isNull().alias("_no_id"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id"), F.col("text_hash").alias("_hash"),
         F.col("source_key").alias("_source"), F.col("size").alias("_size"), F.col("parts").alias("_parts"),
         F.explode(F.sequence(F.lit(1).cast("long"), F.array_max(F.transform("parts", lambda p: p.times)))).alias("_pass"),

@@ -10,6 +10,7 @@ a round no longer saves sequences. A task never holds more than a set number of
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
 from functools import lru_cache
@@ -48,10 +49,13 @@ class WordTokenizer:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.model = self.tokenizer.model
         self.words: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {}
+        # Tokens that a text may spell out have ids of their own; only the tokenizer itself finds them all.
+        names = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.named = re.compile("|".join(map(re.escape, names)).encode() or rb"(?!)", re.IGNORECASE)
 
     def _part(self, part: str) -> bytes:
         ids = self.parts.get(part)
@@ -60,15 +64,26 @@ class WordTokenizer:
             ids = self.parts[part] = _packed([t.id for t in self.model.tokenize(coded)])
         return ids
 
+    def text_ids(self, text: bytes) -> bytes:
+        """Ids of a whole text."""
+        if self.named.search(text):
+            return _packed(self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids)
+        words = text.lower().split()
+        return b"".join(self.ids(words[k : k + 50_000]) for k in range(0, len(words), 50_000))
+
     def ids(self, words: list[bytes]) -> bytes:
         """Ids of ``words``, which are in lower case as far as A-Z go."""
-        known = self.words
-        new = {w for w in words if w not in known}
-        if len(known) + len(new) > CACHED_WORDS:
-            known.clear()
-            self.parts.clear()
-            new = set(words)
-        others = []
+        if len(self.words) > CACHED_WORDS // 2:  # the recent half of the cache stays
+            self.words, self.older = {}, self.words
+        if len(self.parts) > CACHED_WORDS // 2:
+            self.parts = {}
+        known, older = self.words, self.older
+        new, others = [], []
+        for word in {w for w in words if w not in known}:
+            if word in older:
+                known[word] = older[word]
+            else:
+                new.append(word)
         for word in new:
             text = word.decode("utf-8", "replace")
             if SIMPLE.fullmatch(text):
@@ -108,8 +123,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", doc_i
         for batch in batches:
             source, rows = [], []
             for i, value in enumerate(batch.column("text")):
-                words = value.as_py().lower().split()
-                ids = b"".join(tokenizer.ids(words[k : k + 50_000]) for k in range(0, len(words), 50_000)) + separator
+                ids = tokenizer.text_ids(value.as_py()) + separator
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     source.append(i)
@@ -193,7 +207,7 @@ def pack(pieces: DataFrame, length: str = "length", capacity: int = CAPACITY, sl
         packed = cut_lineage(rest.select("used", "members").repartition(tasks).mapInArrow(run, schema))
         done, rest = done.union(packed.where("not open")), packed.where("open")
         before, left = left, rest.count()
-        saved = left < 0.99 * before
+        saved = left < before
     sequences = done.union(rest).withColumn("sequence_id", F.monotonically_increasing_id())
     sequences = sequences.select("sequence_id", F.explode("members").alias("m"))
     return sequences.select(*(F.col(f"m.c{i}").alias(c) for i, c in enumerate(pieces.columns)), "sequence_id", "m.offset")

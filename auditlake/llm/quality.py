@@ -3,8 +3,9 @@
 Fixed rules reject texts that are very short or mostly repeat themselves. For
 the rest, quantile sketches of each measure are built per language and source
 and merged per language and over all, and a text is rejected when a measure
-lies far outside the middle half of its own group. Groups too small to
-say what is usual also allow what is usual in their language, or in everything.
+lies far outside the middle half of its own group. A group also allows part of what is
+usual in its language, and a language part of what is usual in everything: nearly all of it for
+a few texts, less with every text more. So no group size changes verdicts at a stroke.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]"
 WINDOW = 8
 MIN_WORDS, MAX_REPEAT_PERCENT = 20, 30
-MIN_GROUP = 100
+HALF_WAY = 100  # with so many texts, a group still gets half of what its language allows beyond its own range
 SPREAD = 3.0
 # Measures of a text, and how far each may lie outside the usual range in any case.
 MEASURES = {
@@ -90,15 +91,17 @@ def usual_ranges(measured: DataFrame, groups: list[str]) -> DataFrame:
         out = out.join(level, same, "left").drop(*(f"_{k}" for k in keys))
     ranges = []
     for m, (_, slack) in MEASURES.items():
-        lows, highs, small = [], [], F.lit(True)
-        for depth in range(len(levels)):
+        low, high = F.lit(None).cast("double"), F.lit(None).cast("double")
+        for depth in reversed(range(len(levels))):  # from all rows to the group itself
             level = F.col(f"level{depth}")
-            low, high = (F.kll_sketch_get_quantile_double(level[m], F.lit(q)) for q in (0.25, 0.75))
-            reach = (high - low) * SPREAD + slack
-            lows.append(F.when(small, low - reach))
-            highs.append(F.when(small, high + reach))
-            small = small & (F.coalesce(level["n"], F.lit(0)) < MIN_GROUP)
-        ranges += [F.least(*lows).alias(f"{m}_low"), F.greatest(*highs).alias(f"{m}_high")]
+            first, third = (F.kll_sketch_get_quantile_double(level[m], F.lit(q)) for q in (0.25, 0.75))
+            reach = (third - first) * SPREAD + slack
+            # Each row of a group takes away a little of what the wider group allows in addition.
+            left = 1 / (1 + F.pow(F.coalesce(level["n"], F.lit(0)) / HALF_WAY, F.lit(4.0)))
+            own_low, own_high = first - reach, third + reach
+            low = F.coalesce(own_low - left * F.greatest(own_low - low, F.lit(0.0)), own_low, low)
+            high = F.coalesce(own_high + left * F.greatest(high - own_high, F.lit(0.0)), own_high, high)
+        ranges += [low.alias(f"{m}_low"), high.alias(f"{m}_high")]
     return out.select(*groups, *ranges)
 
 

@@ -55,14 +55,14 @@ def fingerprint(text: bytes, shingle: int = 3) -> int:
     return int(np.packbits(2 * ones > n, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, text: str = "text", shingle: int = 3) -> DataFrame:
-    """``row`` (all columns of ``docs``) and ``fingerprint`` as a signed 64-bit value; null texts count as empty."""
+def fingerprints(docs: DataFrame, text: str = "text", shingle: int = 3, keep: list[str] | None = None) -> DataFrame:
+    """``row`` (the columns ``keep`` of ``docs``, all by default) and ``fingerprint`` as a signed 64-bit value; null texts count as empty."""
 
     def signed(value: bytes) -> int:
         bits = fingerprint(value, shingle)
         return bits - (1 << 64) if bits >> 63 else bits
 
-    return map_texts(docs, text, signed, LongType(), pa.int64()).withColumnRenamed("value", "fingerprint")
+    return map_texts(docs, text, signed, LongType(), pa.int64(), keep).withColumnRenamed("value", "fingerprint")
 
 
 def near_fingerprints(prints: DataFrame, fp: str = "fingerprint") -> DataFrame:
@@ -103,7 +103,7 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
     of such rows alone has none.
     """
     texts = docs.select(F.col(doc_id).alias(doc_id), F.col(text).alias("text"))
-    prints = cut_lineage(fingerprints(texts, "text", shingle).select(f"row.{doc_id}", "fingerprint"))
+    prints = cut_lineage(fingerprints(texts, "text", shingle, [doc_id]).select(f"row.{doc_id}", "fingerprint"))
     distinct = prints.groupBy("fingerprint").agg(F.min(doc_id).alias("first_id"))
     groups = linked_components(near_fingerprints(distinct), "a", "b")
     named = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint")
@@ -121,14 +121,21 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
 def keep_one_of_each_group(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 3) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: the one with the smallest identifier.
 
-    Rows that share a fingerprint are reduced first, on the map side, so a
-    large group never meets in one task. Ties go to the smallest row by all other columns.
+    Only identifiers, a hash of each row and fingerprints are compared; whole rows are read again once
+    the choice is made. Ties go to the smallest hash, and of equal rows one stays.
     """
-    prints = fingerprints(docs, text, shingle)
-    rank = F.struct(F.col("row")[doc_id].isNull(), F.col("row")[doc_id], F.xxhash64("row"))
-    firsts = cut_lineage(prints.groupBy("fingerprint").agg(F.min(rank).alias("rank")))
+    key = lambda: [F.col(f"`{doc_id}`").alias("id"), F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns)).alias("hash")]
+    prints = fingerprints(docs.select(*key(), F.col(f"`{text}`").alias("text")), "text", shingle, ["id", "hash"])
+    counted = cut_lineage(prints.select("row.id", "row.hash", "fingerprint")).groupBy("fingerprint", "id", "hash").agg(F.count(F.lit(1)).alias("times"))
+    rank = F.struct(F.col("id").isNull().alias("no_id"), "id", "hash", "times")
+    firsts = cut_lineage(counted.groupBy("fingerprint").agg(F.min(rank).alias("rank")))
     groups = linked_components(near_fingerprints(firsts), "a", "b").withColumnRenamed("node", "fingerprint")
     chosen = firsts.join(groups, "fingerprint", "left").groupBy(F.coalesce("component", "fingerprint").alias("component"))
-    chosen = chosen.agg(F.min_by("fingerprint", "rank").alias("fingerprint")).select("fingerprint")
-    rows = prints.groupBy("fingerprint").agg(F.min_by("row", rank).alias("row"))
-    return rows.join(chosen, "fingerprint", "left_semi").select("row.*")
+    chosen = cut_lineage(chosen.agg(F.min("rank").alias("rank")).select(F.col("rank.id").alias("chosen_id"), F.col("rank.hash").alias("chosen_hash"), "rank.times"))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), *key())
+    same = lambda these: (F.col("hash") == these["chosen_hash"]) & F.col("id").eqNullSafe(these["chosen_id"])
+    single, repeated = chosen.where("times = 1"), chosen.where("times > 1")
+    out = rows.join(single, same(single), "left_semi")
+    if not repeated.isEmpty():
+        out = out.union(rows.join(repeated, same(repeated), "left_semi").dropDuplicates(["id", "hash"]))
+    return out.select("row.*")

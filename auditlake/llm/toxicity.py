@@ -143,6 +143,7 @@ def linear_classifier(fired: np.ndarray, target: np.ndarray, start: np.ndarray,
 def train(docs: DataFrame, labels: DataFrame, usable: Column, text: str = "text", doc_id: str = "doc_id", label: str = "toxic") -> ToxicityModel:
     """Fit on the labelled rows for which ``usable`` (over ``doc_id``) holds, at most ``MAX_ROWS`` of them.
 
+    From these it learns at most ``MAX_VOTERS`` telling words and word beginnings, the most frequent first, beside the lexicon.
     Without labels the lexicon votes with default rates.
     """
     chosen = labels.where(usable & F.col(label).isNotNull()).groupBy(doc_id).agg(F.max(label).alias("_label"))

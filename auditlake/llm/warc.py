@@ -17,8 +17,10 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
+from itertools import count
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,10 +61,13 @@ def _record(kind: str, record_id: str, block: bytes, **fields) -> bytes:
     return VERSION + head.encode() + b"Content-Length: %d\r\n\r\n" % len(block) + block
 
 
-def page_records(page_id, url, payload: bytes, digest: str, response_id, date: str) -> list[bytes]:
-    """The records of one page: a revisit of ``response_id``, or a response in as many segments as it needs."""
+def page_records(page_id, url, payload: bytes, digest: str, response_id, date: str, place: str = "") -> list[bytes]:
+    """The records of one page: a revisit of ``response_id``, or a response in as many segments as it needs.
+
+    ``place`` tells the records of equal rows apart.
+    """
     page = "" if page_id is None else page_id
-    record_id = str(uuid.uuid5(uuid.NAMESPACE_URL, f"{page}/{digest}/{url}"))
+    record_id = str(uuid.uuid5(uuid.NAMESPACE_URL, f"{page}/{digest}/{url}/{place}"))
     common = {"WARC_Date": date, "WARC_Target_URI": url, "Page_ID": page, "WARC_Payload_Digest": f"sha1:{digest}"}
     if response_id is not None:
         block = HTTP_HEAD + b"Content-Length: %d\r\n\r\n" % len(payload)
@@ -92,9 +97,10 @@ def write_archives(pages: DataFrame, path: str, date: str, html: str = "html", u
     repeated = large.agg(F.max("page_id").alias("response_id"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
 
     def run(batches):
+        task, number = TaskContext.get().partitionId(), count()  # a row's place in the output, which is written whole or not at all
         for batch in batches:
             columns = [batch.column(c) for c in ("page_id", "url", "payload", "digest", "response_id")]
-            out = [r for row in zip(*columns) for r in page_records(*(v.as_py() for v in row), date)]
+            out = [r for row in zip(*columns) for r in page_records(*(v.as_py() for v in row), date, f"{task}/{next(number)}")]
             yield pa.RecordBatch.from_pydict({"record": pa.array(out, pa.binary())})
 
     response = F.when(F.col("page_id").eqNullSafe(F.col("response_id")), None).otherwise(F.col("response_id"))

@@ -5,6 +5,8 @@ All texts are made up for these tests.
 
 import os
 import random
+import struct
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -144,6 +146,26 @@ def test_a_small_source_is_judged_by_its_own_texts(spark):
     assert [r.doc_id for r in out if not r.kept] == []
 
 
+def test_one_more_text_in_a_source_changes_no_verdict(spark):
+    prose = [(i, " ".join(f"word{(i * 7 + j) % 89}" for j in range(40)), "en", "news") for i in range(600)]
+    noisy = [(600 + i, " ".join(f"# word{(i * 7 + j) % 89}" for j in range(20)), "en", "mail") for i in range(300)]
+    kept = []
+    for size in (60, 99, 100, 101, 140):
+        source = [(1000 + i, prose[i][1], "en", "small") for i in range(size)] + [(5000, " ".join(f"# word{j}" for j in range(20)), "en", "small")]
+        out = quality_verdicts(spark.createDataFrame(prose + noisy + source, "doc_id long, text string, lang string, source string"))
+        kept.append(out.where("doc_id = 5000").first().kept)
+    assert kept[1] == kept[2] == kept[3] and sorted(kept, reverse=True) == kept
+
+
+def test_one_row_stays_of_each_group_of_near_copies(docs, rows):
+    rows = [r for r in rows if r[1] != "another text with a known number"]  # its identifier is taken
+    out = keep_one_of_each_group(docs.where("text is null or text != 'another text with a known number'"))
+    assert out.columns == docs.columns
+    groups = plain.near_groups([(r[0], plain.simhash(r[1])) for r in rows])
+    kept = [tuple(r) for r in out.collect()]
+    assert Counter(r[0] for r in kept) == Counter({component: 1 for _, _, component in groups}) and set(kept) <= set(rows)
+
+
 def test_shards_are_contiguous_gapless_and_balanced(docs, rows):
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
     out = balanced_shards(docs.withColumn("bytes", size), 4, F.col("bytes"), [F.asc_nulls_last("doc_id"), F.xxhash64("text")])
@@ -164,12 +186,16 @@ def test_pieces_and_packing(docs, rows):
 
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(file)
+    spelled = [(9000 + i, t, *rows[0][2:]) for i, t in enumerate(["<|endoftext|>", "end<|endoftext|>of <|ENDOFTEXT|> Text", "<|startoftext|> <|endoftext", "it's DON'T 1,234"])]
     want = Counter()
-    for r in rows:
-        n = len(tokenizer.encode(r[1] or "", add_special_tokens=False).ids) + 1
-        want.update((r[0], k // 512, k, min(512, n - k)) for k in range(0, n, 512))
-    out = pack(token_pieces(docs, file, capacity=512), capacity=512).collect()
-    assert Counter((r.doc_id, r.piece, r.start, r.length) for r in out) == want
+    for r in rows + spelled:
+        ids = [*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 0]
+        for k in range(0, len(ids), 512):
+            part = ids[k : k + 512]
+            want[r[0], k // 512, k, len(part), zlib.crc32(struct.pack(f"<{len(part)}I", *part))] += 1
+    every = docs.union(docs.sparkSession.createDataFrame(spelled, SCHEMA))
+    out = pack(token_pieces(every, file, capacity=512), capacity=512).collect()
+    assert Counter((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in out) == want
     sequences = defaultdict(list)
     for r in out:
         sequences[r.sequence_id].append((r.offset, r.length))

@@ -93,3 +93,12 @@ def test_archives_round_trip(spark):
             assert responses[str(page_id)] == (text or "")
     revisits = [r for r in records if r.kind == "revisit"]
     assert len(revisits) == 3 * 4 + 1 and all(int(r.fields["Refers-To-Page-ID"]) >= 24 and r.payload is None for r in revisits)
+
+
+def test_repeated_long_pages_round_trip(spark):
+    rows = [(1, "u", "x" * 50_000, 0)] * 3 + [(None, "u", "y" * 50_000, 0)] * 2
+    path = f"{new_workspace(spark, 'test-repeats')}/warc"
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string, digest int").repartition(2), path, "2026-01-01T00:00:00Z")
+    records = read_archives(spark, path).collect()
+    assert len({r.record_id for r in records}) == 5
+    assert sorted(r.payload[:1] for r in records if r.kind == "response") == [b"x"] * 3 + [b"y"] * 2
