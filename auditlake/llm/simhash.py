@@ -69,7 +69,9 @@ def near_fingerprints(prints: DataFrame, fp: str = "fingerprint") -> DataFrame:
     """``a, b``: links that connect exactly the distinct fingerprints within two differing bits, directly or through others."""
     size, packed = SEGMENT_BITS, SEGMENT_BITS.bit_length()  # a count of 0 to SEGMENT_BITS takes ``packed`` bits of the cell
     segments = range(64 // size)
-    prints = prints.select(F.col(fp).alias("fp")).distinct().withColumns(
+    # A stated number of partitions, because each small row dealt out here becomes dozens.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    prints = prints.select(F.col(fp).alias("fp")).repartition(tasks, "fp").distinct().withColumns(
         {f"n{s}": F.bit_count(F.shiftrightunsigned("fp", size * s).bitwiseAND(F.lit(2**size - 1))).cast("long") for s in segments}
     )
     stay = F.struct(F.lit(0).alias("segment"), F.lit(0).alias("step"))
