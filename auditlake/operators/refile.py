@@ -8,6 +8,7 @@ The note is cleared last, so a run that died is completed by the next one.
 from __future__ import annotations
 
 import functools
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from auditlake.schemas import RECORD_SCHEMAS
 from auditlake.session import cut_lineage
 from auditlake.sources import store
 
+log = logging.getLogger(__name__)
+
 
 def _complete(spark: SparkSession, root: str, kind: str, reports: str | None) -> None:
     """Swap in the days that were noted, rebuild their reports and clear the note."""
@@ -31,6 +34,7 @@ def _complete(spark: SparkSession, root: str, kind: str, reports: str | None) ->
     schema = RECORD_SCHEMAS[kind]
     rows = store._read(spark, f"{staged}/rows", schema)
     store.replace_days(rows, store.records_path(root, kind), schema, days)
+    log.info("%s reports to rebuild: %s", kind, ", ".join(map(str, days)))
     if reports:
         write_report(daily_counts(store.scan_days(spark, root, kind, days), kind), f"{reports}/{kind}", days=days)
     noted.limit(0).write.mode("overwrite").parquet(f"{staged}/days")

@@ -13,14 +13,19 @@ from auditlake.functions.columns import parse_ntz
 from auditlake.operators.ranking import top_n_per_group
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Formats that different sources write; with slashes the day comes before the month.
+TIME_FORMATS = (TIME_FORMAT, "dd/MM/yyyy HH:mm:ss")
 PLACEHOLDER_TIME = "1999-09-09 09:09:09"
 FIELDS = ["service_name", "user_name", "op_time", "elapsed", "ip", "result"]
 
 
-def parse_service_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its fields, ``day`` and a reject ``reason`` (null when it loads)."""
+def parse_service_lines(lines: DataFrame, time_formats=(TIME_FORMAT,)) -> DataFrame:
+    """Every line with its fields, ``day`` and a reject ``reason`` (null when it loads).
+
+    A time may have any of ``time_formats``, whatever the other lines of its file have.
+    """
     fields = F.split(F.col("value"), r"\|", -1)
-    op_time = parse_ntz(F.get(fields, 3), TIME_FORMAT)
+    op_time = F.coalesce(*(parse_ntz(F.get(fields, 3), f) for f in time_formats))
     reason = F.when(F.size(fields) < 7, F.lit("missing_field")).when(op_time.isNull(), F.lit("bad_time"))
     return lines.select(
         "file_name",
@@ -101,13 +106,13 @@ def slowest_calls(calls: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("service_name", "rank", "elapsed_ms", "user_name", "op_time", "file_name", "line_no")
 
 
-def bulk_load(lines: DataFrame, out: str) -> None:
+def bulk_load(lines: DataFrame, out: str, time_formats=(TIME_FORMAT,)) -> None:
     """Load service-call lines into ``out/calls`` (partitioned by day and file) and ``out/rejects``.
 
     The lines are parsed once; a rerun of the same files replaces exactly
     their rows, because a (day, file) partition holds one file's rows.
     """
-    parsed = parse_service_lines(lines).persist()
+    parsed = parse_service_lines(lines, time_formats).persist()
     try:
         calls = parsed.where(F.col("reason").isNull()).drop("raw_line", "reason")
         (calls.hint("rebalance", "day", "file_name").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -12,10 +12,10 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.operators import reports
+from auditlake.operators import activity, reports
 from auditlake.operators.ingest import ingest_batch, ingest_unread, reingest_day as reingest
 from auditlake.operators.refile import refile_by_event_day
-from auditlake.session import new_workspace
+from auditlake.session import cut_lineage, new_workspace
 from auditlake.sources import store
 from auditlake.sources.tables import read_table
 
@@ -120,6 +120,14 @@ def restart_with_new_partitions(spark, tables_dir, consumer: str = DEFAULT_CONSU
     return _unread(spark, tables_dir, consumer, "gained")[0]
 
 
+def stream_late_records(spark, tables_dir):
+    """Count the stored records that arrived on a later day than they were logged, then file them under that day and rebuild its reports."""
+    root = build_store(spark, tables_dir)
+    late = cut_lineage(activity.late_records(store.alias_union(spark, root)))
+    refile_by_event_day(spark, root, f"{root}/reports")
+    return late
+
+
 def refile_late_records(spark, tables_dir):
     """File all stored records under their event days and rebuild the reports of the days this changes."""
     root = build_store(spark, tables_dir)

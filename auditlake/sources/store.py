@@ -178,6 +178,7 @@ def alias_union(spark: SparkSession, root: str, name: str | None = None) -> Data
     ]
     union = union.select(*cols)
     if name:
+        log.info("view %s %s", name, "was registered already and is replaced" if alias_exists(spark, name) else "is new")
         union.createOrReplaceTempView(name)
     return union
 
