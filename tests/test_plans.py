@@ -2,7 +2,7 @@
 
 import pytest
 
-from auditlake.operators.audit_parse import audit_records
+from auditlake.operators.audit_parse import audit_records, audit_rejects
 from auditlake.operators.reports import daily_counts
 from auditlake.plans import audit_jobs, page_jobs, service_jobs
 from auditlake.sources.tables import read_table
@@ -20,9 +20,13 @@ def yarn_report(spark, tables_dir):
     return daily_counts(audit_records(read_table(spark, tables_dir, "audit_messages"), "yarn"), "yarn")
 
 
+def rejects(spark, tables_dir):
+    return audit_rejects(read_table(spark, tables_dir, "audit_messages"))
+
+
 JOBS = [
     hdfs_report, hive_report, yarn_report, audit_jobs.user_sessions, audit_jobs.user_activity_sequence,
-    audit_jobs.top_users_per_day, audit_jobs.heavy_hitter_users_approx, audit_jobs.ingest_rejects, audit_jobs.user_ip_fanout,
+    audit_jobs.top_users_per_day, audit_jobs.heavy_hitter_users_approx, rejects, audit_jobs.user_ip_fanout,
     page_jobs.page_popularity, page_jobs.top_pages, service_jobs.search_service_calls, service_jobs.slowest_service_calls,
 ]
 
