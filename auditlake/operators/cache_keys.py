@@ -7,12 +7,12 @@ Matching is exact: case matters and nothing is trimmed, so ``ORDER:1``,
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
+from auditlake.session import cut_lineage
+from auditlake.sources.file_rows import file_group, replace_files
 
 DEFAULT_PREFIX = "order:"
 DEFAULT_TTL_SECONDS = 432_000  # five days
@@ -61,25 +61,22 @@ def keys_to_expire(expiry: DataFrame) -> DataFrame:
 
 
 def write_expiry(expiry: DataFrame, path: str) -> DataFrame:
-    """Write the expiry table (partitioned by file) and a per-file log of the setting run.
+    """Write the expiry table ``<path>/keys`` and a log of its files; return this run's log.
 
-    The log table ``<path>/_runs`` holds, per file, when the run started and
-    ended and how many keys it read and set; each file's start and end are
-    also written to the job log.
+    Each key is stored with the time it was set, read from the clock of the task that set it. The log table
+    ``<path>/runs`` has, per file, the first and last of these times and how many keys were read and set.
+    Loading a file again replaces its keys.
     """
-    started = dt.datetime.now()
-    expiry.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(f"{path}/keys")
-    finished = dt.datetime.now()
-    counts = expired_key_counts(expiry.sparkSession.read.parquet(f"{path}/keys"))
-    run_log = counts.select(
-        "file_name",
-        "keys_read",
-        "keys_expired",
-        F.to_timestamp_ntz(F.lit(started.isoformat(sep=" "))).alias("started_at"),
-        F.to_timestamp_ntz(F.lit(finished.isoformat(sep=" "))).alias("finished_at"),
-    )
-    run_log.write.mode("append").parquet(f"{path}/_runs")
-    for row in run_log.orderBy("file_name").toLocalIterator():
-        log.info("expiry for %s: started %s, finished %s, %d keys read, %d set",
-                 row.file_name, row.started_at, row.finished_at, row.keys_read, row.keys_expired)
+    millis = F.reflect(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("long")
+    timed = expiry.withColumns({"set_at": F.timestamp_millis(millis).cast("timestamp_ntz"), "file_group": file_group()})
+    replace_files(timed, expiry, f"{path}/keys", timed.schema, "file_group")
+    files = expiry.select("file_name").distinct()
+    keys = expiry.sparkSession.read.schema(timed.schema).parquet(f"{path}/keys").join(files, "file_name", "left_semi")
+    run_log = cut_lineage(keys.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("keys_read"),
+        F.count("expires_at").alias("keys_expired"),
+        F.min("set_at").alias("started_at"),
+        F.max("set_at").alias("finished_at"),
+    ))
+    run_log.write.mode("append").parquet(f"{path}/runs")
     return run_log

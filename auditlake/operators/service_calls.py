@@ -8,14 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from auditlake.functions.columns import parse_ntz
 from auditlake.operators.ranking import top_n_per_group
+from auditlake.schemas import SERVICE_CALL_REJECTS, SERVICE_CALLS
+from auditlake.sources.file_rows import file_group, replace_files
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Formats that different sources write; with slashes the day comes before the month.
 TIME_FORMATS = (TIME_FORMAT, "dd/MM/yyyy HH:mm:ss")
 PLACEHOLDER_TIME = "1999-09-09 09:09:09"
+STORED_REJECTS = StructType([*SERVICE_CALL_REJECTS.fields, StructField("file_group", IntegerType())])
 FIELDS = ["service_name", "user_name", "op_time", "elapsed", "ip", "result"]
 
 
@@ -107,24 +111,20 @@ def slowest_calls(calls: DataFrame, n: int = 10) -> DataFrame:
 
 
 def bulk_load(lines: DataFrame, out: str, time_formats=(TIME_FORMAT,)) -> None:
-    """Load service-call lines into ``out/calls`` (partitioned by day and file) and ``out/rejects``.
+    """Load service-call lines into ``out/calls`` (partitioned by day) and ``out/rejects`` (by group of files).
 
-    The lines are parsed once; a rerun of the same files replaces exactly
-    their rows, because a (day, file) partition holds one file's rows.
+    Loading a file again replaces all its rows and rejects, also where a repaired line moved to another day.
     """
     parsed = parse_service_lines(lines, time_formats).persist()
     try:
-        calls = parsed.where(F.col("reason").isNull()).drop("raw_line", "reason")
-        (calls.hint("rebalance", "day", "file_name").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day", "file_name").parquet(f"{out}/calls"))
-        rejects = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "raw_line", "reason")
-        rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(f"{out}/rejects")
+        files = parsed.select("file_name")
+        replace_files(parsed.where(F.col("reason").isNull()), files, f"{out}/calls", SERVICE_CALLS, "day")
+        rejects = parsed.where(F.col("reason").isNotNull()).withColumn("file_group", file_group())
+        replace_files(rejects, files, f"{out}/rejects", STORED_REJECTS, "file_group")
     finally:
         parsed.unpersist()
 
 
 def read_loaded_calls(spark, out: str) -> DataFrame:
     """The loaded calls in their declared column order (the table the search reads)."""
-    from auditlake.schemas import SERVICE_CALLS
-
     return spark.read.schema(SERVICE_CALLS).parquet(f"{out}/calls").select(*[f.name for f in SERVICE_CALLS.fields])

@@ -1,11 +1,14 @@
-"""Jobs that join several logs: who used which Hive table and how, when services failed, and what one user did."""
+"""Jobs on how the cluster is used: who used which tables and files and how, when services failed, and what one user did."""
 
 from __future__ import annotations
 
-from auditlake.operators import outages, timeline, warehouse
+import secrets
+
+from auditlake.operators import bulk_reads, live_files, outages, pseudonyms, timeline, warehouse
 from auditlake.operators.audit_parse import audit_records
 from auditlake.operators.service_calls import load_service_calls
-from auditlake.plans import audit_jobs, service_jobs
+from auditlake.plans import audit_jobs, service_jobs, store_jobs
+from auditlake.session import new_workspace
 from auditlake.sources.tables import read_table
 
 DEFAULT_USER, DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY = "etl_batch", "2026-02-16", "2026-02-22"
@@ -42,6 +45,38 @@ def user_investigation_timeline(spark, tables_dir, user_name: str = DEFAULT_USER
     return timeline.user_timeline(*records, calls, user_name, first_day, last_day)
 
 
+def table_rights_in_use(spark, tables_dir):
+    """Whether and when each user read, wrote or managed each Hive table."""
+    hdfs = _records(spark, tables_dir, "hdfs", ["user_name", "op_time", "allowed", "cmd", "src", "dst"])
+    return warehouse.rights_in_use(hdfs, _records(spark, tables_dir, "hive", ["user_name", "op_time", "cmd", "db", "table_name"]))
+
+
+def hive_table_lineage(spark, tables_dir):
+    """Which tables seem to be built from which others."""
+    return warehouse.table_lineage(_records(spark, tables_dir, "hdfs", ["user_name", "op_time", "allowed", "cmd", "src", "dst"]))
+
+
+def user_bulk_read_peaks(spark, tables_dir):
+    """The most different files that each user read within an hour, per day."""
+    return bulk_reads.read_peaks(_records(spark, tables_dir, "hdfs", ["user_name", "op_time", "allowed", "cmd", "src"]))
+
+
+def hdfs_live_files(spark, tables_dir):
+    """The files that exist after all logged creations, renames and deletions."""
+    return live_files.live_files(_records(spark, tables_dir, "hdfs", ["user_name", "op_time", "allowed", "cmd", "src", "dst"]))
+
+
+def shareable_audit_copy(spark, tables_dir, secret: str | None = None):
+    """Write a copy of all stored records without users and addresses; returns the copy.
+
+    Keep one ``secret`` to give later copies the same pseudonyms. Without one, a new one is drawn and forgotten.
+    """
+    out = new_workspace(spark, "shareable-copy")
+    copy = pseudonyms.pseudonymised(store_jobs.alias_union(spark, tables_dir), secret or secrets.token_hex(32))
+    copy.write.partitionBy("kind", "day").parquet(out)
+    return spark.read.schema(copy.schema).parquet(out).select(*copy.columns)
+
+
 # ---- expected results as DuckDB SQL (input tables registered as views) ------------
 
 _FILES_CTE = audit_jobs._ALL_CTE.rstrip() + r""",
@@ -97,3 +132,36 @@ a AS (SELECT topic, event_day AS day, count(*) AS n, count(*) FILTER (WHERE even
 SELECT topic, day, coalesce(b.n, 0) AS records_before, coalesce(came, 0) AS moved_in, coalesce(gone, 0) AS moved_out, coalesce(a.n, 0) AS records_after
 FROM b FULL JOIN a USING (topic, day)
 """
+
+TABLE_RIGHTS_IN_USE_SQL = audit_jobs._ALL_CTE.rstrip() + r""",
+f AS (SELECT *, regexp_extract(src, '^/warehouse/managed/([^/]+)\.db/([^/]+)(/|$)', ['db', 'table_name', 'rest']) AS s,
+             regexp_extract(dst, '^/warehouse/managed/([^/]+)\.db/([^/]+)(/|$)', ['db', 'table_name', 'rest']) AS d FROM hdfs WHERE allowed),
+u AS (SELECT user_name, s.db AS db, s.table_name AS table_name, CASE WHEN cmd = 'open' THEN 'read' ELSE 'write' END AS access_right, op_time
+      FROM f WHERE cmd IN ('open', 'create', 'append', 'delete', 'rename') AND s.table_name <> ''
+      UNION ALL SELECT user_name, d.db, d.table_name, 'write', op_time FROM f
+      WHERE cmd = 'rename' AND d.table_name <> '' AND (d.db, d.table_name) <> (s.db, s.table_name)
+      UNION ALL SELECT user_name, db, table_name, 'manage', op_time FROM hive
+      WHERE db <> '' AND table_name <> '' AND regexp_matches(cmd, '^(create|drop|alter)_table'))
+SELECT user_name, db, table_name, access_right, count(*) AS uses, max(op_time) AS last_time FROM u GROUP BY 1, 2, 3, 4
+"""
+
+HIVE_TABLE_LINEAGE_SQL = audit_jobs._ALL_CTE.rstrip() + r""",
+f AS (SELECT *, regexp_extract(CASE WHEN cmd = 'rename' THEN dst ELSE src END, '^/warehouse/managed/([^/]+)\.db/([^/]+)(/|$)', ['db', 'table_name', 'rest']) AS t
+      FROM hdfs WHERE allowed),
+p AS (SELECT DISTINCT r.t.db AS source_db, r.t.table_name AS source_table, w.t.db AS target_db, w.t.table_name AS target_table,
+             w.topic, w.partition, w."offset", w.user_name, w.op_time
+      FROM f w JOIN f r ON r.user_name = w.user_name AND r.op_time BETWEEN w.op_time - INTERVAL 30 MINUTE AND w.op_time
+      WHERE w.cmd IN ('create', 'append', 'rename') AND r.cmd = 'open' AND w.t.table_name <> '' AND r.t.table_name <> ''
+        AND (r.t.db, r.t.table_name) <> (w.t.db, w.t.table_name))
+SELECT source_db, source_table, target_db, target_table, count(*) AS writes, count(DISTINCT user_name) AS users, min(op_time) AS first_time, max(op_time) AS last_time
+FROM p GROUP BY 1, 2, 3, 4
+"""
+
+USER_BULK_READ_PEAKS_SQL = audit_jobs._ALL_CTE.rstrip() + """,
+o AS (SELECT user_name, op_time, src FROM hdfs WHERE allowed AND cmd = 'open'),
+w AS (SELECT s.user_name, s.op_time AS window_start, count(DISTINCT src) AS files, count(*) AS reads
+      FROM (SELECT DISTINCT user_name, op_time FROM o) s JOIN o ON o.user_name = s.user_name AND o.op_time >= s.op_time AND o.op_time < s.op_time + INTERVAL 60 MINUTE
+      GROUP BY 1, 2)
+SELECT user_name, CAST(window_start AS DATE) AS day, window_start, files, reads FROM w
+QUALIFY row_number() OVER (PARTITION BY user_name, CAST(window_start AS DATE) ORDER BY files DESC, window_start) = 1
+"""

@@ -126,3 +126,24 @@ def test_write_expiry_logs_each_file(spark):
     got = {r.file_name: (r.keys_read, r.keys_expired, r.started_at <= r.finished_at) for r in run_log.collect()}
     assert got == {"k1": (2, 1, True), "k2": (1, 1, True)}
     assert spark.read.parquet(f"{path}/keys").count() == 3
+
+
+def test_a_repaired_file_leaves_no_old_row_or_reject(spark):
+    out, schema = new_workspace(spark, "test-repair"), "file_name string, line_no bigint, value string"
+    call = lambda day: f"1|lookup|ana|2026-02-{day} 08:00:00|35|192.0.2.1|ok"
+    load = lambda rows: service_calls.bulk_load(spark.createDataFrame(rows, schema), out)
+    load([("a", 1, call("03")), ("a", 2, "broken"), ("a", 3, call("05")), ("b", 1, call("05")), ("b", 2, "broken")])
+    load([("a", 1, call("04")), ("a", 2, call("05"))])
+    load([("c", 1, call("03"))])
+    stored = sorted((r.file_name, r.line_no, r.day.day) for r in service_calls.read_loaded_calls(spark, out).collect())
+    assert stored == [("a", 1, 4), ("a", 2, 5), ("b", 1, 5), ("c", 1, 3)]
+    assert [(r.file_name, r.line_no) for r in spark.read.parquet(f"{out}/rejects").collect()] == [("b", 2)]
+
+
+def test_listing_a_key_file_again_replaces_its_keys(spark):
+    path = new_workspace(spark, "test-expiry-again")
+    for rows in ([("k1", 1, "order:1"), ("k1", 2, "order:2"), ("k2", 1, "tmp:1")], [("k1", 1, "order:3")]):
+        lines = spark.createDataFrame(rows, "file_name string, line_no bigint, key_text string")
+        run_log = cache_keys.write_expiry(cache_keys.expire_keys(lines, as_of="2026-03-02 00:00:00"), path)
+    assert [(r.file_name, r.keys_read) for r in run_log.collect()] == [("k1", 1)]
+    assert sorted(r.key_text for r in spark.read.parquet(f"{path}/keys").collect()) == ["order:3", "tmp:1"]
