@@ -16,7 +16,8 @@ beside them: many sites put a whole page into one form.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from html import unescape
 
 import numpy as np
@@ -70,7 +71,7 @@ def _names_other(attributes: str) -> bool:
 def _blocks(html: str):
     """Blocks in page order, ``(node, text, characters inside links)``, each node's ``(parent, tag, depth)``, and the nodes that name themselves as something else."""
     nodes, named = [(-1, "", 0)], []
-    stack = [0]
+    stack, is_open = [0], Counter()
     blocks, text, linked, in_link, at = [], [], 0, False, 0
 
     def close():
@@ -107,17 +108,19 @@ def _blocks(html: str):
         close()
         in_link = False
         if end:
-            for i in range(len(stack) - 1, 0, -1):
-                if nodes[stack[i]][1] == tag:
-                    del stack[i:]
+            while is_open[tag]:  # an end without a start closes nothing
+                ended = nodes[stack.pop()][1]
+                is_open[ended] -= 1
+                if ended == tag:
                     break
             continue
         if tag in VOID:
             continue
         if nodes[stack[-1]][1] in ENDS.get(tag, ()) or nodes[stack[-1]][1] in ("p", "h1", "h2", "h3", "h4", "h5", "h6"):
-            stack.pop()
+            is_open[nodes[stack.pop()][1]] -= 1
         nodes.append((stack[-1], tag, len(stack)))
         stack.append(len(nodes) - 1)
+        is_open[tag] += 1
         if tag in ASIDE or tag not in ("html", "body", "main", "article") and _names_other(m[3]):
             named.append(stack[-1])
     add(html[at:])
@@ -125,9 +128,9 @@ def _blocks(html: str):
     return blocks, nodes, named
 
 
-def _marked(paths: list[str], blocks: list) -> tuple[set[str], dict[str, list[int]]]:
+def _marked(paths: list[int], blocks: list) -> tuple[set[int], dict[int, list[int]]]:
     """The paths whose fused ratio reaches the threshold, and the sums of every path."""
-    sums: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0, 0])  # nodes, characters outside links, punctuation, characters
+    sums: dict[int, list[int]] = defaultdict(lambda: [0, 0, 0, 0])  # nodes, characters outside links, punctuation, characters
     for p, (_, text, linked) in zip(paths, blocks):
         of = sums[p]
         of[0] += 1
@@ -138,7 +141,7 @@ def _marked(paths: list[str], blocks: list) -> tuple[set[str], dict[str, list[in
     smooth = np.array([0.25, 0.5, 0.25])
     smoothed = np.stack([np.convolve(np.pad(r, 1, mode="edge"), smooth, "valid") for r in ratios.T])
     fused = smoothed[0] * smoothed[1]
-    by_path: dict[str, list[float]] = defaultdict(list)
+    by_path: dict[int, list[float]] = defaultdict(list)
     for p, value in zip(paths, fused):
         by_path[p].append(value)
     threshold = min(fused.std(), fused.max())
@@ -161,24 +164,26 @@ def _without_named(blocks: list, nodes: list, named: list[int]) -> list:
     for node in range(len(nodes) - 1, 0, -1):
         mass[nodes[node][0]] += mass[node]
 
-    def around(node: int) -> set[int]:
-        found = set()
-        while node >= 0:
-            found.add(node)
-            node = nodes[node][0]
-        return found
+    # Nodes are numbered in page order, so those below a node follow it up to its last one.
+    last, nearest = list(range(len(nodes))), [-1] * len(nodes)  # nearest: the named element that a node is or lies in
+    for node in range(len(nodes) - 1, 0, -1):
+        last[nodes[node][0]] = max(last[nodes[node][0]], last[node])
+    names = set(named)
+    for node in range(1, len(nodes)):
+        nearest[node] = node if node in names else nearest[nodes[node][0]]
+    running = sorted({node for node, text, _ in blocks if RUNNING.search(text)})
+    articles = [n for n, (_, tag, _) in enumerate(nodes) if tag in ("article", "main") and bisect_left(running, n) < bisect_right(running, last[n])]
 
     def beside_article(node: int) -> bool:
-        outer = around(node) - {node}
-        held_by = (around(n) for n, text, _ in blocks if RUNNING.search(text))
-        return any(a not in outer and nodes[a][1] in ("article", "main") and around(a).intersection(named) <= outer for a in set().union(*held_by))
+        below = lambda outer: outer < node <= last[outer]
+        return any(not below(a) and (nearest[a] < 0 or below(nearest[a])) for a in articles)
 
     gone = set()
     for node in sorted(named, key=lambda n: (mass[n], -n)):
         held = mass[node]
         if 2 * held <= mass[0] or beside_article(node):
             gone.add(node)
-            while node >= 0:
+            while held and node >= 0:
                 mass[node] -= held
                 node = nodes[node][0]
     out = [False] * len(nodes)
@@ -193,31 +198,34 @@ def main_text(html: str) -> str:
     if not blocks:
         return ""
 
-    node_paths = [""]
+    # Paths are numbered: written out, those of deeply nested elements would take far more room than the page.
+    numbers: dict[tuple[int, str], int] = {}
+    node_paths = [0]
     for parent, tag, _ in nodes[1:]:
-        node_paths.append(f"{node_paths[parent]}/{tag}")
+        node_paths.append(numbers.setdefault((node_paths[parent], tag), len(numbers) + 1))
     blocks = _without_named(blocks, nodes, named)
     if not blocks:
         return ""
     paths = [node_paths[node] for node, _, _ in blocks]
     content, sums = _marked(paths, blocks)
 
-    def containers(node: int) -> list[int]:  # innermost first
-        found = []
-        while node >= 0:
-            if nodes[node][1] in arranging:
-                found.append(node)
-            node = nodes[node][0]
-        return found
-
     arranging = CONTAINERS | {"td"}
     marked = [i for i, p in enumerate(paths) if p in content]
-    around = set.intersection(*(set(containers(n)) for n in {blocks[i][0] for i in marked}))
+    held = [0] * len(nodes)  # marked blocks in a node
+    for i in marked:
+        held[blocks[i][0]] += 1
+    for node in range(len(nodes) - 1, 0, -1):
+        held[nodes[node][0]] += held[node]
+    around = {n for n, (_, tag, _) in enumerate(nodes) if held[n] == len(marked) and tag in arranging}
     smallest = max(around)
     if not any(nodes[n][1] == "td" for n in around):  # the cells hold data, not parts of the page
         arranging = CONTAINERS
+    container, in_article = [0], [False]  # of each node: the innermost one, and whether an article around all marked text holds it
+    for node, (parent, tag, _) in enumerate(nodes[1:], 1):
+        container.append(node if tag in arranging else container[parent])
+        in_article.append(in_article[parent] or tag == "article" and node in around)
 
-    def menu(p: str) -> bool:  # paths of list entries that are links and nothing else
+    def menu(p: int) -> bool:  # paths of list entries that are links and nothing else
         return sums[p][0] > 2 and sums[p][1] < 0.1 * sums[p][3]
 
     def belongs(i: int) -> bool:
@@ -226,11 +234,11 @@ def main_text(html: str) -> str:
             return True
         if menu(paths[i]) or nodes[node][1] in arranging and node != smallest:
             return False
-        holders = containers(node)
-        if marked[0] < i < marked[-1] or holders[0] == smallest or any(nodes[n][1] == "article" for n in around.intersection(holders)):
+        holder = container[node]
+        if marked[0] < i < marked[-1] or holder == smallest or in_article[node]:
             return True
         # Below an article that lies directly in the page's body, the page's own small print begins.
-        return holders[0] in around and nodes[node][1] in PARAGRAPHS and (i < marked[0] or nodes[holders[0]][1] not in ("", "html", "body"))
+        return holder in around and nodes[node][1] in PARAGRAPHS and (i < marked[0] or nodes[holder][1] not in ("", "html", "body"))
 
     return "\n".join(text for i, (_, text, _) in enumerate(blocks) if belongs(i))
 

@@ -1,6 +1,7 @@
 """Main texts and web archives, on pages made up for these tests."""
 
 import hashlib
+import tracemalloc
 
 import pytest
 
@@ -58,6 +59,17 @@ def test_pages_without_text(page):
     assert main_text(page) == ""
 
 
+@pytest.mark.parametrize("opening, closing", [("<div>", "</div>"), ("<div>", "</section>"), ("<div class='sidebar'>", ""), ("<div>x y ", "</div>")])
+def test_deeply_nested_pages_need_little_memory(opening, closing):
+    page = f"<body>{opening * 100_000}{ARTICLE}{closing * 100_000}</body>"
+    tracemalloc.start()
+    try:
+        assert main_text(page).endswith("\n".join(PARAGRAPHS))
+        assert tracemalloc.get_traced_memory()[1] < 200_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_frames_keep_their_columns(spark):
     pages = spark.createDataFrame([(1, "<p>a</p>", "x"), (None, None, "y")], "page_id long, html string, text string")
     assert [tuple(r) for r in extract_main_text(pages).collect()] == [(1, "x", "a"), (None, "y", "")]
