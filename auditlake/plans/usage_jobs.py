@@ -73,7 +73,7 @@ def shareable_audit_copy(spark, tables_dir, secret: str | None = None):
     """
     out = new_workspace(spark, "shareable-copy")
     copy = pseudonyms.pseudonymised(store_jobs.alias_union(spark, tables_dir), secret or secrets.token_hex(32))
-    copy.write.partitionBy("kind", "day").parquet(out)
+    copy.hint("rebalance", "kind", "day").write.partitionBy("kind", "day").parquet(out)
     return spark.read.schema(copy.schema).parquet(out).select(*copy.columns)
 
 
