@@ -7,7 +7,7 @@ continuation records. Files come from Spark's text writer, with the end of a rec
 separator, so they go wherever Spark can write.
 
 Reading: Spark's text reader cuts the files at the start of the next record, so one large
-file is read by many tasks. Continuation records are grouped by the record they
+file is read by many tasks. Text like a record's start inside a block is joined to it again. Continuation records are grouped by the record they
 continue, put in order of their segment numbers and checked against the stated total
 length; then the chunks are joined. A record that is damaged or incomplete raises an error.
 """
@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 
 VERSION = b"WARC/1.1\r\n"
 END = "\r\n\r\n"
+# Only one line break before the version: blocks often end with blank lines too, and the text reader can miss
+# a separator that starts inside such a run of line breaks where its buffer ends.
+SEPARATOR = b"\r\n" + VERSION
 REVISIT_BYTES = 1000
 SEGMENT_BYTES = 1 << 15
 CHUNK_BYTES = 1 << 13
@@ -35,7 +38,7 @@ HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 
 def chunked(payload: bytes) -> bytes:
     """``payload`` in chunked framing. A chunk ends inside any text that looks like a record's start, so readers can cut there."""
-    cuts = {*range(0, len(payload), CHUNK_BYTES), *(m.start() + 4 for m in re.finditer(re.escape(VERSION), payload)), len(payload)}
+    cuts = {*range(0, len(payload), CHUNK_BYTES), *(m.start() + 4 for m in re.finditer(re.escape(VERSION.strip()), payload)), len(payload)}
     cuts = sorted(cuts)
     chunks = (payload[a:b] for a, b in zip(cuts, cuts[1:]))
     return b"".join(b"%x\r\n%b\r\n" % (len(c), c) for c in chunks) + b"0\r\n\r\n"
@@ -109,16 +112,23 @@ def write_archives(pages: DataFrame, path: str, date: str, html: str = "html", u
 
 
 def _parsed(batches):
+    parts, missing = [], 0  # the block of the record at hand, and how many bytes it still lacks
     for batch in batches:
         rows = {k: [] for k in ("kind", "record_id", "origin", "segment", "total", "fields", "block")}
         for value in batch.column("value"):
-            record = value.as_py()
-            record = record.removeprefix(VERSION)  # the first record of a file keeps its version line
-            head, _, block = record.partition(b"\r\n\r\n")
-            fields = dict(line.split(": ", 1) for line in head.decode("utf-8", "replace").split("\r\n") if ": " in line)
-            length = int(fields["Content-Length"])
-            if len(block) < length:
-                raise ValueError(f"record {fields.get('WARC-Record-ID')} is cut short")
+            piece = value.as_py()
+            if missing > 0:  # the block itself holds a separator
+                if piece.startswith(VERSION):  # the next file
+                    raise ValueError(f"record {fields.get('WARC-Record-ID')} is cut short")
+                parts += [SEPARATOR, piece]
+                missing -= len(SEPARATOR) + len(piece)
+            else:
+                head, _, block = piece.removeprefix(VERSION).partition(b"\r\n\r\n")  # the first record of a file keeps its version line
+                fields = dict(line.split(": ", 1) for line in head.decode("utf-8", "replace").split("\r\n") if ": " in line)
+                length = int(fields["Content-Length"])
+                parts, missing = [block], length - len(block)
+            if missing > 0:
+                continue
             segment = fields.get("WARC-Segment-Number")
             rows["kind"].append(fields["WARC-Type"])
             rows["record_id"].append(fields["WARC-Record-ID"])
@@ -126,8 +136,10 @@ def _parsed(batches):
             rows["segment"].append(int(segment) if segment else None)
             rows["total"].append(int(fields["WARC-Segment-Total-Length"]) if "WARC-Segment-Total-Length" in fields else None)
             rows["fields"].append(list(fields.items()))
-            rows["block"].append(block[:length])
+            rows["block"].append(b"".join(parts)[:length])
         yield pa.RecordBatch.from_pydict(rows, schema=_PARSED)
+    if missing > 0:
+        raise ValueError(f"record {fields.get('WARC-Record-ID')} is cut short")
 
 
 _PARSED = pa.schema([("kind", pa.string()), ("record_id", pa.string()), ("origin", pa.string()), ("segment", pa.int32()), ("total", pa.int64()),
@@ -148,7 +160,7 @@ def _decoded(batches):
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Records below ``path``: ``kind, record_id, fields`` (WARC header), ``http_head`` and ``payload`` (null for a revisit)."""
-    lines = spark.read.option("lineSep", END + VERSION.decode()).text(path).select(F.col("value").cast("binary").alias("value"))
+    lines = spark.read.option("lineSep", SEPARATOR.decode()).text(path).select(F.col("value").cast("binary").alias("value"))
     parsed = "kind string, record_id string, origin string, segment int, total long, fields map<string, string>, block binary"
     records = lines.mapInArrow(_parsed, parsed)
     parts = F.array_sort(F.collect_list(F.struct("segment", "block")))

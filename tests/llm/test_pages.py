@@ -6,7 +6,7 @@ import tracemalloc
 import pytest
 
 from auditlake.llm.html_text import extract_main_text, main_text
-from auditlake.llm.warc import chunked, dechunked, read_archives, write_archives
+from auditlake.llm.warc import END, SEPARATOR, chunked, dechunked, page_records, read_archives, write_archives
 from auditlake.session import new_workspace
 
 PARAGRAPHS = ["Rain fell on the harbour, and the boats stayed in.", "By noon, the wind had turned; nobody left.", "Yes."]
@@ -114,3 +114,20 @@ def test_repeated_long_pages_round_trip(spark):
     records = read_archives(spark, path).collect()
     assert len({r.record_id for r in records}) == 5
     assert sorted(r.payload[:1] for r in records if r.kind == "response") == [b"x"] * 3 + [b"y"] * 2
+
+
+def test_records_may_end_anywhere_in_a_read_buffer(spark, tmp_path):
+    buffer, record = 1 << 16, lambda i, url: page_records(i, url, b"x" * 20_000, "0", None, "2026-01-01T00:00:00Z")[0] + END.encode()
+    for shift in range(-2, 20):
+        first = record(0, "") + record(1, "")
+        padding = buffer - shift - len(first + record(2, "")) + len(END)
+        (tmp_path / f"{shift + 2}.warc").write_bytes(first + record(2, "u" * padding) + record(3, "v"))
+    found = read_archives(spark, str(tmp_path)).groupBy("fields.Page-ID").count().collect()
+    assert sorted(map(tuple, found)) == [(str(i), 22) for i in range(4)]
+
+
+def test_blocks_may_hold_separators(spark, tmp_path):
+    block = b"HTTP/1.1 200 OK\r\n\r\n" + SEPARATOR * 3 + b"a" + SEPARATOR.strip()
+    record = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:x>\r\nContent-Length: %d\r\n\r\n" % len(block) + block + END.encode()
+    (tmp_path / "made-up.warc").write_bytes(record * 3)
+    assert [bytes(r.payload) for r in read_archives(spark, str(tmp_path)).collect()] == [block.partition(b"\r\n\r\n")[2]] * 3
