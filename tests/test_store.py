@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from auditlake.operators import reports
 from auditlake.operators.audit_parse import audit_records
-from auditlake.operators.ingest import ingest_batch, reingest_day
+from auditlake.operators.ingest import ingest_batch, reingest_day, store_batch
 from auditlake.session import new_workspace
 from auditlake.sources import store
 from auditlake.sources.tables import read_table
@@ -105,3 +105,21 @@ def test_outcome_report_matches_store(spark, built):
     assert spark_rows(stored_outcomes(spark, root).select(*batch.columns)) == spark_rows(batch)
     two = store.scan_days(spark, root, "hive", ["2026-02-16", "2026-02-17"])
     assert {r.day.isoformat() for r in two.select("day").distinct().collect()} <= {"2026-02-16", "2026-02-17"}
+
+
+def test_records_are_written_where_they_are_parsed(spark, sf_tiny, tmp_path, monkeypatch):
+    """One exchange brings copies together and sorts days apart; the parsed batch is not kept or dealt out again."""
+    plans = []
+    real = store._write
+
+    def noting(df, path, *args, **kwargs):
+        if path == store.records_path(str(tmp_path), "hdfs"):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            assert kwargs.get("is_arranged")
+        return real(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(store, "_write", noting)
+    counts = store_batch(read_table(spark, sf_tiny, "audit_messages"), "hdfs", str(tmp_path))
+    assert len(plans) == 1 and plans[0].count("Exchange ") == 1 and "InMemoryTableScan" not in plans[0]
+    stored = store.read_records(spark, str(tmp_path), "hdfs")
+    assert counts["stored"] == stored.count() == stored.select("topic", "partition", "offset").distinct().count() > 0
