@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from auditlake.operators import reports
 from auditlake.operators.audit_parse import audit_records
 from auditlake.operators.ingest import ingest_batch, reingest_day, store_batch
+from auditlake.schemas import SKIPPED_POSITIONS
 from auditlake.session import new_workspace
 from auditlake.sources import store
 from auditlake.sources.tables import read_table
@@ -123,3 +124,17 @@ def test_records_are_written_where_they_are_parsed(spark, sf_tiny, tmp_path, mon
     assert len(plans) == 1 and plans[0].count("Exchange ") == 1 and "InMemoryTableScan" not in plans[0]
     stored = store.read_records(spark, str(tmp_path), "hdfs")
     assert counts["stored"] == stored.count() == stored.select("topic", "partition", "offset").distinct().count() > 0
+
+
+def test_replacing_days_computes_each_row_once(spark, tmp_path):
+    """Which days are present is read from the day alone; the other columns are not computed again for it."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def noted(offset):
+        seen.add(1)
+        return offset
+
+    offsets = spark.range(5).select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.udf(noted, "long")("id").alias("offset"), F.lit(DAY).cast("date").alias("day"))
+    store.replace_days(offsets, str(tmp_path / "days"), SKIPPED_POSITIONS, [DAY, "2026-02-17"])
+    assert seen.value == 5
+    assert store._read(spark, str(tmp_path / "days"), SKIPPED_POSITIONS).count() == 5
