@@ -22,11 +22,12 @@ def pseudonym(value: Column, secret: str, kind: str) -> Column:
     return F.concat(F.lit(f"{kind}-"), F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message), 256))), 256))
 
 
-def pseudonymised(records: DataFrame, secret: str) -> DataFrame:
+def pseudonymised(records: DataFrame, secret: str, written_by=()) -> DataFrame:
     """``records`` (the union of the audit tables) with pseudonyms for users and addresses.
 
     User names are also replaced in paths, permissions and descriptions, wherever a whole piece between ``/``, ``:`` and spaces
     is the name of any user of ``records``. One secret gives the same pseudonyms in every run; without it they cannot be computed from names.
+    For a copy written by partition, ``written_by`` names the partition columns; few files then hold each partition.
     The secret is part of the query plan, so keep the plans and event logs of this job inside the security team.
     """
     if not secret:
@@ -43,4 +44,8 @@ def pseudonymised(records: DataFrame, secret: str) -> DataFrame:
         "user_name": F.when(F.col("user_name") != "", user(F.col("user_name"))).otherwise(F.col("user_name")),
         "ip": F.when(F.col("ip") != "", pseudonym(F.col("ip"), secret, "address")).otherwise(F.col("ip")),
     }
-    return records.join(found, MESSAGE_KEY, "left").withColumns(hidden).select(*records.columns)
+    marked = records.join(found, MESSAGE_KEY, "left")
+    if written_by:
+        # Records move to where they are written before they get their pseudonyms, which are much longer than names.
+        marked = marked.hint("rebalance", *written_by)
+    return marked.withColumns(hidden).select(*records.columns)

@@ -72,8 +72,9 @@ def shareable_audit_copy(spark, tables_dir, secret: str | None = None):
     Keep one ``secret`` to give later copies the same pseudonyms. Without one, a new one is drawn and forgotten.
     """
     out = new_workspace(spark, "shareable-copy")
-    copy = pseudonyms.pseudonymised(store_jobs.alias_union(spark, tables_dir), secret or secrets.token_hex(32))
-    copy.hint("rebalance", "kind", "day").write.partitionBy("kind", "day").parquet(out)
+    by = ["kind", "day"]
+    copy = pseudonyms.pseudonymised(store_jobs.alias_union(spark, tables_dir), secret or secrets.token_hex(32), written_by=by)
+    copy.write.partitionBy(*by).parquet(out)
     return spark.read.schema(copy.schema).parquet(out).select(*copy.columns)
 
 

@@ -3,8 +3,10 @@
 import pytest
 
 from auditlake.operators.audit_parse import audit_records, audit_rejects
+from auditlake.operators.pseudonyms import pseudonymised
 from auditlake.operators.reports import daily_counts
 from auditlake.plans import audit_jobs, page_jobs, service_jobs
+from auditlake.sources import ledger, store
 from auditlake.sources.tables import read_table
 
 
@@ -71,3 +73,17 @@ def test_search_reads_only_requested_days(spark):
     df = search.search_calls(calls, "u", "s", "i", "ok", "20180115", "20180116", 5)
     assert "PartitionFilters: [isnotnull(day" in plan_of(df)
     assert df.count() == 1
+
+
+def test_records_get_their_pseudonyms_where_they_are_written(spark, tmp_path):
+    plan = plan_of(pseudonymised(store.alias_union(spark, str(tmp_path)), "made up for this test", written_by=["kind", "day"]))
+    written, moved = plan.split("REBALANCE_PARTITIONS_BY_COL")
+    assert "sha2(" in written and "sha2(" not in moved
+
+
+def test_copies_of_a_position_need_no_exchange_of_their_own(spark):
+    rows = [("t", 0, o, "2026-02-03") for o in (4, 5, 5, 5, 6, 9, 9, ledger.STRETCH - 1, ledger.STRETCH)]
+    positions = spark.createDataFrame(rows, "topic string, partition int, offset long, day string").repartition(3)
+    runs = ledger.position_runs(positions)
+    assert plan_of(runs).count("Exchange hashpartitioning") == 2  # by stretch, then by partition and day
+    assert sorted((r.first_offset, r.last_offset) for r in runs.collect()) == [(4, 6), (9, 9), (ledger.STRETCH - 1, ledger.STRETCH)]
